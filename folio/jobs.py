@@ -142,3 +142,71 @@ def recent_books_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linked_book_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.linked_book_formats(_cat(spark, data_dir))
+
+
+from .operators import graph as graph_ops
+from .plans.agreement import relational_graph_agreement as _agreement
+from .session import checkpoint_root
+
+
+def graph_entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_entity_nodes(_cat(spark, data_dir))
+
+
+def graph_book_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_book_nodes(_cat(spark, data_dir))
+
+
+def graph_price_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_price_nodes(_cat(spark, data_dir))
+
+
+def graph_price_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_price_edges(_cat(spark, data_dir))
+
+
+def graph_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_link_edges(_cat(spark, data_dir))
+
+
+def _book_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_book_nodes(_cat(spark, data_dir))
+
+
+def graph_books_after_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_books_after_year(_book_nodes(spark, data_dir))
+
+
+def graph_count_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_count_by_format(_book_nodes(spark, data_dir))
+
+
+def graph_count_ebook_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_count_ebook_urls(_book_nodes(spark, data_dir))
+
+
+def graph_count_ebooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_count_ebooks(_book_nodes(spark, data_dir))
+
+
+def graph_top_long_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_top_long_books(_book_nodes(spark, data_dir))
+
+
+def graph_books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph_ops.graph_books_per_year(_book_nodes(spark, data_dir))
+
+
+def relational_graph_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _agreement(_cat(spark, data_dir))
+
+
+def migrate_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the graph of the catalog in ``data_dir`` and report its rows.
+
+    The graph root is a folder under the session's checkpoint folder; every
+    run adds a new complete version there, which replaces the previous one.
+    """
+    root = f"{checkpoint_root(spark).rstrip('/')}/graph"
+    _, report = graph_ops.write_graph(_cat(spark, data_dir), root)
+    return report
