@@ -210,3 +210,28 @@ def migrate_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{checkpoint_root(spark).rstrip('/')}/graph"
     _, report = graph_ops.write_graph(_cat(spark, data_dir), root)
     return report
+
+
+from .operators import search as search_ops
+from .session import scratch_path
+
+
+def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the title index of the catalog and store it as a table."""
+    postings = search_ops.build_postings(_cat(spark, data_dir).book)
+    return search_ops.write_postings(postings, scratch_path(spark, "postings"))
+
+
+def search_ranked(spark: SparkSession, data_dir: str, query: str = "python programming",
+                  k: int = 5) -> DataFrame:
+    """BM25 title search for ``query`` over a freshly built index."""
+    c = _cat(spark, data_dir)
+    postings = search_ops.write_postings(search_ops.build_postings(c.book),
+                                         scratch_path(spark, "postings"))
+    return search_ops.search_ranked(postings, c.book, query, k)
+
+
+def search_all_terms(spark: SparkSession, data_dir: str,
+                     query: str = "python & programming") -> DataFrame:
+    """Boolean title search requiring every normalized query term."""
+    return search_ops.search_all_terms(_cat(spark, data_dir).book, query)
