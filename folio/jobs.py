@@ -235,3 +235,160 @@ def search_all_terms(spark: SparkSession, data_dir: str,
                      query: str = "python & programming") -> DataFrame:
     """Boolean title search requiring every normalized query term."""
     return search_ops.search_all_terms(_cat(spark, data_dir).book, query)
+
+
+from pyspark.sql import functions as F
+
+from .operators import catalog_load
+from .operators import ingest
+from .operators import load as load_ops
+from .operators import validate as validate_ops
+from .sources.tables import scan_table
+
+
+def _items(spark: SparkSession, data_dir: str) -> DataFrame:
+    items, _ = ingest.scan_volumes(scan_table(spark, data_dir, "volume_pages"))
+    return items
+
+
+def _editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.scan_editions(scan_table(spark, data_dir, "edition_responses"))
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = ingest.flatten_volumes(_items(spark, data_dir))
+    return ingest.enrich_records(records, ingest.flatten_editions(_editions(spark, data_dir)))
+
+
+def _judged(spark: SparkSession, data_dir: str) -> catalog_load.JudgedBatch:
+    return catalog_load.judge_batch(scan_table(spark, data_dir, "volume_pages"),
+                                    scan_table(spark, data_dir, "edition_responses"),
+                                    _cat(spark, data_dir).book)
+
+
+def scan_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume items of the landed pages; unreadable pages go to a quarantine table."""
+    items, unreadable = ingest.scan_volumes(scan_table(spark, data_dir, "volume_pages"))
+    unreadable.write.parquet(scratch_path(spark, "unreadable-pages"))
+    return items.select(*ingest.SCAN_VOLUMES_COLUMNS)
+
+
+def scan_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _editions(spark, data_dir).select(*ingest.SCAN_EDITIONS_COLUMNS)
+
+
+def lookup_by_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.lookup_by_isbn(_items(spark, data_dir), scan_table(spark, data_dir, "edition_responses"))
+
+
+def flatten_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.flatten_volumes(_items(spark, data_dir)).select(*ingest.FLATTEN_VOLUMES_COLUMNS)
+
+
+def flatten_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.flatten_editions(_editions(spark, data_dir))
+
+
+def enrich_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _enriched(spark, data_dir).select(*ingest.ENRICH_RECORDS_COLUMNS)
+
+
+def identifier_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.identifier_map(_items(spark, data_dir))
+
+
+def split_author_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.split_author_names(_items(spark, data_dir))
+
+
+def volume_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.volume_details(_items(spark, data_dir))
+
+
+def edition_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.edition_details(_editions(spark, data_dir))
+
+
+def author_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.author_details(scan_table(spark, data_dir, "author_responses"))
+
+
+def enrich_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    authors = ingest.author_details(scan_table(spark, data_dir, "author_responses"))
+    return ingest.enrich_authors(_editions(spark, data_dir), authors)
+
+
+def validate_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_ops.validate_domains(_enriched(spark, data_dir))
+
+
+def validate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_ops.validate_checks(_enriched(spark, data_dir))
+
+
+def require_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_ops.require_isbns(_enriched(spark, data_dir))
+
+
+def validate_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_ops.validate_price(_enriched(spark, data_dir))
+
+
+def validate_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    judged = _judged(spark, data_dir).records
+    return judged.filter(F.col("outcome").isNotNull()).select("seq", "isbn_13", "outcome")
+
+
+def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's verdict; the rejected ones are written to a quarantine table."""
+    judged = _judged(spark, data_dir)
+    judged.rejected.write.parquet(scratch_path(spark, "quarantine"))
+    return judged.records.select("seq", "accepted", "reasons")
+
+
+def _accepted_with_ids(spark: SparkSession, data_dir: str):
+    c = _cat(spark, data_dir)
+    accepted = _judged(spark, data_dir).accepted
+    ids = load_ops.assign_ids(accepted, c)
+    return c, ids, load_ops.with_book_ids(accepted, ids)
+
+
+def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, ids, _ = _accepted_with_ids(spark, data_dir)
+    return ids.select("kind", "natural_key", "id", "is_new")
+
+
+def upsert_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, _, records = _accepted_with_ids(spark, data_dir)
+    return load_ops.upsert_books(c.book, records)
+
+
+def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, _, records = _accepted_with_ids(spark, data_dir)
+    return load_ops.upsert_ratings(c.ratings, records)
+
+
+def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, _, records = _accepted_with_ids(spark, data_dir)
+    return load_ops.upsert_prices(c.price, records)
+
+
+def upsert_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, _, records = _accepted_with_ids(spark, data_dir)
+    return load_ops.upsert_formats(load_ops.stored_formats(c), records)
+
+
+def upsert_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, ids, records = _accepted_with_ids(spark, data_dir)
+    return load_ops.upsert_links(c.book_link, records, ids)
+
+
+def upsert_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, ids, _ = _accepted_with_ids(spark, data_dir)
+    return load_ops.upsert_entities(c.catalog_entity, ids)
+
+
+def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed pages of ``data_dir`` into its stored catalog as a new snapshot."""
+    root = f"{checkpoint_root(spark).rstrip('/')}/catalog-snapshots"
+    return catalog_load.load_catalog(spark, data_dir, data_dir, root)

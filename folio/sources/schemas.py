@@ -102,13 +102,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "author_responses": AUTHOR_RESPONSES,
 }
 
+# Numbers and flags inside landed JSON are read as text and cast where they are
+# used, so a value of an unexpected JSON type never makes a whole body unreadable.
 _PRICE_AMOUNT = T.StructType([
-    T.StructField("amount", T.DoubleType()),
+    T.StructField("amount", T.StringType()),
     T.StructField("currencyCode", T.StringType()),
 ])
 
 _ACCESS_FORMAT = T.StructType([
-    T.StructField("isAvailable", T.BooleanType()),
+    T.StructField("isAvailable", T.StringType()),
     T.StructField("acsTokenLink", T.StringType()),
 ])
 
@@ -123,20 +125,20 @@ VOLUME_INFO = T.StructType([
         T.StructField("type", T.StringType()),
         T.StructField("identifier", T.StringType()),
     ]))),
-    T.StructField("pageCount", T.LongType()),
+    T.StructField("pageCount", T.StringType()),
     T.StructField("categories", T.ArrayType(T.StringType())),
     T.StructField("mainCategory", T.StringType()),
     T.StructField("language", T.StringType()),
     T.StructField("maturityRating", T.StringType()),
-    T.StructField("averageRating", T.DoubleType()),
-    T.StructField("ratingsCount", T.LongType()),
+    T.StructField("averageRating", T.StringType()),
+    T.StructField("ratingsCount", T.StringType()),
     T.StructField("previewLink", T.StringType()),
     T.StructField("infoLink", T.StringType()),
     T.StructField("canonicalVolumeLink", T.StringType()),
     T.StructField("printType", T.StringType()),
     T.StructField("contentVersion", T.StringType()),
-    T.StructField("allowAnonLogging", T.BooleanType()),
-    T.StructField("isEbook", T.BooleanType()),
+    T.StructField("allowAnonLogging", T.StringType()),
+    T.StructField("isEbook", T.StringType()),
     T.StructField("dimensions", T.StringType()),
     T.StructField("reviews", T.StringType()),
     T.StructField("relatedBooks", T.StringType()),
@@ -145,7 +147,7 @@ VOLUME_INFO = T.StructType([
 SALE_INFO = T.StructType([
     T.StructField("country", T.StringType()),
     T.StructField("saleability", T.StringType()),
-    T.StructField("isEbook", T.BooleanType()),
+    T.StructField("isEbook", T.StringType()),
     T.StructField("onSaleDate", T.StringType()),
     T.StructField("buyLink", T.StringType()),
     T.StructField("listPrice", _PRICE_AMOUNT),
@@ -153,7 +155,7 @@ SALE_INFO = T.StructType([
 ])
 
 ACCESS_INFO = T.StructType([
-    T.StructField("samplePageCount", T.LongType()),
+    T.StructField("samplePageCount", T.StringType()),
     T.StructField("viewability", T.StringType()),
     T.StructField("webReaderLink", T.StringType()),
     T.StructField("pdf", _ACCESS_FORMAT),
@@ -175,7 +177,7 @@ CORRUPT_COLUMN = "_unreadable"
 
 VOLUME_PAGE_BODY = T.StructType([
     T.StructField("kind", T.StringType()),
-    T.StructField("totalItems", T.LongType()),
+    T.StructField("totalItems", T.StringType()),
     T.StructField("items", T.ArrayType(VOLUME_ITEM)),
     T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
@@ -192,7 +194,7 @@ EDITION = T.StructType([
     ]))),
     T.StructField("publishers", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
     T.StructField("publish_date", T.StringType()),
-    T.StructField("number_of_pages", T.LongType()),
+    T.StructField("number_of_pages", T.StringType()),
     T.StructField("subjects", T.ArrayType(T.StructType([
         T.StructField("name", T.StringType()),
         T.StructField("url", T.StringType()),
