@@ -392,3 +392,29 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed pages of ``data_dir`` into its stored catalog as a new snapshot."""
     root = f"{checkpoint_root(spark).rstrip('/')}/catalog-snapshots"
     return catalog_load.load_catalog(spark, data_dir, data_dir, root)
+
+
+from .streaming import ingest_stream as streams
+
+
+def stream_scan_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the landed pages as a bounded stream; return every item written."""
+    out, ckpt = scratch_path(spark, "stream-items"), scratch_path(spark, "stream-items-ckpt")
+    streams.stream_scan_volumes(streams.landed_table_stream(spark, data_dir), out, ckpt)
+    return streams.committed_table(spark, out, "items")
+
+
+def stream_upsert_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the book table current from the page stream; return the final table."""
+    out, ckpt = scratch_path(spark, "stream-books"), scratch_path(spark, "stream-books-ckpt")
+    streams.stream_upsert_books(streams.landed_table_stream(spark, data_dir),
+                                scan_table(spark, data_dir, "edition_responses"),
+                                _cat(spark, data_dir).book, out, ckpt)
+    sid, att = streams.snapshots.latest_snapshot(spark, out)
+    return streams.snapshots.read_snapshot_table(spark, out, sid, "book", attempt=att)
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the catalog load as a bounded stream; return rows per table."""
+    out, ckpt = scratch_path(spark, "stream-catalog"), scratch_path(spark, "stream-catalog-ckpt")
+    return streams.run_ingest_stream(spark, data_dir, data_dir, out, ckpt)

@@ -39,9 +39,9 @@ class JudgedBatch:
 
 
 def judge_batch(pages: DataFrame, responses: DataFrame, stored_books: DataFrame,
-                bucket_seconds: int = 900) -> JudgedBatch:
+                bucket_seconds: int = 900, seq_offset: int = 0) -> JudgedBatch:
     """Scan, flatten, enrich and validate one batch of landed pages."""
-    items, unreadable = ingest.scan_volumes(pages)
+    items, unreadable = ingest.scan_volumes(pages, seq_offset=seq_offset)
     editions = ingest.flatten_editions(ingest.scan_editions(responses))
     enriched = ingest.enrich_records(ingest.flatten_volumes(items), editions, bucket_seconds)
     judged = validate.quarantine_records(enriched, stored_books).checkpoint(eager=True)
@@ -49,25 +49,28 @@ def judge_batch(pages: DataFrame, responses: DataFrame, stored_books: DataFrame,
 
 
 def load_batch(c: Catalog, pages: DataFrame, responses: DataFrame,
-               bucket_seconds: int = 900) -> tuple[Catalog, JudgedBatch]:
+               bucket_seconds: int = 900, seq_offset: int = 0) -> tuple[Catalog, JudgedBatch]:
     """The new catalog after merging one batch, and the judged batch."""
-    judged = judge_batch(pages, responses, c.book, bucket_seconds)
+    judged = judge_batch(pages, responses, c.book, bucket_seconds, seq_offset)
     new, _ = load.merge_batch(c, judged.accepted)
     return new, judged
 
 
 def write_catalog_snapshot(c: Catalog, quarantine: DataFrame, root: str,
-                           snapshot_id: str) -> DataFrame:
+                           snapshot_id: str, extra: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the catalog and the quarantine as one snapshot; return ``(tbl, rows)``."""
     tables = {name: df.select(*CATALOG_SCHEMAS[name].fieldNames())
               for name, df in c.tables().items()}
     tables["quarantine"] = quarantine
+    tables.update(extra or {})
     manifest = snapshots.write_snapshot(tables, root, snapshot_id)
     return manifest.select("tbl", "rows")
 
 
 def read_catalog_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> Catalog:
-    return Catalog(**{name: snapshots.read_snapshot_table(spark, root, snapshot_id, name, schema)
+    attempt = snapshots.attempt_of(spark, root, snapshot_id)
+    return Catalog(**{name: snapshots.read_snapshot_table(spark, root, snapshot_id, name, schema,
+                                                          attempt=attempt)
                       for name, schema in CATALOG_SCHEMAS.items()})
 
 

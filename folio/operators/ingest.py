@@ -19,14 +19,16 @@ from ..sources.schemas import AUTHOR, CORRUPT_COLUMN, EDITION, VOLUME_PAGE_BODY
 PAGE_ORDER = ["batch_id", "page_no", "page_id"]
 
 
-def scan_volumes(pages: DataFrame, num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
+                 seq_offset: int = 0) -> tuple[DataFrame, DataFrame]:
     """Volume items of landed result pages, and the pages that did not parse.
 
     Redelivered copies of a page are dropped after range partitioning on the
     page order, so the de-duplication needs no shuffle of its own and the
     items come out already partitioned for numbering. Returns ``(items,
     unreadable)``: items carry the page columns, ``item_pos``, the parsed
-    ``item`` struct, ``volume_id``, ``title`` and ``seq``.
+    ``item`` struct, ``volume_id``, ``title`` and ``seq``; ``seq`` starts
+    after ``seq_offset``, the number of items numbered before this batch.
     """
     spark = pages.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -47,7 +49,10 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None) -> tuple[D
              .withColumn("volume_id", F.col("item.id"))
              .withColumn("title", F.col("item.volumeInfo.title"))
              .sortWithinPartitions(*PAGE_ORDER, "item_pos"))
-    return with_dense_sequence(items, PAGE_ORDER + ["item_pos"], presorted=True), unreadable
+    numbered = with_dense_sequence(items, PAGE_ORDER + ["item_pos"], presorted=True)
+    if seq_offset:
+        numbered = numbered.withColumn("seq", F.col("seq") + F.lit(seq_offset))
+    return numbered, unreadable
 
 
 SCAN_VOLUMES_COLUMNS = ["page_id", "batch_id", "page_no", "item_pos", "fetched_at",

@@ -1,25 +1,31 @@
 """Versioned snapshots: a set of tables written together, marked complete last.
 
-A snapshot lives in its own folder ``<root>/<snapshot_id>/`` with one Parquet
-table per name and a ``_manifest`` table written only after every table is in
-place. Readers consider only snapshots whose manifest exists, so a reader never
-sees a half-written snapshot, and no existing snapshot is ever overwritten:
-writing an id that is already complete is skipped, which makes replays safe.
+Layout under a snapshot root::
+
+    <root>/<snapshot_id>/attempt-<uuid>/<table>/   one Parquet table per name
+    <root>/<snapshot_id>/manifest-<uuid>/          rows (snapshot_id, attempt, tbl, rows)
+
+Every write attempt goes to a new folder, and its manifest is written only
+after all of its tables are in place, so readers (which look only at
+manifests) never see a half-written snapshot. Nothing is ever overwritten
+or deleted: a failed attempt leaves a folder no manifest names, and writing
+a snapshot id that already has a manifest is skipped, which makes replays
+idempotent.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = "_manifest"
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.StringType(), False),
+    T.StructField("attempt", T.StringType(), False),
     T.StructField("tbl", T.StringType(), False),
     T.StructField("rows", T.LongType(), False),
 ])
@@ -32,7 +38,7 @@ def new_snapshot_id() -> str:
 
 def batch_snapshot_id(batch_id: int) -> str:
     """Snapshot id of a numbered batch; ids sort in batch order."""
-    return f"b{int(batch_id):020d}"
+    return f"b{int(batch_id) + 1:020d}"
 
 
 def _folder(root: str, snapshot_id: str) -> str:
@@ -40,61 +46,83 @@ def _folder(root: str, snapshot_id: str) -> str:
 
 
 def read_manifest(spark: SparkSession, root: str, snapshot_id: str = "*") -> DataFrame | None:
-    """Manifest rows of one snapshot, or of all complete ones; None if none."""
+    """Manifest rows of one snapshot, or of all complete ones; None if none.
+
+    When a snapshot has several complete attempts, the lowest attempt id is
+    the one every reader uses.
+    """
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{_folder(root, snapshot_id)}/{MANIFEST}")
+        rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{_folder(root, snapshot_id)}/manifest-*")
     except AnalysisException:
         return None
+    chosen = rows.groupBy("snapshot_id").agg(F.min("attempt").alias("attempt"))
+    result = rows.join(chosen, ["snapshot_id", "attempt"], "left_semi")
+    return result if not result.isEmpty() else None
 
 
 def is_complete(spark: SparkSession, root: str, snapshot_id: str) -> bool:
     return read_manifest(spark, root, snapshot_id) is not None
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest complete snapshot under ``root``."""
+def complete_snapshots(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """``(snapshot_id, attempt)`` of every complete snapshot, oldest first.
+
+    One row per snapshot: the list grows with the number of loads, not data.
+    """
     manifests = read_manifest(spark, root)
     if manifests is None:
-        return None
-    return manifests.agg(F.max("snapshot_id")).first()[0]
+        return []
+    rows = manifests.select("snapshot_id", "attempt").distinct().orderBy("snapshot_id").collect()
+    return [(r["snapshot_id"], r["attempt"]) for r in rows]
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[str, str] | None:
+    snaps = complete_snapshots(spark, root)
+    return snaps[-1] if snaps else None
+
+
+def table_folder(root: str, snapshot_id: str, attempt: str, name: str) -> str:
+    return f"{_folder(root, snapshot_id)}/attempt-{attempt}/{name}"
 
 
-def table_folder(root: str, snapshot_id: str, name: str) -> str:
-    return f"{_folder(root, snapshot_id)}/{name}"
+def attempt_of(spark: SparkSession, root: str, snapshot_id: str) -> str:
+    manifest = read_manifest(spark, root, snapshot_id)
+    if manifest is None:
+        raise FileNotFoundError(f"snapshot {snapshot_id} under {root} is not complete")
+    return manifest.first()["attempt"]
 
 
 def read_snapshot_table(spark: SparkSession, root: str, snapshot_id: str, name: str,
-                        schema: T.StructType | None = None) -> DataFrame:
+                        schema: T.StructType | None = None, attempt: str | None = None) -> DataFrame:
+    attempt = attempt or attempt_of(spark, root, snapshot_id)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_folder(root, snapshot_id, name))
+    return reader.parquet(table_folder(root, snapshot_id, attempt, name))
 
 
 def write_snapshot(tables: dict[str, DataFrame], root: str, snapshot_id: str,
                    partition_by: dict[str, list[str]] | None = None) -> DataFrame:
     """Write ``tables`` as snapshot ``snapshot_id`` and return its manifest.
 
-    Each table is written with its own columns and types; the manifest, with
-    the row count of every table as read back from the written files, is
-    written last and marks the snapshot complete. An already complete
-    snapshot is left untouched and its manifest returned.
+    Row counts in the manifest are read back from the written files. An
+    already complete snapshot is left untouched and its manifest returned.
     """
     spark = next(iter(tables.values())).sparkSession
     existing = read_manifest(spark, root, snapshot_id)
     if existing is not None:
         return existing
+    attempt = uuid.uuid4().hex
     partition_by = partition_by or {}
     counts = []
     for name, df in tables.items():
-        path = table_folder(root, snapshot_id, name)
-        writer = df.write.mode("overwrite")
+        path = table_folder(root, snapshot_id, attempt, name)
+        writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
-        # The folder belongs to this snapshot alone and no reader trusts it
-        # before the manifest exists, so a retried write may replace it.
         writer.parquet(path)
-        counts.append((snapshot_id, name, spark.read.parquet(path).count()))
+        counts.append((snapshot_id, attempt, name, spark.read.parquet(path).count()))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{_folder(root, snapshot_id)}/{MANIFEST}")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(
+        f"{_folder(root, snapshot_id)}/manifest-{attempt}")
     return read_manifest(spark, root, snapshot_id)
