@@ -418,3 +418,36 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the catalog load as a bounded stream; return rows per table."""
     out, ckpt = scratch_path(spark, "stream-catalog"), scratch_path(spark, "stream-catalog-ckpt")
     return streams.run_ingest_stream(spark, data_dir, data_dir, out, ckpt)
+
+
+from .operators import maintenance
+
+
+def validate_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.validate_catalog_keys(_cat(spark, data_dir))
+
+
+def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the catalog as a new typed snapshot; return rows written per table."""
+    return maintenance.snapshot_catalog(_cat(spark, data_dir), scratch_path(spark, "snapshots"))
+
+
+def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete mature-rated books and their dependent rows; write the result as a snapshot."""
+    c = _cat(spark, data_dir)
+    mature = c.book.filter(F.col("maturity_rating") == "MATURE").select("book_id")
+    return maintenance.snapshot_catalog(load_ops.cascade_delete(c, mature),
+                                        scratch_path(spark, "snapshots"))
+
+
+def nullify_placeholder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_ops.nullify_placeholder(_cat(spark, data_dir).ebook)
+
+
+def cluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the book table in the clustered layout; return it read back."""
+    return maintenance.cluster_books(_cat(spark, data_dir).book, scratch_path(spark, "clustered-book"))
+
+
+def catalog_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.catalog_footprint(_cat(spark, data_dir))
