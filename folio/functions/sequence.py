@@ -1,11 +1,12 @@
-"""Dense, distributed row numbering in a total order.
-
-A global ``row_number()`` window runs in a single task. Instead the rows are
-range-partitioned on the order, sorted within each partition, and numbered
-locally; each partition's offset is the running total of the row counts of
-the partitions before it, a table with one row per partition. The numbered
-rows are checkpointed before the offsets are taken from them, so that both
-come from the same materialization even if a task is retried.
+"""Running offsets in a total order, computed without a single-task window.
+
+A global ``row_number()`` or running ``sum`` window runs in one task. Here
+the rows are range-partitioned on the order and sorted within each
+partition; a running sum is taken per partition, and each partition's
+offset is the total of the partitions before it, from a table with one row
+per partition. The per-partition sums are written to a table before the totals are
+taken from them, so both come from one materialization even if a task is
+retried.
 """
 
 from __future__ import annotations
@@ -13,30 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+from ..session import materialize
 
 
-def with_dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
-                        num_partitions: int | None = None, presorted: bool = False) -> DataFrame:
-    """Add ``name``: 1, 2, ... following ``order_cols``, which must be a total order.
+def with_running_offset(df: DataFrame, order_cols: list[str], weight: str, name: str,
+                        num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows before each row.
 
-    With ``presorted`` the input is already range-partitioned and sorted on
-    ``order_cols`` and is numbered as it stands.
+    ``order_cols`` must be a total order (no two rows equal on all of them).
     """
     spark = df.sparkSession
-    if not presorted:
-        parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    numbered = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
-    counts = numbered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    # One row per partition: the broadcast is bounded by the partition count.
-    local = F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS)
-    return (numbered.withColumn("_part", part)
-            .join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + local + 1).cast("bigint"))
-            .drop("_mid", "_part", "_offset"))
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *order_cols)
+              .withColumn("_part", F.spark_partition_id()))
+    within = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
+    local = materialize(local, "running-offset")
+    totals = local.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    # One row per partition, so the broadcast is bounded by the partition count.
+    return (local.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (F.col("_base") + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_base"))
+
+
+def with_dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
+                        num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, ... following the total order ``order_cols``."""
+    ones = df.withColumn("_one", F.lit(1))
+    return (with_running_offset(ones, order_cols, "_one", "_before", num_partitions)
+            .withColumn(name, (F.col("_before") + 1).cast("bigint"))
+            .drop("_one", "_before"))

@@ -1,7 +1,7 @@
 """The catalog load: landed pages and lookups to a new catalog snapshot.
 
 scan -> flatten -> enrich -> validate -> quarantine -> upserts -> snapshot.
-The judged records are checkpointed once, because every upsert reads them.
+The judged records are written once to a table, because every upsert reads them.
 A load writes all tables as one new snapshot, marked complete last; loading
 a snapshot id that is already complete is skipped.
 """
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources import snapshots
 from ..sources.schemas import CATALOG_SCHEMAS
 from ..sources.tables import Catalog, read_catalog, scan_table
@@ -44,7 +45,7 @@ def judge_batch(pages: DataFrame, responses: DataFrame, stored_books: DataFrame,
     items, unreadable = ingest.scan_volumes(pages, seq_offset=seq_offset)
     editions = ingest.flatten_editions(ingest.scan_editions(responses))
     enriched = ingest.enrich_records(ingest.flatten_volumes(items), editions, bucket_seconds)
-    judged = validate.quarantine_records(enriched, stored_books).checkpoint(eager=True)
+    judged = materialize(validate.quarantine_records(enriched, stored_books), "judged")
     return JudgedBatch(items=items, unreadable=unreadable, records=judged)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import digits_year, utc_date
-from ..functions.sequence import with_dense_sequence
+from ..functions.sequence import with_running_offset
+from ..session import materialize
 from ..sources.schemas import AUTHOR, CORRUPT_COLUMN, EDITION, VOLUME_PAGE_BODY
 
 PAGE_ORDER = ["batch_id", "page_no", "page_id"]
@@ -23,17 +24,16 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
                  seq_offset: int = 0) -> tuple[DataFrame, DataFrame]:
     """Volume items of landed result pages, and the pages that did not parse.
 
-    Redelivered copies of a page are dropped after range partitioning on the
-    page order, so the de-duplication needs no shuffle of its own and the
-    items come out already partitioned for numbering. Returns ``(items,
-    unreadable)``: items carry the page columns, ``item_pos``, the parsed
-    ``item`` struct, ``volume_id``, ``title`` and ``seq``; ``seq`` starts
-    after ``seq_offset``, the number of items numbered before this batch.
+    Redelivered copies of a page are dropped by hashing on ``page_id``; the
+    items of a page then stay in one partition, so ranking them within the
+    page and counting them per page need no further shuffle. ``seq`` is the
+    page's offset (a running total of item counts over the page order, from a
+    table with one row per page) plus the item's rank in its page. Returns
+    ``(items, unreadable)``: items carry the page columns, ``item_pos``, the
+    parsed ``item`` struct, ``volume_id``, ``title`` and ``seq``, which
+    starts after ``seq_offset``, the number of items numbered before.
     """
-    spark = pages.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    unique_pages = (pages.repartitionByRange(parts, *PAGE_ORDER)
-                    .dropDuplicates(PAGE_ORDER))
+    unique_pages = pages.dropDuplicates(["page_id"])
     parsed = unique_pages.withColumn(
         "_body", F.from_json("body", VOLUME_PAGE_BODY, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))
     readable = F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT_COLUMN}").isNull()
@@ -41,17 +41,22 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
                   .select("page_id", "batch_id", "page_no", "fetched_at",
                           F.when(F.col("body").isNull(), "missing body")
                           .otherwise("unparseable body").alias("reason")))
+    in_page = Window.partitionBy("page_id").orderBy("item_pos")
     items = (parsed.filter(readable)
              .select("page_id", "batch_id", "page_no", "fetched_at",
                      F.posexplode("_body.items").alias("item_pos", "item"))
              .filter(F.col("item.id").isNotNull())
              .withColumn("item_pos", F.col("item_pos").cast("int"))
-             .withColumn("volume_id", F.col("item.id"))
-             .withColumn("title", F.col("item.volumeInfo.title"))
-             .sortWithinPartitions(*PAGE_ORDER, "item_pos"))
-    numbered = with_dense_sequence(items, PAGE_ORDER + ["item_pos"], presorted=True)
-    if seq_offset:
-        numbered = numbered.withColumn("seq", F.col("seq") + F.lit(seq_offset))
+             .withColumn("_rank", F.row_number().over(in_page)))
+    items = materialize(items, "items")
+    per_page = items.groupBy("page_id", "batch_id", "page_no").agg(F.count("*").alias("_n"))
+    offsets = with_running_offset(per_page, PAGE_ORDER, "_n", "_page_offset", num_partitions)
+    numbered = (items.join(offsets.select("page_id", "_page_offset"), "page_id")
+                .withColumn("seq", (F.col("_page_offset") + F.col("_rank") + F.lit(seq_offset))
+                            .cast("bigint"))
+                .withColumn("volume_id", F.col("item.id"))
+                .withColumn("title", F.col("item.volumeInfo.title"))
+                .drop("_rank", "_page_offset"))
     return numbered, unreadable
 
 
@@ -69,9 +74,9 @@ def scan_editions(responses: DataFrame) -> DataFrame:
     entries = (responses.dropDuplicates()
                .select("request_isbn", "fetched_at",
                        F.explode(F.from_json("body", "map<string,string>")).alias("key", "raw")))
+    # Object values come back as compact JSON text, so an empty object is exactly '{}'.
     matched = entries.filter(
-        F.col("key").startswith("ISBN:") & F.col("raw").isNotNull()
-        & (F.size(F.from_json("raw", "map<string,string>")) > 0))
+        F.col("key").startswith("ISBN:") & F.col("raw").startswith("{") & (F.col("raw") != "{}"))
     edition = F.from_json("raw", EDITION)
     return (matched.select("request_isbn", "fetched_at",
                            F.substring(F.col("key"), 6, 1 << 30).alias("isbn"),

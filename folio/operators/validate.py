@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 # Whole-string patterns (\z: no trailing newline) and limits of the catalog domains.
 ISBN10_PATTERN = r"^[0-9]{9}[0-9X]\z"
 ISBN13_PATTERN = r"^[0-9]{13}\z"
@@ -125,6 +127,8 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame,
                                F.col("google_books_id").alias("_g"))
     pending = candidates.select("seq", F.col("isbn_13").alias("_x"), F.col("isbn_10").alias("_a"),
                                 F.col("google_books_id").alias("_g"))
+    if checkpoint:
+        pending = materialize(pending, "unique-pending")
     decided: list[DataFrame] = []
     while True:
         groups = news.select("_x").distinct()
@@ -146,15 +150,22 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame,
                    .filter((F.col("_a").isNull() | (F.col("seq") == F.col("_first_a")))
                            & (F.col("_g").isNull() | (F.col("seq") == F.col("_first_g"))))
                    .select("seq", "_x", "_a", "_g"))
-        this_round = updates.unionByName(rejected).unionByName(
+        # Later candidates of a group whose book was created this round are updates.
+        followers = (open_.join(created.select("_x", F.col("seq").alias("_created")), "_x")
+                     .filter(F.col("seq") > F.col("_created"))
+                     .select("seq", F.lit("update").alias("outcome")))
+        this_round = updates.unionByName(followers).unionByName(rejected).unionByName(
             created.select("seq", F.lit("new").alias("outcome")))
-        decided.append(this_round)
         news = news.unionByName(created.select("_x", "_a", "_g"))
-        pending = pending.join(this_round.select("seq"), "seq", "left_anti")
         if checkpoint:
             # Each round's inputs are cut from the lineage of the earlier rounds.
-            news = news.checkpoint(eager=True)
-            pending = pending.checkpoint(eager=True)
+            this_round = materialize(this_round, "unique-round")
+            news = materialize(news, "unique-news")
+            pending = materialize(pending.join(this_round.select("seq"), "seq", "left_anti"),
+                                  "unique-pending")
+        else:
+            pending = pending.join(this_round.select("seq"), "seq", "left_anti")
+        decided.append(this_round)
         if pending.isEmpty():
             break
     outcomes = reduce(DataFrame.unionByName, decided)
@@ -168,7 +179,8 @@ def quarantine_records(records: DataFrame, stored_books: DataFrame) -> DataFrame
     or rejected; NULL for records that failed a record-level rule),
     ``accepted`` and ``reasons``.
     """
-    checked = with_rule_reasons(records)
+    # Every round of the uniqueness decision reads the records, so they are written once.
+    checked = materialize(with_rule_reasons(records), "checked-records")
     candidates = checked.filter(F.size("rule_reasons") == 0).select(
         "seq", "isbn_13", "isbn_10", "google_books_id")
     outcomes = validate_unique(candidates, stored_books).select("seq", "outcome")

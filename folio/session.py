@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/folio-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage, so a lost executor never forces a recomputation
+    of the upstream plan, and everything downstream reads a columnar table
+    whose columns and filters are pruned at the scan. Unlike an RDD
+    checkpoint the data is computed once.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
