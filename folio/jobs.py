@@ -10,10 +10,22 @@ returns what it wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .operators import catalog_load
+from .operators import graph as graph_ops
+from .operators import ingest
+from .operators import load as load_ops
+from .operators import maintenance
+from .operators import search as search_ops
+from .operators import validate as validate_ops
+from .plans import benchmark
 from .plans import relational as rel
 from .plans import views
-from .sources.tables import read_catalog
+from .plans.agreement import relational_graph_agreement as _agreement
+from .session import checkpoint_root, scratch_path
+from .sources.tables import read_catalog, scan_table
+from .streaming import ingest_stream as streams
 
 
 def _cat(spark: SparkSession, data_dir: str):
@@ -144,11 +156,6 @@ def linked_book_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.linked_book_formats(_cat(spark, data_dir))
 
 
-from .operators import graph as graph_ops
-from .plans.agreement import relational_graph_agreement as _agreement
-from .session import checkpoint_root
-
-
 def graph_entity_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.graph_entity_nodes(_cat(spark, data_dir))
 
@@ -212,10 +219,6 @@ def migrate_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
-from .operators import search as search_ops
-from .session import scratch_path
-
-
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the title index of the catalog and store it as a table."""
     postings = search_ops.build_postings(_cat(spark, data_dir).book)
@@ -224,11 +227,9 @@ def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_ranked(spark: SparkSession, data_dir: str, query: str = "python programming",
                   k: int = 5) -> DataFrame:
-    """BM25 title search for ``query`` over a freshly built index."""
+    """BM25 title search for ``query``; the postings of its terms are built in the plan."""
     c = _cat(spark, data_dir)
-    postings = search_ops.write_postings(search_ops.build_postings(c.book),
-                                         scratch_path(spark, "postings"))
-    return search_ops.search_ranked(postings, c.book, query, k)
+    return search_ops.search_ranked(None, c.book, query, k)
 
 
 def search_all_terms(spark: SparkSession, data_dir: str,
@@ -237,15 +238,6 @@ def search_all_terms(spark: SparkSession, data_dir: str,
     return search_ops.search_all_terms(_cat(spark, data_dir).book, query)
 
 
-from pyspark.sql import functions as F
-
-from .operators import catalog_load
-from .operators import ingest
-from .operators import load as load_ops
-from .operators import validate as validate_ops
-from .sources.tables import scan_table
-
-
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     items, _ = ingest.scan_volumes(scan_table(spark, data_dir, "volume_pages"))
     return items
@@ -394,9 +386,6 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_load.load_catalog(spark, data_dir, data_dir, root)
 
 
-from .streaming import ingest_stream as streams
-
-
 def stream_scan_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the landed pages as a bounded stream; return every item written."""
     out, ckpt = scratch_path(spark, "stream-items"), scratch_path(spark, "stream-items-ckpt")
@@ -420,9 +409,6 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.run_ingest_stream(spark, data_dir, data_dir, out, ckpt)
 
 
-from .operators import maintenance
-
-
 def validate_catalog_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.validate_catalog_keys(_cat(spark, data_dir))
 
@@ -451,3 +437,8 @@ def cluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.catalog_footprint(_cat(spark, data_dir))
+
+
+def query_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time the six demonstration queries on both stores, before and after clustering."""
+    return benchmark.query_latency_benchmark(_cat(spark, data_dir), scratch_path(spark, "latency"))

@@ -82,6 +82,30 @@ def table_counts(c: Catalog) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def write_clustered(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                    sort_by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` laid out for its hot filters; return it read back.
+
+    Files are partitioned into folders by ``partition_by``, so an equality
+    or range filter on those columns reads only matching folders, and rows
+    are range-partitioned and sorted on the partition columns then
+    ``sort_by``, so Parquet row-group statistics skip most of a file for a
+    filter on the sort columns. Range partitioning splits a folder value
+    that holds many rows over several tasks, where hashing on it would give
+    it to one. The rows themselves are unchanged.
+    """
+    spark = df.sparkSession
+    partition_by = list(partition_by or [])
+    order = partition_by + [c for c in sort_by if c not in partition_by]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(parts, *order).sortWithinPartitions(*order) if order else df
+    writer = laid_out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def cluster_books(book: DataFrame, path: str) -> DataFrame:
     """Rewrite the book table laid out for its hot filters; return it read back.
 
@@ -90,16 +114,10 @@ def cluster_books(book: DataFrame, path: str) -> DataFrame:
     within files by language and page count, so Parquet row-group statistics
     skip most of a file for a language-and-pages filter.
     """
-    spark = book.sparkSession
-    order = ["publication_year", "language_code", "page_count"]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning splits a year that holds many books over several
-    # tasks, where hashing on the year would give it to one.
-    (book.repartitionByRange(parts, *order)
-     .sortWithinPartitions(*order)
-     .write.mode("errorifexists").partitionBy("publication_year").parquet(path))
     cols = CATALOG_SCHEMAS["book"].fieldNames()
-    return spark.read.schema(CATALOG_SCHEMAS["book"]).parquet(path).select(*cols)
+    typed = book.select(*[F.col(f.name).cast(f.dataType) for f in CATALOG_SCHEMAS["book"].fields])
+    return write_clustered(typed, path, partition_by=["publication_year"],
+                           sort_by=["language_code", "page_count"]).select(*cols)
 
 
 def human_size(n: F.Column) -> F.Column:

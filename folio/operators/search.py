@@ -22,12 +22,21 @@ K1 = 1.2
 B = 0.75
 
 
-def build_postings(books: DataFrame, id_col: str = "book_id", text_col: str = "title") -> DataFrame:
-    """One posting per term and document, with term frequency and length."""
+def build_postings(books: DataFrame, id_col: str = "book_id", text_col: str = "title",
+                   only_terms: list[str] | None = None) -> DataFrame:
+    """One posting per term and document, with term frequency and length.
+
+    With ``only_terms`` the postings of those terms alone are built: the
+    term filter runs before the aggregation, so a one-off search over a
+    catalog without a stored index shuffles only its matching postings.
+    """
     docs = (books.select(F.col(id_col).alias("book_id"), title_terms(text_col).alias("terms"))
             .withColumn("doc_len", F.size("terms"))
             .filter(F.col("doc_len") > 0))
-    return (docs.select("book_id", "doc_len", F.explode("terms").alias("term"))
+    exploded = docs.select("book_id", "doc_len", F.explode("terms").alias("term"))
+    if only_terms is not None:
+        exploded = exploded.filter(F.col("term").isin(list(only_terms)))
+    return (exploded
             .groupBy("term", "book_id", "doc_len")
             .agg(F.count("*").cast("int").alias("tf"))
             .select("term", "book_id", "tf", F.col("doc_len").cast("int").alias("doc_len")))
@@ -57,15 +66,19 @@ def corpus_stats(books: DataFrame, text_col: str = "title") -> DataFrame:
     return lengths.agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
-def search_ranked(postings: DataFrame, books: DataFrame, query: str, k: int = 5) -> DataFrame:
+def search_ranked(postings: DataFrame | None, books: DataFrame, query: str, k: int = 5) -> DataFrame:
     """The ``k`` best books matching any query term, scored by BM25.
 
+    ``postings`` is a stored index from ``build_postings``; without one the
+    postings of the query terms are built from ``books`` in the same plan.
     Returns ``(rank, book_id, title, score)``, ties broken by book id.
     """
     spark = books.sparkSession
     terms = query_terms(spark, query)
     if not terms:
         return spark.createDataFrame([], "rank int, book_id bigint, title string, score double")
+    if postings is None:
+        postings = build_postings(books, only_terms=terms)
     stats = corpus_stats(books)
     hits = postings.filter(F.col("term").isin(terms))
     df = hits.groupBy("term").agg(F.count("*").alias("df"))
