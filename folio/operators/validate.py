@@ -106,8 +106,7 @@ def with_rule_reasons(records: DataFrame) -> DataFrame:
     return records.withColumn("rule_reasons", _reasons(rules))
 
 
-def validate_unique(candidates: DataFrame, stored_books: DataFrame,
-                    checkpoint: bool = True) -> DataFrame:
+def validate_unique(candidates: DataFrame, stored_books: DataFrame) -> DataFrame:
     """Decide in arrival order which candidates create, update or are rejected.
 
     A candidate whose ISBN-13 belongs to a stored or earlier created book is
@@ -127,8 +126,7 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame,
                                F.col("google_books_id").alias("_g"))
     pending = candidates.select("seq", F.col("isbn_13").alias("_x"), F.col("isbn_10").alias("_a"),
                                 F.col("google_books_id").alias("_g"))
-    if checkpoint:
-        pending = materialize(pending, "unique-pending")
+    pending = materialize(pending, "unique-pending")
     decided: list[DataFrame] = []
     while True:
         groups = news.select("_x").distinct()
@@ -157,14 +155,12 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame,
         this_round = updates.unionByName(followers).unionByName(rejected).unionByName(
             created.select("seq", F.lit("new").alias("outcome")))
         news = news.unionByName(created.select("_x", "_a", "_g"))
-        if checkpoint:
-            # Each round's inputs are cut from the lineage of the earlier rounds.
-            this_round = materialize(this_round, "unique-round")
-            news = materialize(news, "unique-news")
-            pending = materialize(pending.join(this_round.select("seq"), "seq", "left_anti"),
-                                  "unique-pending")
-        else:
-            pending = pending.join(this_round.select("seq"), "seq", "left_anti")
+        # Each round's inputs are cut from the lineage of the earlier rounds;
+        # without this the plan of round n would hold every earlier round.
+        this_round = materialize(this_round, "unique-round")
+        news = materialize(news, "unique-news")
+        pending = materialize(pending.join(this_round.select("seq"), "seq", "left_anti"),
+                              "unique-pending")
         decided.append(this_round)
         if pending.isEmpty():
             break
