@@ -47,33 +47,38 @@ def graph_entity_nodes(c: Catalog) -> DataFrame:
             .select(label.alias("label"), F.col("entity_id").alias("id"), "name"))
 
 
-def _nonzero_double(col: str) -> F.Column:
-    return F.when(F.col(col) != 0, F.col(col).cast("double"))
+def _nonzero_double(col: str, keep_zero: bool = False) -> F.Column:
+    as_double = F.col(col).cast("double")
+    return as_double if keep_zero else F.when(F.col(col) != 0, as_double)
 
 
-def graph_book_nodes(c: Catalog) -> DataFrame:
+def graph_book_nodes(c: Catalog, keep_zero: bool = False) -> DataFrame:
     """Books with rating and both subtypes folded in, and the ebook flag.
 
-    A zero rating becomes NULL, and ``is_ebook`` holds when the book has an
-    ebook URL or no physical format, so a book in neither subtype is flagged.
+    A zero rating becomes NULL unless ``keep_zero``, and ``is_ebook`` holds
+    when the book has an ebook URL or no physical format, so a book in
+    neither subtype is flagged.
     """
     return (c.book
             .join(c.ratings.select("book_id", "avg_rating", "ratings_count"), "book_id", "left")
             .join(c.physical_book.select("book_id", "format"), "book_id", "left")
             .join(c.ebook.select("book_id", "ebook_url"), "book_id", "left")
             .select(F.col("book_id").alias("id"), *BOOK_COLUMNS,
-                    _nonzero_double("avg_rating").alias("avg_rating"), "ratings_count",
+                    _nonzero_double("avg_rating", keep_zero).alias("avg_rating"), "ratings_count",
                     "format", "ebook_url",
                     (F.col("ebook_url").isNotNull() | F.col("format").isNull()).alias("is_ebook")))
 
 
-def graph_price_nodes(c: Catalog) -> DataFrame:
-    """Prices without their book id, the date as text, amounts as doubles."""
+def graph_price_nodes(c: Catalog, keep_zero: bool = False) -> DataFrame:
+    """Prices without their book id, the date as text, amounts as doubles.
+
+    A zero amount becomes NULL unless ``keep_zero``.
+    """
     return c.price.select(
         F.col("price_id").alias("id"), "country",
         F.date_format("on_sale_date", "yyyy-MM-dd").alias("on_sale_date"), "saleability",
-        _nonzero_double("list_price").alias("list_price"),
-        _nonzero_double("retail_price").alias("retail_price"),
+        _nonzero_double("list_price", keep_zero).alias("list_price"),
+        _nonzero_double("retail_price", keep_zero).alias("retail_price"),
         "list_price_currency_code", "retail_price_currency_code", "buy_link")
 
 

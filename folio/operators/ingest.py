@@ -248,14 +248,19 @@ EDITION_FIELDS = ["request_isbn", "title", "subtitle", "authors", "publisher", "
                   "page_count", "subjects", "ebook_url", "parse_ok"]
 
 
-def enrich_records(records: DataFrame, flat_editions: DataFrame, bucket_seconds: int = 900) -> DataFrame:
+def enrich_records(records: DataFrame, flat_editions: DataFrame, bucket_seconds: int = 900,
+                   mode: str = "overwrite") -> DataFrame:
     """Overlay volume records with their edition lookup.
 
     A record's edition is the earliest lookup of its ISBN-13 at or after the
-    page landed. A usable edition overwrites all eight fields, even with
-    NULL or empty values; otherwise the record is unchanged, with no
-    subjects and no ebook URL.
+    page landed. In ``overwrite`` mode a usable edition replaces all eight
+    fields, even with NULL or empty values; in ``coalesce`` mode it replaces
+    only the fields where it has a value (a non-empty list for lists).
+    Without a usable edition the record is unchanged, with no subjects and
+    no ebook URL.
     """
+    if mode not in ("overwrite", "coalesce"):
+        raise ValueError(f"unknown enrichment mode {mode!r}")
     editions = flat_editions.select(
         "isbn", "fetched_at", "request_isbn",
         F.struct(*EDITION_FIELDS).alias("_edition")).withColumnRenamed("isbn", "isbn_13")
@@ -265,14 +270,21 @@ def enrich_records(records: DataFrame, flat_editions: DataFrame, bucket_seconds:
     ed = lambda name: F.col(f"_edition.{name}")
     out = joined.withColumn("enriched", use)
     on = F.col("enriched")
+
+    def overlay(new: F.Column, old: F.Column, is_list: bool = False) -> F.Column:
+        if mode == "coalesce":
+            has = F.coalesce(F.size(new) > 0, F.lit(False)) if is_list else new.isNotNull()
+            return F.when(on & has, new).otherwise(old)
+        return F.when(on, new).otherwise(old)
+
     for name in ("title", "subtitle", "publisher", "page_count"):
-        out = out.withColumn(name, F.when(on, ed(name)).otherwise(F.col(name)))
+        out = out.withColumn(name, overlay(ed(name), F.col(name)))
     return (out
-            .withColumn("authors", F.when(on, F.transform(ed("authors"), lambda a: a["name"]))
-                        .otherwise(F.col("authors")))
+            .withColumn("authors", overlay(F.transform(ed("authors"), lambda a: a["name"]),
+                                           F.col("authors"), is_list=True))
             .withColumn("published_year",
-                        F.when(on, digits_year(ed("published_year"), utc_date("fetched_at")))
-                        .otherwise(F.col("published_year")))
+                        overlay(digits_year(ed("published_year"), utc_date("fetched_at")),
+                                F.col("published_year")))
             .withColumn("subjects", F.when(on, ed("subjects"))
                         .otherwise(F.array().cast("array<string>")))
             .withColumn("ebook_url", F.when(on, ed("ebook_url")))

@@ -168,3 +168,19 @@ def test_lookup_by_isbn_takes_the_earliest_item(spark):
     got = {r.isbn: (r.volume_id, r.n_items) for r in ingest.lookup_by_isbn(items, responses).collect()}
     assert got == {"K": ("a", 2), "K ": ("c", 1)}
     assert items.filter(F.col("volume_id") == "c").first().seq == 1
+
+
+def test_enrichment_modes_overwrite_or_coalesce(spark):
+    later = T0 + dt.timedelta(minutes=5)
+    items, _ = ingest.scan_volumes(pages_df(spark, [
+        page(1, 1, 0, [volume("a", title="Volume", ids=(("ISBN_13", "X1"),),
+                              subtitle="Kept", authors=["Volume Author"], pageCount=120)])]))
+    rows = [("r1", later, edition("X1", title="Edition", publish_date="2003",
+                                  publishers=[{"name": "P"}], authors=[]))]
+    editions = ingest.flatten_editions(ingest.scan_editions(responses_df(spark, rows)))
+    records = ingest.flatten_volumes(items)
+    over = ingest.enrich_records(records, editions).first()
+    assert (over.title, over.subtitle, over.authors, over.page_count) == ("Edition", None, [], None)
+    kept = ingest.enrich_records(records, editions, mode="coalesce").first()
+    assert (kept.title, kept.subtitle, kept.authors, kept.page_count, kept.publisher) == (
+        "Edition", "Kept", ["Volume Author"], 120, "P")

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from folio.operators import catalog_load, load, maintenance, search, validate
+from folio.operators import catalog_load, graph, load, maintenance, search, validate
 from folio.sources import snapshots
 from folio.sources.schemas import CATALOG_SCHEMAS
 from folio.sources.tables import read_catalog, scan_table
@@ -159,3 +159,31 @@ def test_ranked_search_with_and_without_a_stored_index(spark, scratch):
     fresh = rows_of(search.search_ranked(None, books, "python programming", k=3))
     assert fresh == rows_of(search.search_ranked(stored, books, "python programming", k=3))
     assert [r[1] for r in sorted(fresh)] == [1, 4, 2]
+
+
+def test_zero_amounts_become_null_in_the_graph_unless_kept(spark, data_root):
+    c = read_catalog(spark, os.path.join(data_root, "sf0.01"))
+    zero_ratings = c.ratings.filter(F.col("avg_rating") == 0).join(c.book, "book_id", "left_semi").count()
+    assert graph.graph_book_nodes(c).filter(F.col("avg_rating") == 0).count() == 0
+    assert graph.graph_book_nodes(c, keep_zero=True).filter(F.col("avg_rating") == 0).count() == zero_ratings
+    zero_prices = c.price.filter(F.col("list_price") == 0).count()
+    assert graph.graph_price_nodes(c, keep_zero=True).filter(F.col("list_price") == 0).count() == zero_prices
+
+
+def test_author_links_every_book_or_only_the_first(spark):
+    # Two made-up records name the same new author; a stored author is named again.
+    records = spark.createDataFrame(
+        [(1, 10, ["New Author", "Old Author"]), (2, 20, ["New Author"])],
+        "seq long, book_id long, authors array<string>")
+    records = (records.withColumn("publisher", F.lit(None).cast("string"))
+               .withColumn("categories", F.array().cast("array<string>"))
+               .withColumn("subjects", F.array().cast("array<string>")))
+    ids = spark.createDataFrame(
+        [("author", "author:New Author", 7, True, "New Author"),
+         ("author", "author:Old Author", 8, False, "Old Author")],
+        "kind string, natural_key string, id long, is_new boolean, name string")
+    stored = spark.createDataFrame([(99, "author", 8)], "book_id long, kind string, entity_id long")
+    every = sorted(tuple(r) for r in load.upsert_links(stored, records, ids).collect())
+    assert every == [(10, "author", 7), (10, "author", 8), (20, "author", 7), (99, "author", 8)]
+    first = sorted(tuple(r) for r in load.upsert_links(stored, records, ids, author_links="first").collect())
+    assert first == [(10, "author", 7), (99, "author", 8)]
