@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from folio.operators import catalog_load, graph, load, maintenance, search, validate
+from folio.plans import relational
 from folio.sources import snapshots
 from folio.sources.schemas import CATALOG_SCHEMAS
 from folio.sources.tables import read_catalog, scan_table
@@ -187,3 +188,14 @@ def test_author_links_every_book_or_only_the_first(spark):
     assert every == [(10, "author", 7), (10, "author", 8), (20, "author", 7), (99, "author", 8)]
     first = sorted(tuple(r) for r in load.upsert_links(stored, records, ids, author_links="first").collect())
     assert first == [(10, "author", 7), (99, "author", 8)]
+
+
+def test_a_catalog_built_by_loading_alone_has_every_book_in_a_subtype(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    stored = read_catalog(spark, root)
+    empty = stored.replace(**{name: df.limit(0) for name, df in stored.tables().items()})
+    built, _ = catalog_load.load_batch(empty, scan_table(spark, root, "volume_pages"),
+                                       scan_table(spark, root, "edition_responses"))
+    assert built.book.count() > 0
+    assert relational.uncovered_books(built).count() == 0
+    assert built.price.filter(F.col("retail_price") > F.col("list_price")).count() == 0
