@@ -58,3 +58,20 @@ def digits_year(text: Column, as_of: Column) -> Column:
     year = F.when(text.rlike(r"^[0-9]+\z"),
                   F.when(F.length(text) <= 9, text.try_cast("int")))
     return year_in_range(year, as_of)
+
+
+# Formats a physical book may be stored with.
+PHYSICAL_FORMATS = ("Paperback", "Hardcover")
+
+
+def classify_format(is_ebook: Column | str, fmt: Column | str) -> Column:
+    """'Ebook' for a true ebook flag; else the capitalized physical format.
+
+    A format that is not one of the physical formats after capitalizing
+    (NULL included) is stored as 'Hardcover'.
+    """
+    is_ebook = F.col(is_ebook) if isinstance(is_ebook, str) else is_ebook
+    fmt = F.col(fmt) if isinstance(fmt, str) else fmt
+    capitalized = F.initcap(fmt)
+    physical = F.when(capitalized.isin(*PHYSICAL_FORMATS), capitalized).otherwise(F.lit("Hardcover"))
+    return F.when(F.coalesce(is_ebook, F.lit(False)), F.lit("Ebook")).otherwise(physical)

@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from folio.functions.columns import classify_format
 from folio.operators import catalog_load, graph, load, maintenance, search, validate
 from folio.plans import relational
 from folio.sources import snapshots
@@ -199,3 +200,11 @@ def test_a_catalog_built_by_loading_alone_has_every_book_in_a_subtype(spark, dat
     assert built.book.count() > 0
     assert relational.uncovered_books(built).count() == 0
     assert built.price.filter(F.col("retail_price") > F.col("list_price")).count() == 0
+
+
+def test_format_classification(spark):
+    rows = [(True, "paperback"), (False, "paperback"), (False, "HARDCOVER"), (False, "spiral"),
+            (None, None), (False, "Paperback")]
+    df = spark.createDataFrame(rows, "is_ebook boolean, fmt string")
+    got = [r.f for r in df.select(classify_format("is_ebook", "fmt").alias("f")).collect()]
+    assert got == ["Ebook", "Paperback", "Hardcover", "Hardcover", "Hardcover", "Paperback"]
