@@ -140,6 +140,10 @@ def ebook_url_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.ebook_url_coverage(_cat(spark, data_dir))
 
 
+def price_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.price_history_summary(_cat(spark, data_dir))
+
+
 def public_book_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.public_book_info(_cat(spark, data_dir))
 

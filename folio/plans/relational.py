@@ -457,3 +457,48 @@ EBOOK_URL_COVERAGE_SQL = """
 SELECT CASE WHEN ebook_url IS NULL THEN 'No URL' ELSE 'Has URL' END AS url_type, count(*) AS count
 FROM ebook GROUP BY 1
 """
+
+
+def price_history_summary(c: Catalog) -> DataFrame:
+    """Per book and country: sale days, first and last sale date, price ranges, latest retail.
+
+    Prices are aggregated before they meet the book table, partially on the
+    map side, so a book with a price for every day costs one row per task.
+    The latest retail price is the one of the latest sale date (ties: the
+    highest price id), NULL when that row has none. Prices of books that no
+    longer exist are left out.
+    """
+    latest = F.struct("on_sale_date", "price_id")
+    per_book = (c.price.filter(F.col("book_id").isNotNull())
+                .groupBy("book_id", "country")
+                .agg(F.count("*").alias("price_rows"),
+                     F.min("on_sale_date").alias("first_sale_date"),
+                     F.max("on_sale_date").alias("last_sale_date"),
+                     F.min("list_price").alias("min_list_price"),
+                     F.max("list_price").alias("max_list_price"),
+                     F.min("retail_price").alias("min_retail_price"),
+                     F.max("retail_price").alias("max_retail_price"),
+                     F.max_by("retail_price", latest).alias("latest_retail_price")))
+    return (c.book.select("book_id", "title").join(per_book, "book_id")
+            .select("book_id", "title", "country", "price_rows", "first_sale_date",
+                    "last_sale_date", "min_list_price", "max_list_price", "min_retail_price",
+                    "max_retail_price", "latest_retail_price"))
+
+
+PRICE_HISTORY_SUMMARY_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY book_id, country
+                               ORDER BY on_sale_date DESC, price_id DESC) AS rn
+  FROM price WHERE book_id IS NOT NULL),
+per_book AS (
+  SELECT book_id, country, count(*) AS price_rows, min(on_sale_date) AS first_sale_date,
+         max(on_sale_date) AS last_sale_date, min(list_price) AS min_list_price,
+         max(list_price) AS max_list_price, min(retail_price) AS min_retail_price,
+         max(retail_price) AS max_retail_price,
+         max(CASE WHEN rn = 1 THEN retail_price END) AS latest_retail_price
+  FROM ranked GROUP BY book_id, country)
+SELECT p.book_id, b.title, p.country, p.price_rows, p.first_sale_date, p.last_sale_date,
+       p.min_list_price, p.max_list_price, p.min_retail_price, p.max_retail_price,
+       p.latest_retail_price
+FROM per_book p JOIN book b ON b.book_id = p.book_id
+"""
