@@ -236,6 +236,13 @@ def search_ranked(spark: SparkSession, data_dir: str, query: str = "python progr
     return search_ops.search_ranked(None, c.book, query, k)
 
 
+def search_ranked_queries(spark: SparkSession, data_dir: str,
+                          queries: tuple[str, ...] = ("python programming", "clerk"),
+                          k: int = 5) -> DataFrame:
+    """BM25 title search for several queries at once; the top ``k`` of each."""
+    return search_ops.search_ranked_queries(None, _cat(spark, data_dir).book, list(queries), k)
+
+
 def search_all_terms(spark: SparkSession, data_dir: str,
                      query: str = "python & programming") -> DataFrame:
     """Boolean title search requiring every normalized query term."""

@@ -95,6 +95,44 @@ def search_ranked(postings: DataFrame | None, books: DataFrame, query: str, k: i
                          "book_id", "title", "score")
 
 
+def search_ranked_queries(postings: DataFrame | None, books: DataFrame, queries: list[str],
+                          k: int = 5) -> DataFrame:
+    """The ``k`` best books for each of several queries, scored by BM25, in one job.
+
+    Each query is ranked exactly as :func:`search_ranked` ranks it alone.
+    The query terms form a table bounded by the queries given, which is
+    broadcast; the top ``k`` per query is a ranking window whose limit Spark
+    applies within each task before the shuffle, so a query matching many
+    books sends at most ``k`` rows per task. Returns ``(query_id, query,
+    rank, book_id, title, score)``, ``query_id`` being the query's position.
+    """
+    spark = books.sparkSession
+    wanted = [(i, q, t) for i, q in enumerate(queries) for t in query_terms(spark, q)]
+    out_schema = ("query_id int, query string, rank int, book_id bigint, title string, "
+                  "score double")
+    if not wanted:
+        return spark.createDataFrame([], out_schema)
+    all_terms = sorted({t for _, _, t in wanted})
+    if postings is None:
+        postings = build_postings(books, only_terms=all_terms)
+    stats = corpus_stats(books)
+    hits = postings.filter(F.col("term").isin(all_terms))
+    df = hits.groupBy("term").agg(F.count("*").alias("df"))
+    n_docs, avgdl = stats.select("n_docs").scalar(), stats.select("avgdl").scalar()
+    idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") / (F.col("tf") + K1 * (1 - B + B * F.col("doc_len") / avgdl))
+    terms = spark.createDataFrame(wanted, "query_id int, query string, term string")
+    # Both broadcast sides hold one row per query term.
+    scores = (hits.join(F.broadcast(df), "term").join(F.broadcast(terms), "term")
+              .groupBy("query_id", "query", "book_id").agg(F.sum(idf * norm).alias("score")))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), F.asc("book_id"))
+    top = (scores.withColumn("rank", F.row_number().over(order).cast("int"))
+           .filter(F.col("rank") <= k))
+    # At most k rows per query, so this side is bounded by the arguments.
+    return (books.select("book_id", "title").join(F.broadcast(top), "book_id")
+            .select("query_id", "query", "rank", "book_id", "title", "score"))
+
+
 # English stop words removed before the boolean title search.
 ENGLISH_STOP_WORDS = (
     "i me my myself we our ours ourselves you your yours yourself yourselves he him his "
@@ -180,6 +218,17 @@ def bm25_sql(terms: list[str], k: int) -> str:
 SEARCH_RANKED_SQL = bm25_sql(["python", "programming"], 5)
 
 
+def bm25_queries_sql(queries: list[tuple[str, list[str]]], k: int) -> str:
+    """The multi-query ranked search in SQL: one ranked block per ``(query, terms)``."""
+    blocks = [f"SELECT {i} AS query_id, '{q}' AS query, r.* FROM ({bm25_sql(terms, k)}) r"
+              for i, (q, terms) in enumerate(queries)]
+    return "\nUNION ALL\n".join(blocks)
+
+
+SEARCH_RANKED_QUERIES_SQL = bm25_queries_sql(
+    [("python programming", ["python", "programming"]), ("clerk", ["clerk"])], 5)
+
+
 def idf(n_docs: int, df: int) -> float:
     """BM25 inverse document frequency, for callers scoring by hand."""
     return math.log(1 + (n_docs - df + 0.5) / (df + 0.5))
