@@ -144,6 +144,10 @@ def price_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel.price_history_summary(_cat(spark, data_dir))
 
 
+def author_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rel.author_summary(_cat(spark, data_dir))
+
+
 def public_book_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.public_book_info(_cat(spark, data_dir))
 

@@ -502,3 +502,42 @@ SELECT p.book_id, b.title, p.country, p.price_rows, p.first_sale_date, p.last_sa
        p.latest_retail_price
 FROM per_book p JOIN book b ON b.book_id = p.book_id
 """
+
+
+def author_summary(c: Catalog) -> DataFrame:
+    """Per author: books, first and latest publication year, rated books and mean rating.
+
+    Links are reduced to distinct author-book pairs of existing books and
+    authors, then aggregated per author with partial aggregation, so an
+    author credited on a large share of books costs one row per task. The
+    mean is the unweighted mean of the books' average ratings.
+    """
+    pairs = (c.links("author").select("book_id", "entity_id").distinct()
+             .join(c.book.select("book_id", "publication_year"), "book_id")
+             .join(c.ratings.select("book_id", "avg_rating"), "book_id", "left"))
+    per_author = pairs.groupBy("entity_id").agg(
+        F.count("*").alias("books"),
+        F.min("publication_year").alias("first_year"),
+        F.max("publication_year").alias("last_year"),
+        F.count("avg_rating").alias("rated_books"),
+        F.avg(F.col("avg_rating").cast("double")).alias("mean_rating"))
+    return (c.entities("author").join(per_author, "entity_id")
+            .select(F.col("entity_id").alias("author_id"), F.col("name").alias("author_name"),
+                    "books", "first_year", "last_year", "rated_books", "mean_rating"))
+
+
+AUTHOR_SUMMARY_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT l.book_id, l.entity_id FROM book_link l WHERE l.kind = 'author'),
+per_author AS (
+  SELECT p.entity_id, count(*) AS books, min(b.publication_year) AS first_year,
+         max(b.publication_year) AS last_year, count(r.avg_rating) AS rated_books,
+         avg(CAST(r.avg_rating AS DOUBLE)) AS mean_rating
+  FROM pairs p JOIN book b ON b.book_id = p.book_id
+  LEFT JOIN ratings r ON r.book_id = p.book_id
+  GROUP BY p.entity_id)
+SELECT e.entity_id AS author_id, e.name AS author_name, a.books, a.first_year, a.last_year,
+       a.rated_books, a.mean_rating
+FROM catalog_entity e JOIN per_author a ON a.entity_id = e.entity_id
+WHERE e.kind = 'author'
+"""
