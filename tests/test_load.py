@@ -208,3 +208,15 @@ def test_format_classification(spark):
     df = spark.createDataFrame(rows, "is_ebook boolean, fmt string")
     got = [r.f for r in df.select(classify_format("is_ebook", "fmt").alias("f")).collect()]
     assert got == ["Ebook", "Paperback", "Hardcover", "Hardcover", "Hardcover", "Paperback"]
+
+
+def test_replaying_a_batch_changes_nothing(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    c = read_catalog(spark, root)
+    pages = scan_table(spark, root, "volume_pages")
+    responses = scan_table(spark, root, "edition_responses")
+    once, _ = catalog_load.load_batch(c, pages, responses)
+    again, _ = catalog_load.load_batch(once, pages, responses)
+    for name in CATALOG_SCHEMAS:
+        cols = CATALOG_SCHEMAS[name].fieldNames()
+        assert rows_of(getattr(once, name).select(*cols)) == rows_of(getattr(again, name).select(*cols)), name
