@@ -1,12 +1,14 @@
-"""Running offsets in a total order, computed without a single-task window.
-
-A global ``row_number()`` or running ``sum`` window runs in one task. Here
-the rows are range-partitioned on the order and sorted within each
-partition; a running sum is taken per partition, and each partition's
-offset is the total of the partitions before it, from a table with one row
-per partition. The per-partition sums are written to a table before the totals are
-taken from them, so both come from one materialization even if a task is
-retried.
+"""Dense row numbers in a total order, computed without a single-task window.
+
+A global ``row_number()`` window runs in one task. Here the rows are
+range-partitioned on the order and sorted within each partition, and each
+row's position in its partition comes from ``monotonically_increasing_id``,
+whose low 33 bits count the rows of a partition in the order they are
+produced. The numbered partitions are written to a table, so positions are
+fixed once even if a task is retried. Each partition's base is the number
+of rows in the partitions before it, from a table with one row per
+partition; joining that small table is the only step left, so anything
+downstream reads the numbered rows without another shuffle.
 """
 
 from __future__ import annotations
@@ -16,34 +18,27 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 
+ROW_BITS = 33
 
-def with_running_offset(df: DataFrame, order_cols: list[str], weight: str, name: str,
-                        num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the sum of ``weight`` over all rows before each row.
+
+def with_dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
+                        num_partitions: int | None = None, offset: int = 0) -> DataFrame:
+    """Add ``name``: ``offset`` + 1, 2, ... following the total order ``order_cols``.
 
     ``order_cols`` must be a total order (no two rows equal on all of them).
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.spark_partition_id().cast("bigint")
     ranged = (df.repartitionByRange(parts, *order_cols)
-              .withColumn("_part", F.spark_partition_id()))
-    within = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(within), F.lit(0)))
-    local = materialize(local, "running-offset")
-    totals = local.groupBy("_part").agg(F.sum(weight).alias("_total"))
+              .sortWithinPartitions(*order_cols)
+              .withColumn("_part", part)
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, ROW_BITS)))
+    local = materialize(ranged, "dense-sequence")
+    sizes = local.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_base"))
+    bases = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
     # One row per partition, so the broadcast is bounded by the partition count.
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_base") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_base"))
-
-
-def with_dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
-                        num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... following the total order ``order_cols``."""
-    ones = df.withColumn("_one", F.lit(1))
-    return (with_running_offset(ones, order_cols, "_one", "_before", num_partitions)
-            .withColumn(name, (F.col("_before") + 1).cast("bigint"))
-            .drop("_one", "_before"))
+    return (local.join(F.broadcast(bases), "_part")
+            .withColumn(name, (F.col("_base") + F.col("_pos") + F.lit(offset + 1)).cast("bigint"))
+            .drop("_part", "_pos", "_base"))

@@ -13,25 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import digits_year, utc_date
-from ..functions.sequence import with_running_offset
-from ..session import materialize
+from ..functions.sequence import with_dense_sequence
 from ..sources.schemas import AUTHOR, CORRUPT_COLUMN, EDITION, VOLUME_PAGE_BODY
 
-PAGE_ORDER = ["batch_id", "page_no", "page_id"]
+ITEM_ORDER = ["batch_id", "page_no", "page_id", "item_pos"]
 
 
 def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
                  seq_offset: int = 0) -> tuple[DataFrame, DataFrame]:
     """Volume items of landed result pages, and the pages that did not parse.
 
-    Redelivered copies of a page are dropped by hashing on ``page_id``; the
-    items of a page then stay in one partition, so ranking them within the
-    page and counting them per page need no further shuffle. ``seq`` is the
-    page's offset (a running total of item counts over the page order, from a
-    table with one row per page) plus the item's rank in its page. Returns
-    ``(items, unreadable)``: items carry the page columns, ``item_pos``, the
-    parsed ``item`` struct, ``volume_id``, ``title`` and ``seq``, which
-    starts after ``seq_offset``, the number of items numbered before.
+    Redelivered copies of a page are dropped by hashing on ``page_id``. The
+    items are then numbered in the total order ``(batch_id, page_no,
+    page_id, item_pos)``: they are range-partitioned on it, so a crawl round
+    or term holding a large share of the pages is spread over many tasks,
+    and written once with their positions, so every later step reads
+    numbered items without a further shuffle. Returns ``(items,
+    unreadable)``: items carry the page columns, ``item_pos``, the parsed
+    ``item`` struct, ``volume_id``, ``title`` and ``seq``, which starts after
+    ``seq_offset``, the number of items numbered before.
     """
     unique_pages = pages.dropDuplicates(["page_id"])
     parsed = unique_pages.withColumn(
@@ -41,22 +41,14 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
                   .select("page_id", "batch_id", "page_no", "fetched_at",
                           F.when(F.col("body").isNull(), "missing body")
                           .otherwise("unparseable body").alias("reason")))
-    in_page = Window.partitionBy("page_id").orderBy("item_pos")
     items = (parsed.filter(readable)
              .select("page_id", "batch_id", "page_no", "fetched_at",
                      F.posexplode("_body.items").alias("item_pos", "item"))
              .filter(F.col("item.id").isNotNull())
-             .withColumn("item_pos", F.col("item_pos").cast("int"))
-             .withColumn("_rank", F.row_number().over(in_page)))
-    items = materialize(items, "items")
-    per_page = items.groupBy("page_id", "batch_id", "page_no").agg(F.count("*").alias("_n"))
-    offsets = with_running_offset(per_page, PAGE_ORDER, "_n", "_page_offset", num_partitions)
-    numbered = (items.join(offsets.select("page_id", "_page_offset"), "page_id")
-                .withColumn("seq", (F.col("_page_offset") + F.col("_rank") + F.lit(seq_offset))
-                            .cast("bigint"))
+             .withColumn("item_pos", F.col("item_pos").cast("int")))
+    numbered = (with_dense_sequence(items, ITEM_ORDER, "seq", num_partitions, seq_offset)
                 .withColumn("volume_id", F.col("item.id"))
-                .withColumn("title", F.col("item.volumeInfo.title"))
-                .drop("_rank", "_page_offset"))
+                .withColumn("title", F.col("item.volumeInfo.title")))
     return numbered, unreadable
 
 

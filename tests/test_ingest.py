@@ -2,11 +2,14 @@
 
 import datetime as dt
 import json
+import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from folio.operators import ingest
 from folio.sources.schemas import AUTHOR_RESPONSES, EDITION_RESPONSES, VOLUME_PAGES
+from folio.sources.tables import scan_table
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -184,3 +187,15 @@ def test_enrichment_modes_overwrite_or_coalesce(spark):
     kept = ingest.enrich_records(records, editions, mode="coalesce").first()
     assert (kept.title, kept.subtitle, kept.authors, kept.page_count, kept.publisher) == (
         "Edition", "Kept", ["Volume Author"], 120, "P")
+
+
+def test_item_numbers_equal_a_global_row_number(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        pages = scan_table(spark, os.path.join(data_root, folder), "volume_pages")
+        items, _ = ingest.scan_volumes(pages, num_partitions=5, seq_offset=7)
+        order = Window.orderBy("batch_id", "page_no", "page_id", "item_pos")
+        # One task numbers every row here, which is affordable only for test data.
+        expected = items.drop("seq").withColumn("expected", F.row_number().over(order) + 7)
+        got = items.join(expected.select("page_id", "item_pos", "expected"), ["page_id", "item_pos"])
+        assert got.count() == items.count() == expected.count()
+        assert got.filter(F.col("seq") != F.col("expected")).count() == 0
