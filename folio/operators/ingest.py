@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import digits_year, utc_date
 from ..functions.sequence import with_dense_sequence
+from ..session import materialize
 from ..sources.schemas import AUTHOR, CORRUPT_COLUMN, EDITION, VOLUME_PAGE_BODY
 
 ITEM_ORDER = ["batch_id", "page_no", "page_id", "item_pos"]
@@ -201,7 +202,9 @@ def next_at_or_after(left: DataFrame, right: DataFrame, key: str, left_time: str
     running ``last`` over descending time finds the next right row; a left
     row with none in its bucket takes the earliest right row of the next
     bucket that has one, found over the per-bucket heads (one row per key
-    and bucket). All windows are running frames, linear in their rows.
+    and bucket). All windows are running frames, linear in their rows. The
+    right rows and the in-bucket matches are each read twice, so they are
+    written once under the checkpoint folder rather than recomputed.
     """
     width = bucket_seconds * 1_000_000
     lt, rt = F.unix_micros(F.col(left_time)), F.unix_micros(F.col(right_time))
@@ -213,14 +216,18 @@ def next_at_or_after(left: DataFrame, right: DataFrame, key: str, left_time: str
         F.lit(None).cast("bigint").alias("_lid"), F.col(key).alias("_k"), rt.alias("_t"),
         F.floor(rt / width).alias("_b"), F.lit(1).alias("_side"), F.col(right_tie).alias("_tie"),
         F.col(payload).alias("_p"))
-    right_rows = right_rows.filter(F.col("_k").isNotNull())
+    # The right rows feed both the bucket windows and the bucket heads; they are
+    # written once so that the lookups behind them are parsed once.
+    right_rows = materialize(right_rows.filter(F.col("_k").isNotNull()), "as-of-right")
     left_rows = left_rows.withColumn("_p", F.lit(None).cast(right_rows.schema["_p"].dataType))
     both = left_rows.filter(F.col("_k").isNotNull()).unionByName(right_rows)
     backwards = (Window.partitionBy("_k", "_b")
                  .orderBy(F.desc("_t"), F.desc("_side"), F.desc_nulls_last("_tie"))
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = (both.withColumn("_m", F.last("_p", ignorenulls=True).over(backwards))
-                 .filter(F.col("_side") == 0).select("_lid", "_k", "_b", "_m"))
+    # Read twice below (rows still waiting, and the final match), so written once.
+    in_bucket = materialize(
+        both.withColumn("_m", F.last("_p", ignorenulls=True).over(backwards))
+        .filter(F.col("_side") == 0).select("_lid", "_k", "_b", "_m"), "as-of-in-bucket")
     heads = (right_rows.groupBy("_k", "_b")
              .agg(F.min_by("_p", F.struct("_t", "_tie")).alias("_h")))
     waiting = in_bucket.filter(F.col("_m").isNull()).select("_k", "_b").distinct()
