@@ -85,19 +85,23 @@ SCAN_EDITIONS_COLUMNS = ["request_isbn", "fetched_at", "isbn", "title", "url", "
                          "n_authors", "n_subjects"]
 
 
-def lookup_by_isbn(items: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each looked-up ISBN, the first crawled volume carrying it.
+def lookup_by_isbn(items: DataFrame, responses: DataFrame, first: bool = True) -> DataFrame:
+    """For each looked-up ISBN, the first crawled volume carrying it, or all of them.
 
-    Identifiers are exploded once per item and aggregated per ISBN with
-    ``min_by``; partial aggregation absorbs an ISBN carried by many items.
+    Identifiers are exploded once per item. With ``first`` they are
+    aggregated per ISBN with ``min_by``, whose partial aggregation absorbs an
+    ISBN carried by many items, giving ``(isbn, volume_id, seq, n_items)``;
+    otherwise every carrying item is returned as ``(isbn, volume_id, seq)``.
     """
     requested = responses.select(F.col("request_isbn").alias("isbn")).distinct()
     carried = (items.select("seq", "volume_id",
                             F.explode("item.volumeInfo.industryIdentifiers.identifier").alias("isbn"))
                .filter(F.col("isbn").isNotNull())
                .dropDuplicates(["isbn", "seq"]))
-    return (carried.join(requested, "isbn", "left_semi")
-            .groupBy("isbn")
+    wanted = carried.join(requested, "isbn", "left_semi")
+    if not first:
+        return wanted.select("isbn", "volume_id", "seq")
+    return (wanted.groupBy("isbn")
             .agg(F.min_by("volume_id", "seq").alias("volume_id"), F.min("seq").alias("seq"),
                  F.count("*").alias("n_items")))
 

@@ -171,6 +171,8 @@ def test_lookup_by_isbn_takes_the_earliest_item(spark):
     got = {r.isbn: (r.volume_id, r.n_items) for r in ingest.lookup_by_isbn(items, responses).collect()}
     assert got == {"K": ("a", 2), "K ": ("c", 1)}
     assert items.filter(F.col("volume_id") == "c").first().seq == 1
+    every = sorted((r.isbn, r.volume_id) for r in ingest.lookup_by_isbn(items, responses, first=False).collect())
+    assert every == [("K", "a"), ("K", "b"), ("K ", "c")]
 
 
 def test_enrichment_modes_overwrite_or_coalesce(spark):
