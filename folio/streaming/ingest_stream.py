@@ -15,8 +15,6 @@ same ``seq`` as one batch scan over everything.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +49,11 @@ def committed_table(spark: SparkSession, root: str, name: str, schema=None) -> D
     snaps = snapshots.complete_snapshots(spark, root)
     if not snaps:
         return None
-    frames = [snapshots.read_snapshot_table(spark, root, sid, name, schema, attempt=att)
-              for sid, att in snaps]
-    return reduce(DataFrame.unionByName, frames)
+    # One scan over every snapshot's folder keeps the plan the same size
+    # however many micro-batches the stream has committed.
+    folders = [snapshots.table_folder(root, sid, att, name) for sid, att in snaps]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*folders)
 
 
 def _progress(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
