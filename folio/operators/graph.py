@@ -93,8 +93,12 @@ def graph_link_edges(c: Catalog) -> DataFrame:
     """Edges from books to their entities; links to missing ends vanish."""
     kinds = [k for k, _, _ in ENTITY_LABELS]
     entities = c.catalog_entity.select("entity_id", "kind")
-    return (c.book_link.filter(F.col("kind").isin(kinds)).distinct()
+    # The semi join on book_id comes first: its hash partitioning on book_id
+    # already groups every repeated link together, so removing repeats after
+    # it needs no shuffle of its own.
+    return (c.book_link.filter(F.col("kind").isin(kinds))
             .join(c.book.select("book_id"), "book_id", "left_semi")
+            .distinct()
             .join(entities, ["entity_id", "kind"], "left_semi")
             .select(F.col("book_id").alias("src"),
                     _mapping([(k, e) for k, _, e in ENTITY_LABELS], "kind").alias("type"),
