@@ -167,6 +167,9 @@ def ingest_stream(stream: DataFrame, responses: DataFrame, stored: Catalog, out_
             return
         seen, offset = _progress(spark, out_root)
         pages = _new_pages(batch, seen)
+        if pages.isEmpty():
+            # Only pages loaded before: the catalog is unchanged, so no copy is written.
+            return
         current = latest_catalog(spark, out_root, stored)
         new, judged = catalog_load.load_batch(current, pages, responses, seq_offset=offset)
         catalog_load.write_catalog_snapshot(

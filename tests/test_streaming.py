@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from folio.operators import catalog_load
+from folio.sources import snapshots
 from folio.sources.schemas import CATALOG_SCHEMAS
 from folio.sources.tables import read_catalog, scan_table
 from folio.streaming import ingest_stream as streams
@@ -42,3 +43,19 @@ def test_restarted_stream_equals_one_batch_load(spark, data_root, scratch):
             rows_of(getattr(once, name).select(*cols)), name
     loaded = streams.committed_table(spark, out, streams.LOADED_PAGES)
     assert loaded.count() == pages.select("page_id").distinct().count()
+
+
+def test_a_micro_batch_of_pages_loaded_before_writes_nothing(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    pages = scan_table(spark, root, "volume_pages")
+    responses = scan_table(spark, root, "edition_responses")
+    stored = read_catalog(spark, root)
+    first_batch = pages.agg(F.min("batch_id")).first()[0]
+    landing, out, ckpt = (f"{scratch}/redelivery-landing", f"{scratch}/redelivery-out",
+                          f"{scratch}/redelivery-ckpt")
+    _land(pages, landing, first_batch, first_batch + 1)
+    streams.ingest_stream(streams.landed_table_stream(spark, landing), responses, stored, out, ckpt)
+    # The same pages land again, as a crawler that redelivers does.
+    _land(pages, landing, first_batch, first_batch + 1)
+    streams.ingest_stream(streams.landed_table_stream(spark, landing), responses, stored, out, ckpt)
+    assert len(snapshots.complete_snapshots(spark, out)) == 1
