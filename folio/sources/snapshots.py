@@ -17,11 +17,16 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.util import inheritable_thread_target
+
+# Tables of one snapshot written at the same time.
+MAX_CONCURRENT_WRITES = 8
 
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.StringType(), False),
@@ -114,14 +119,20 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, snapshot_id: str,
         return existing
     attempt = uuid.uuid4().hex
     partition_by = partition_by or {}
-    counts = []
-    for name, df in tables.items():
+
+    @inheritable_thread_target(spark)
+    def write_one(name: str) -> tuple[str, str, str, int]:
         path = table_folder(root, snapshot_id, attempt, name)
-        writer = df.write.mode("errorifexists")
+        writer = tables[name].write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
-        counts.append((snapshot_id, attempt, name, spark.read.parquet(path).count()))
+        return (snapshot_id, attempt, name, spark.read.parquet(path).count())
+
+    # The tables are independent jobs: submitted together, the small ones
+    # fill the task slots the large ones leave idle instead of queueing.
+    with ThreadPoolExecutor(max_workers=min(len(tables), MAX_CONCURRENT_WRITES)) as pool:
+        counts = list(pool.map(write_one, tables))
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(
         f"{_folder(root, snapshot_id)}/manifest-{attempt}")
