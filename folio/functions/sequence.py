@@ -27,12 +27,25 @@ def with_dense_sequence(df: DataFrame, order_cols: list[str], name: str = "seq",
 
     ``order_cols`` must be a total order (no two rows equal on all of them).
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return number_sorted_partitions(range_sorted(df, order_cols, num_partitions), name, offset)
+
+
+def range_sorted(df: DataFrame, order_cols: list[str],
+                 num_partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``order_cols`` and sorted within each partition."""
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+
+
+def number_sorted_partitions(df: DataFrame, name: str = "seq", offset: int = 0) -> DataFrame:
+    """Number the rows of ``df`` in partition order, then in the order each task yields them.
+
+    ``df`` must come from :func:`range_sorted`, through order-preserving
+    steps only (projections, filters, explodes), so that partition order
+    followed by in-partition order is the intended total order.
+    """
     part = F.spark_partition_id().cast("bigint")
-    ranged = (df.repartitionByRange(parts, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_part", part)
+    ranged = (df.withColumn("_part", part)
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, ROW_BITS)))
     local = materialize(ranged, "dense-sequence")
     sizes = local.groupBy("_part").agg(F.count("*").alias("_n"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import digits_year, utc_date
-from ..functions.sequence import with_dense_sequence
+from ..functions.sequence import number_sorted_partitions, range_sorted
 from ..session import materialize
 from ..sources.schemas import AUTHOR, CORRUPT_COLUMN, EDITION, VOLUME_PAGE_BODY
 
@@ -26,28 +26,33 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
 
     Redelivered copies of a page are dropped by hashing on ``page_id``. The
     items are then numbered in the total order ``(batch_id, page_no,
-    page_id, item_pos)``: they are range-partitioned on it, so a crawl round
-    or term holding a large share of the pages is spread over many tasks,
-    and written once with their positions, so every later step reads
+    page_id, item_pos)``: their pages are range-partitioned on the page
+    part of that order, and a page holds a bounded number of items, so a
+    crawl round or term holding a large share of the pages is spread over
+    many tasks. The items are written once with their positions, so every later step reads
     numbered items without a further shuffle. Returns ``(items,
     unreadable)``: items carry the page columns, ``item_pos``, the parsed
     ``item`` struct, ``volume_id``, ``title`` and ``seq``, which starts after
     ``seq_offset``, the number of items numbered before.
     """
     unique_pages = pages.dropDuplicates(["page_id"])
-    parsed = unique_pages.withColumn(
-        "_body", F.from_json("body", VOLUME_PAGE_BODY, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))
+    body = F.from_json("body", VOLUME_PAGE_BODY, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
     readable = F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT_COLUMN}").isNull()
-    unreadable = (parsed.filter(~readable)
+    unreadable = (unique_pages.withColumn("_body", body).filter(~readable)
                   .select("page_id", "batch_id", "page_no", "fetched_at",
                           F.when(F.col("body").isNull(), "missing body")
                           .otherwise("unparseable body").alias("reason")))
-    items = (parsed.filter(readable)
+    # Pages, not items, are range-partitioned: the range sampling then reads
+    # raw pages, and each body is parsed once, after the shuffle. A page's
+    # items come out of the explode in item order, so the sorted pages
+    # yield items in the full order ITEM_ORDER.
+    pages_in_order = range_sorted(unique_pages, ITEM_ORDER[:-1], num_partitions)
+    items = (pages_in_order.withColumn("_body", body).filter(readable)
              .select("page_id", "batch_id", "page_no", "fetched_at",
                      F.posexplode("_body.items").alias("item_pos", "item"))
              .filter(F.col("item.id").isNotNull())
              .withColumn("item_pos", F.col("item_pos").cast("int")))
-    numbered = (with_dense_sequence(items, ITEM_ORDER, "seq", num_partitions, seq_offset)
+    numbered = (number_sorted_partitions(items, "seq", seq_offset)
                 .withColumn("volume_id", F.col("item.id"))
                 .withColumn("title", F.col("item.volumeInfo.title")))
     return numbered, unreadable
