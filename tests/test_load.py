@@ -5,6 +5,7 @@ Candidate keys, ISBNs and titles below are made up for the tests.
 
 import os
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -128,6 +129,20 @@ def test_snapshot_round_trip_and_repeat_write(spark, data_root, scratch):
     assert len(snapshots.complete_snapshots(spark, root)) == 1
 
 
+def test_a_snapshot_with_a_failed_table_stays_incomplete_until_retried(spark, scratch):
+    root = f"{scratch}/snapshot-failed-table"
+    good = {f"t{i}": spark.range(i + 1) for i in range(10)}
+    # The failure is made up for the test: one table's job raises while the others write.
+    broken = dict(good, bad=spark.range(3).select(F.raise_error(F.lit("made-up failure"))))
+    with pytest.raises(Exception):
+        snapshots.write_snapshot(broken, root, "s1")
+    assert snapshots.read_manifest(spark, root, "s1") is None
+    assert snapshots.complete_snapshots(spark, root) == []
+    report = {r.tbl: r.rows for r in snapshots.write_snapshot(good, root, "s1").collect()}
+    assert report == {name: df.count() for name, df in good.items()}
+    assert len(snapshots.complete_snapshots(spark, root)) == 1
+
+
 def test_footprint_equals_the_files_on_disk(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     got = {r.tbl: r for r in maintenance.catalog_footprint(read_catalog(spark, root)).collect()}
