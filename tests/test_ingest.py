@@ -192,9 +192,10 @@ def test_enrichment_modes_overwrite_or_coalesce(spark):
 
 
 def test_item_numbers_equal_a_global_row_number(spark, data_root):
-    for folder in ("sf0.01", "odd"):
+    # The odd tables also run with far more partitions than pages, so most are empty.
+    for folder, parts in (("sf0.01", 5), ("odd", 5), ("odd", 64)):
         pages = scan_table(spark, os.path.join(data_root, folder), "volume_pages")
-        items, _ = ingest.scan_volumes(pages, num_partitions=5, seq_offset=7)
+        items, _ = ingest.scan_volumes(pages, num_partitions=parts, seq_offset=7)
         order = Window.orderBy("batch_id", "page_no", "page_id", "item_pos")
         # One task numbers every row here, which is affordable only for test data.
         expected = items.drop("seq").withColumn("expected", F.row_number().over(order) + 7)
