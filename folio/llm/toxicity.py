@@ -1,7 +1,7 @@
 """Toxicity categories by a chain of linear classifiers.
 
 The categories are predicted in order. Each link is a logistic regression
-over the words of a text and the probabilities of all earlier categories. In
+over the words and word stems of a text and the probabilities of all earlier categories. In
 training, those probabilities come from models that did not see the document
 (out-of-fold), so a later link learns how far the earlier ones can be trusted.
 """
@@ -9,7 +9,7 @@ training, those probabilities come from models that did not see the document
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +20,36 @@ from pyspark.sql import functions as F
 from .texts import packed, text_bytes
 from .training import informative_features, known_positions, sample_features, sample_matrix
 
-VOCABULARY = 1000
+VOCABULARY = 300
 FOLDS = 5
 # Letters are lower-cased and every other ASCII character parts words, so signs around a word do not hide it.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
 
+# First bytes of a longer word that count as a feature of their own, for inflected and compound words.
+STEMS = (4, 5, 6, 7)
+
+
+KEPT_WORDS = 400_000
+
+
+def word_features(word: bytes) -> list[int]:
+    """Hashes of a word and of its stems."""
+    return [xxhash.xxh3_64_intdigest(x) for x in
+            (word, *(word[:length] + b"-" for length in STEMS if len(word) > length))]
+
+
 def letter_words(data: bytes) -> np.ndarray:
-    """The distinct words of a text made of letters only, as 64-bit hashes."""
-    words = set(data.translate(LETTERS).split())
-    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)))
+    """The distinct words of a text made of letters only, and their stems, as 64-bit hashes."""
+    return np.array(sorted({x for word in set(data.translate(LETTERS).split()) for x in word_features(word)}),
+                    np.uint64)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.3, steps: int = 25) -> np.ndarray:
     """Weights, the bias last, by Newton steps on the penalised log loss."""
     x = np.column_stack([x, np.ones(len(x))])
     shrink = np.full(x.shape[1], penalty)
@@ -58,6 +71,25 @@ class ToxicityChain:
     categories: list[str]
     vocabulary: np.ndarray
     links: list[np.ndarray]
+    seen: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
+
+    def positions(self, data: bytes) -> tuple[np.ndarray, bool]:
+        """Where the text's words and stems stand in the vocabulary, and whether it has any word.
+
+        Most words return in other texts, so up to ``KEPT_WORDS`` are looked up once.
+        """
+        found: set[int] = set()
+        words = set(data.translate(LETTERS).split())
+        for word in words:
+            at = self.seen.get(word)
+            if at is None:
+                if len(self.seen) >= KEPT_WORDS:
+                    self.seen.clear()
+                hashes = np.array(word_features(word), np.uint64)
+                at = self.seen[word] = tuple(known_positions(hashes, self.vocabulary).tolist())
+            if at:
+                found.update(at)
+        return np.array(sorted(found), np.int64), bool(words)
 
     def predict(self, positions: np.ndarray) -> list[float]:
         """The probability of every category for a text with these words of the vocabulary."""
@@ -89,7 +121,7 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, categories: list[str]
     """Learn the ``categories``, columns of 0 and 1 in ``labels``, in the order given.
 
     The last category is the overall label: at most 3,000 documents with and
-    without it are read, and the 1,000 words that tell it best are kept. A
+    without it are read, and the 300 words and stems that tell it best are kept. A
     NULL in an earlier category counts as 0. Without examples of both kinds
     every probability is that of an uninformed guess.
     """
@@ -118,9 +150,9 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
         for batch in batches:
             found, flagged = [], []
             for data in text_bytes(batch.column("text")):
-                words = letter_words(data)
-                found.append(chain.predict(known_positions(words, chain.vocabulary)))
-                flagged.append(int(len(words) > 0 and found[-1][-1] >= threshold))
+                positions, words = chain.positions(data)
+                found.append(chain.predict(positions))
+                flagged.append(int(words and found[-1][-1] >= threshold))
             table = np.array(found, np.float64).reshape(-1, len(chain.categories))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), *(pa.array(c) for c in table.T.copy()), pa.array(flagged, pa.int32())],

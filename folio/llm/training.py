@@ -49,7 +49,7 @@ def informative_features(sample: DataFrame, label: str, most: int, least_documen
     if not one or not zero:
         return np.empty(0, np.uint64)
     share_one, share_zero = F.col("ones") / one, (F.col("found") - F.col("ones")) / zero
-    share = F.col("found") / (one + zero)
+    share = (F.col("found") + 3) / (one + zero + 6)  # a few chance finds weigh less
     gap = F.abs(share_one - share_zero) / F.sqrt(share * (1 - share) + 1e-6)
     rows = (sample.select(label, F.explode("features").alias("feature")).groupBy("feature")
             .agg(F.count("*").alias("found"), F.sum(label).alias("ones")).filter(F.col("found") >= least_documents)
