@@ -28,7 +28,7 @@ from .texts import mix, packed, shingle_hashes, text_bytes, word_hashes
 POSITIONS = 128
 TREES = 10
 MAX_DEPTH = 6
-SMALL_NODE = 1000
+SMALL_NODE = 2500
 ANCHORS = 64
 # Four standard deviations of a similarity estimated from the signature.
 MARGIN = 0.15
@@ -212,36 +212,48 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
 
 
 def _best_links(signatures: np.ndarray, least: float, partners: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs: each row's most similar partners and a maximum spanning forest.
+    """Index pairs: each row's one or two most similar partners and a maximum spanning forest.
 
     The forest connects whatever any threshold from ``least`` on connects, so
     no pair beyond these is needed to find the groups.
     """
-    count = len(signatures)
+    count, wanted = len(signatures), int(np.ceil(least * POSITIONS))
     if count == 2:
-        found = np.array([0] if (signatures[0] == signatures[1]).mean() >= least else [], np.int64)
+        found = np.array([0] if (signatures[0] == signatures[1]).sum() >= wanted else [], np.int64)
         return found, found + 1
-    alike = np.empty((count, count), np.float32)
+    # The last byte of each token is enough to compare; agreeing positions are summed eight at a time.
+    tokens = np.ascontiguousarray(signatures.astype(np.uint8))
+    alike = np.empty((count, count), np.uint8)
     for i in range(count):
-        alike[i] = (signatures == signatures[i]).mean(axis=1)
-    np.fill_diagonal(alike, -1)
-    if alike.max() < least:
+        sums = (tokens == tokens[i]).view(np.uint64).sum(axis=1, dtype=np.uint64)
+        alike[i] = (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
+    np.fill_diagonal(alike, 0)
+    likely = np.flatnonzero(alike.max(axis=1) >= wanted)
+    if not len(likely):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    best = np.argsort(-alike, axis=1)[:, :partners]
-    left, right = [np.repeat(np.arange(count), best.shape[1])], [best.ravel()]
+    if len(likely) < count:
+        left, right = _best_links(signatures[likely], least, partners)
+        return likely[left], likely[right]
+    first = alike.argmax(axis=1)
+    left, right = [np.arange(count)], [first]
+    if partners > 1:
+        rest = alike.copy()
+        rest[np.arange(count), first] = 0
+        left.append(np.arange(count))
+        right.append(rest.argmax(axis=1))
     # Prim's algorithm: the outside row most similar to the tree joins it next.
-    reach, via, outside = alike[0].copy(), np.zeros(count, np.int64), np.ones(count, bool)
+    reach, via, outside = alike[0].astype(np.int16), np.zeros(count, np.int64), np.ones(count, bool)
     outside[0] = False
     for _ in range(count - 1):
-        new = int(np.argmax(np.where(outside, reach, -2)))
+        new = int(np.argmax(np.where(outside, reach, -1)))
         left.append(np.array([new]))
         right.append(via[new:new + 1].copy())
         outside[new] = False
         closer = alike[new] > reach
         reach[closer], via[closer] = alike[new][closer], new
     left, right = np.concatenate(left), np.concatenate(right)
-    likely = alike[left, right] >= least
-    return left[likely], right[likely]
+    strong = alike[left, right] >= wanted
+    return left[strong], right[strong]
 
 
 def _confirmed(pairs: DataFrame, base: DataFrame, similarity: float, width: int) -> DataFrame:
