@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import ROWS_AT_A_TIME, packed, text_bytes
+from .training import drawn
 
 WINDOW = 48
 UNITS = 8
@@ -162,10 +163,11 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """
     text, size = F.col(f"`{text_col}`"), F.length(f"`{text_col}`")
     starts = [F.floor(size * (i / SAMPLE_WINDOWS)).cast("int") + 1 for i in range(SAMPLE_WINDOWS)]
-    rows = (labelled.filter(F.col(f"`{lang_col}`").isNotNull() & (size > 0))
-            .select(F.xxhash64(f"`{order_col}`").alias("draw"), F.col(f"`{lang_col}`").alias("lang"),
-                    F.array(*[F.substring(text, start, F.lit(WINDOW)) for start in starts]).alias("parts"))
-            .orderBy("draw", "lang", "parts").limit(SAMPLE_DOCUMENTS).collect())
+    parts = F.array(*[F.substring(text, start, F.lit(WINDOW)) for start in starts])
+    known = labelled.filter(F.col(f"`{lang_col}`").isNotNull()).select(
+        F.col(f"`{order_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"),
+        F.when(size > 0, parts).otherwise(F.array()).alias("parts"))
+    rows = sorted(drawn(known, SAMPLE_DOCUMENTS).collect(), key=lambda r: (r["id"] or 0, r["lang"], r["parts"]))
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from .texts import packed
+from .training import drawn
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -173,7 +174,7 @@ def fit_rules(statistics: DataFrame, labels: DataFrame, label: str = "quality",
     """Learn from the statistics of labelled documents, at most ``SAMPLE_ROWS`` drawn by a hash of the id."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label).alias("label")).filter("label IS NOT NULL")
     names = list(measures())
-    rows = (statistics.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS)
+    rows = (drawn(statistics.join(known, "id"), SAMPLE_ROWS)
             .select("label", *[column.alias(name) for name, column in measures().items()]).collect())
     values = {name: np.array([r[name] for r in rows], np.float64) for name in names}
     return learn_rules(values, np.array([r["label"] == 0 for r in rows], bool))

@@ -16,6 +16,18 @@ from .texts import packed, text_bytes
 SAMPLE_PER_LABEL = 3000
 
 
+def drawn(rows: DataFrame, most: int, id_col: str = "id") -> DataFrame:
+    """At most ``most`` rows, those with the smallest hashes of their id.
+
+    The rows are counted first, and only as many as are needed, with a
+    margin, enter the sort, so tasks send few rows however many there are.
+    """
+    count = rows.count()
+    share = min(1.0, (most + 10 * most**0.5 + 20) / max(count, 1))
+    draw = F.xxhash64(F.col(id_col))
+    return rows.filter(F.pmod(draw, F.lit(2**40)) <= int(share * 2**40)).orderBy(draw, id_col).limit(most)
+
+
 def sample_features(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[bytes], np.ndarray],
                     per_label: int = SAMPLE_PER_LABEL, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, *labels, features)`` of at most ``per_label`` documents for each value 0 and 1 of ``label``.
@@ -26,7 +38,7 @@ def sample_features(docs: DataFrame, labels: DataFrame, label: str, features: Ca
     known = labels.filter(F.col(label).isNotNull()).withColumnRenamed(id_col, "id").dropDuplicates(["id"])
     chosen = None
     for value in (0, 1):
-        part = known.filter(F.col(label) == value).orderBy(F.xxhash64("id"), "id").limit(per_label)
+        part = drawn(known.filter(F.col(label) == value), per_label)
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = packed(docs, id_col, text_col, []).select("id", "text").join(chosen, "id")
     columns = [c for c in chosen.columns if c != "id"]
