@@ -82,10 +82,11 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
         [(i, name, totals[name], targets[name], blocks[name]) for i, name in enumerate(names)],
         "source_no int, source string, source_size long, target double, n_blocks long")
     placed = _placed(sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source"))
-    used = (_slots(spark, [slots[name] for name in names], seed)
-            .join(sources, "source_no").filter(F.col("slot") < max_repeats * F.col("n_blocks"))
-            .select("source_no", _permuted("slot", "n_blocks", "source_no", seed).alias("block"))
-            .groupBy("source_no", "block").agg(F.count("*").alias("times")))
+    # Written first: the planner takes generated rows for few and would broadcast them.
+    used = materialize(_slots(spark, [slots[name] for name in names], seed)
+                       .join(sources, "source_no").filter(F.col("slot") < max_repeats * F.col("n_blocks"))
+                       .select("source_no", _permuted("slot", "n_blocks", "source_no", seed).alias("block"))
+                       .groupBy("source_no", "block").agg(F.count("*").alias("times")), "used-blocks")
 
     first_block, last_block = (F.floor(x / block_words) for x in (F.col("start"), F.col("start") + F.col("size") - 1))
     pieces = placed.filter("size > 0").select(
