@@ -55,8 +55,7 @@ def year_in_range(year: Column, as_of: Column) -> Column:
 
 def digits_year(text: Column, as_of: Column) -> Column:
     """Integer of a text made only of digits, kept in 1400..year(as_of)."""
-    year = F.when(text.rlike(r"^[0-9]+\z"),
-                  F.when(F.length(text) <= 9, text.try_cast("int")))
+    year = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
     return year_in_range(year, as_of)
 
 

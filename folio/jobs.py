@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.sequence import with_dense_sequence
 from .operators import catalog_load
 from .operators import graph as graph_ops
 from .operators import ingest
@@ -402,10 +403,15 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_scan_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the landed pages as a bounded stream; return every item written."""
+    """Scan the landed pages as a bounded stream; return every item written.
+
+    Items are numbered when they are read, so ``seq`` follows the crawl order
+    however the pages landed.
+    """
     out, ckpt = scratch_path(spark, "stream-items"), scratch_path(spark, "stream-items-ckpt")
     streams.stream_scan_volumes(streams.landed_table_stream(spark, data_dir), out, ckpt)
-    return streams.committed_table(spark, out, "items")
+    items = streams.committed_table(spark, out, "items")
+    return with_dense_sequence(items.drop("seq"), ingest.ITEM_ORDER).select(*ingest.SCAN_VOLUMES_COLUMNS)
 
 
 def stream_upsert_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 scan -> flatten -> enrich -> validate -> quarantine -> upserts -> snapshot.
 The judged records are written once to a table, because every upsert reads them.
-A load writes all tables as one new snapshot, marked complete last; loading
-a snapshot id that is already complete is skipped.
+A load writes all tables as one new snapshot, marked complete last. Each
+snapshot records the pages it was loaded from, and a load is skipped only if a
+complete snapshot of the same folders holds exactly the pages now landed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ from ..sources.schemas import CATALOG_SCHEMAS
 from ..sources.tables import Catalog, read_catalog, scan_table
 from . import ingest, load, validate
 
+LOADED_PAGES = "loaded_pages"
+UNREADABLE_PAGES = "unreadable_pages"
 QUARANTINE_COLUMNS = ["seq", "page_id", "batch_id", "google_books_id", "isbn_13", "title", "reasons"]
 
 
@@ -65,7 +69,20 @@ def write_catalog_snapshot(c: Catalog, quarantine: DataFrame, root: str,
     tables["quarantine"] = quarantine
     tables.update(extra or {})
     manifest = snapshots.write_snapshot(tables, root, snapshot_id)
-    return manifest.select("tbl", "rows")
+    return catalog_report(manifest)
+
+
+def catalog_report(manifest: DataFrame) -> DataFrame:
+    """``(tbl, rows)`` of the catalog tables and the quarantine of a snapshot."""
+    return manifest.filter(F.col("tbl").isin(*CATALOG_SCHEMAS, "quarantine")).select("tbl", "rows")
+
+
+def landed_snapshot_id(pages: DataFrame, *folders: str) -> str:
+    """A snapshot id that names the last crawl batch, the set of landed pages and the folders."""
+    last, count, mixed = (pages.select("batch_id", "page_id").distinct().agg(
+        F.max("batch_id"), F.count("*"), F.bit_xor(F.xxhash64("batch_id", "page_id"))).first())
+    digest = hashlib.md5(repr((count, mixed, folders)).encode()).hexdigest()
+    return f"{snapshots.batch_snapshot_id(last if last is not None else -1)}-{digest}"
 
 
 def read_catalog_snapshot(spark: SparkSession, root: str, snapshot_id: str) -> Catalog:
@@ -80,16 +97,19 @@ def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str, snapsh
     """Load everything landed in ``landing_dir`` into the catalog in ``catalog_dir``.
 
     The result is written as snapshot ``snapshot_id`` (by default named after
-    the last crawl batch) under ``snapshot_root``; if that snapshot is already
-    complete nothing is recomputed. Returns rows written per table.
+    the last crawl batch, the landed pages and the folders) under
+    ``snapshot_root``; if that snapshot is already complete nothing is
+    recomputed. So late pages of an older batch, more pages of the last one
+    and other folders are loaded, and a repeated load is not. Unreadable pages
+    are kept with the snapshot. Returns rows written per table.
     """
     pages = scan_table(spark, landing_dir, "volume_pages")
     if snapshot_id is None:
-        last = pages.agg(F.max("batch_id")).first()[0]
-        snapshot_id = snapshots.batch_snapshot_id(last if last is not None else -1)
+        snapshot_id = landed_snapshot_id(pages, landing_dir.rstrip("/"), catalog_dir.rstrip("/"))
     done = snapshots.read_manifest(spark, snapshot_root, snapshot_id)
     if done is not None:
-        return done.select("tbl", "rows")
+        return catalog_report(done)
     c = read_catalog(spark, catalog_dir)
     new, judged = load_batch(c, pages, scan_table(spark, landing_dir, "edition_responses"))
-    return write_catalog_snapshot(new, judged.rejected, snapshot_root, snapshot_id)
+    return write_catalog_snapshot(new, judged.rejected, snapshot_root, snapshot_id, extra={
+        LOADED_PAGES: pages.select("page_id", "batch_id").distinct(), UNREADABLE_PAGES: judged.unreadable})

@@ -125,15 +125,17 @@ def write_graph(c: Catalog, root: str, snapshot_id: str | None = None) -> tuple[
     Returns the version id and the report of rows per label and edge type.
     """
     snapshot_id = snapshot_id or new_snapshot_id()
-    manifest = write_snapshot(project_graph(c), root, snapshot_id, partition_by={"edges": ["type"]})
+    tables = project_graph(c)
+    manifest = write_snapshot(tables, root, snapshot_id, partition_by={"edges": ["type"]})
     attempt = manifest.first()["attempt"]
     spark = c.book.sparkSession
     node_counts = [
-        read_snapshot_table(spark, root, snapshot_id, f"nodes_{label}", attempt=attempt)
+        read_snapshot_table(spark, root, snapshot_id, f"nodes_{label}",
+                            tables[f"nodes_{label}"].schema, attempt=attempt)
         .agg(F.count("*").alias("rows")).select(F.lit("node").alias("kind"),
                                                  F.lit(label).alias("name"), "rows")
         for label in NODE_LABELS]
-    edges = read_snapshot_table(spark, root, snapshot_id, "edges", attempt=attempt)
+    edges = read_snapshot_table(spark, root, snapshot_id, "edges", tables["edges"].schema, attempt=attempt)
     edge_counts = edges.groupBy("type").agg(F.count("*").alias("rows"))
     all_types = spark.createDataFrame([(t,) for t in EDGE_TYPES], "type string")
     edge_report = (all_types.join(edge_counts, "type", "left")

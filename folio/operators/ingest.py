@@ -8,18 +8,29 @@ step uses to decide first and last writers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import digits_year, utc_date
 from ..functions.sequence import number_sorted_partitions, range_sorted
 from ..session import materialize
-from ..sources.schemas import AUTHOR, CORRUPT_COLUMN, EDITION, VOLUME_PAGE_BODY
+from ..sources.schemas import AUTHOR, EDITION, VOLUME_PAGE_BODY
 
 ITEM_ORDER = ["batch_id", "page_no", "page_id", "item_pos"]
 
 
+def parse_page(body: str) -> Column:
+    """A page body as ``(page, complete)``; ``page`` is NULL or ``complete`` is not 1 for broken JSON.
+
+    The body is parsed as one field of an object that ends with a mark.
+    Broken or trailing text spoils that object, while a field of an
+    unexpected type becomes NULL and leaves the rest of the page whole.
+    """
+    wrapped = T.StructType([T.StructField("page", VOLUME_PAGE_BODY), T.StructField("complete", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"page":'), F.col(body), F.lit(',"complete":1}')), wrapped)
+
+
 def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
                  seq_offset: int = 0) -> tuple[DataFrame, DataFrame]:
     """Volume items of landed result pages, and the pages that did not parse.
@@ -36,8 +47,8 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
     ``seq_offset``, the number of items numbered before.
     """
     unique_pages = pages.dropDuplicates(["page_id"])
-    body = F.from_json("body", VOLUME_PAGE_BODY, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    readable = F.col("_body").isNotNull() & F.col(f"_body.{CORRUPT_COLUMN}").isNull()
+    body = parse_page("body")
+    readable = F.coalesce(F.col("_body.page").isNotNull() & (F.col("_body.complete") == 1), F.lit(False))
     unreadable = (unique_pages.withColumn("_body", body).filter(~readable)
                   .select("page_id", "batch_id", "page_no", "fetched_at",
                           F.when(F.col("body").isNull(), "missing body")
@@ -49,7 +60,7 @@ def scan_volumes(pages: DataFrame, num_partitions: int | None = None,
     pages_in_order = range_sorted(unique_pages, ITEM_ORDER[:-1], num_partitions)
     items = (pages_in_order.withColumn("_body", body).filter(readable)
              .select("page_id", "batch_id", "page_no", "fetched_at",
-                     F.posexplode("_body.items").alias("item_pos", "item"))
+                     F.posexplode("_body.page.items").alias("item_pos", "item"))
              .filter(F.col("item.id").isNotNull())
              .withColumn("item_pos", F.col("item_pos").cast("int")))
     numbered = (number_sorted_partitions(items, "seq", seq_offset)

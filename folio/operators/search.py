@@ -11,7 +11,6 @@ moves is the postings of the query terms.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -227,8 +226,3 @@ def bm25_queries_sql(queries: list[tuple[str, list[str]]], k: int) -> str:
 
 SEARCH_RANKED_QUERIES_SQL = bm25_queries_sql(
     [("python programming", ["python", "programming"]), ("clerk", ["clerk"])], 5)
-
-
-def idf(n_docs: int, df: int) -> float:
-    """BM25 inverse document frequency, for callers scoring by hand."""
-    return math.log(1 + (n_docs - df + 0.5) / (df + 0.5))

@@ -172,14 +172,10 @@ VOLUME_ITEM = T.StructType([
     T.StructField("searchInfo", T.StructType([T.StructField("textSnippet", T.StringType())])),
 ])
 
-# Column that receives the raw text of a body that does not parse.
-CORRUPT_COLUMN = "_unreadable"
-
 VOLUME_PAGE_BODY = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("totalItems", T.StringType()),
     T.StructField("items", T.ArrayType(VOLUME_ITEM)),
-    T.StructField(CORRUPT_COLUMN, T.StringType()),
 ])
 
 EDITION = T.StructType([

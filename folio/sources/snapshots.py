@@ -58,7 +58,9 @@ def read_manifest(spark: SparkSession, root: str, snapshot_id: str = "*") -> Dat
     """
     try:
         rows = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{_folder(root, snapshot_id)}/manifest-*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     chosen = rows.groupBy("snapshot_id").agg(F.min("attempt").alias("attempt"))
     result = rows.join(chosen, ["snapshot_id", "attempt"], "left_semi")
@@ -127,7 +129,7 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, snapshot_id: str,
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(path)
-        return (snapshot_id, attempt, name, spark.read.parquet(path).count())
+        return (snapshot_id, attempt, name, spark.read.schema(tables[name].schema).parquet(path).count())
 
     # The tables are independent jobs: submitted together, the small ones
     # fill the task slots the large ones leave idle instead of queueing.

@@ -15,6 +15,8 @@ same ``seq`` as one batch scan over everything.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,15 +176,21 @@ def ingest_stream(stream: DataFrame, responses: DataFrame, stored: Catalog, out_
         new, judged = catalog_load.load_batch(current, pages, responses, seq_offset=offset)
         catalog_load.write_catalog_snapshot(
             new, judged.rejected, out_root, sid,
-            extra={LOADED_PAGES: _loaded_pages(pages, judged.items)})
+            extra={LOADED_PAGES: _loaded_pages(pages, judged.items),
+                   catalog_load.UNREADABLE_PAGES: judged.unreadable})
 
     return _run(stream, handle, checkpoint_location, available_now, processing_time)
 
 
-def stream_report(spark: SparkSession, out_root: str) -> DataFrame:
+def stream_report(spark: SparkSession, out_root: str, stored: Catalog) -> DataFrame:
     """Rows per catalog table after the stream: the newest snapshot's tables,
-    and the quarantine accumulated over every micro-batch."""
+    and the quarantine accumulated over every micro-batch. Before any page has
+    landed these are the stored tables and an empty quarantine."""
     manifests = snapshots.read_manifest(spark, out_root)
+    if manifests is None:
+        counts = [df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("tbl"), "rows")
+                  for name, df in stored.tables().items()]
+        return reduce(DataFrame.unionByName, counts, spark.createDataFrame([("quarantine", 0)], "tbl string, rows long"))
     latest = manifests.agg(F.max("snapshot_id")).first()[0]
     tables = list(CATALOG_SCHEMAS)
     current = (manifests.filter((F.col("snapshot_id") == latest) & F.col("tbl").isin(tables))
@@ -197,6 +205,6 @@ def run_ingest_stream(spark: SparkSession, landing_dir: str, catalog_dir: str, o
                       checkpoint_location: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Bounded run over what has landed; returns rows per table."""
     stream = landed_table_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
-    ingest_stream(stream, scan_table(spark, landing_dir, "edition_responses"),
-                  read_catalog(spark, catalog_dir), out_root, checkpoint_location)
-    return stream_report(spark, out_root)
+    stored = read_catalog(spark, catalog_dir)
+    ingest_stream(stream, scan_table(spark, landing_dir, "edition_responses"), stored, out_root, checkpoint_location)
+    return stream_report(spark, out_root, stored)
