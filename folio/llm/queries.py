@@ -99,8 +99,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
-def drop_unidentified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without those whose language cannot be told, by a model learned from ``docs``."""
+def drop_unidentified(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
+    """``docs`` without those that have no language, by a model learned from ``docs``.
+
+    Short texts and texts in two languages score low though nothing is wrong
+    with them, so they stay unless ``least_score`` is raised.
+    """
     model = language_id.fit_language_model(docs)
     found = language_id.identify_languages(docs, model)
     good = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_score))
