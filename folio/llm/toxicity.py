@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import packed, text_bytes
-from .training import informative_features, known_positions, sample_features, sample_matrix
+from .training import informative_features, sample_features, sample_matrix
 
 VOCABULARY = 300
 FOLDS = 5
@@ -72,6 +72,10 @@ class ToxicityChain:
     vocabulary: np.ndarray
     links: list[np.ndarray]
     seen: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
+    places: dict[int, int] = field(init=False, repr=False)
+
+    def __post_init__(self):
+        self.places = {feature: place for place, feature in enumerate(self.vocabulary.tolist())}
 
     def positions(self, data: bytes) -> tuple[np.ndarray, bool]:
         """Where the text's words and stems stand in the vocabulary, and whether it has any word.
@@ -85,8 +89,7 @@ class ToxicityChain:
             if at is None:
                 if len(self.seen) >= KEPT_WORDS:
                     self.seen.clear()
-                hashes = np.array(word_features(word), np.uint64)
-                at = self.seen[word] = tuple(known_positions(hashes, self.vocabulary).tolist())
+                at = self.seen[word] = tuple(self.places[f] for f in word_features(word) if f in self.places)
             if at:
                 found.update(at)
         return np.array(sorted(found), np.int64), bool(words)
