@@ -183,6 +183,8 @@ def categorised_labels(docs: DataFrame, labels: DataFrame, words: dict[str, list
     words = words or CATEGORY_WORDS
     known = labels.select(id_col, label).filter(F.col(label).isNotNull())
     text = F.lower(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
-    found = [((F.col(label) == 1) & text.rlike(r"\b(" + "|".join(w) + r")\b")).cast("int").alias(name)
-             for name, w in words.items()]
-    return docs.select(id_col, text_col).join(known, id_col).select(id_col, *found, label)
+    # Texts are searched before the join, so they are not shuffled.
+    found = docs.select(id_col, *[text.rlike(r"\b(" + "|".join(w) + r")\b").alias(name)
+                                  for name, w in words.items()])
+    return found.join(known, id_col).select(
+        id_col, *[(F.col(name) & (F.col(label) == 1)).cast("int").alias(name) for name in words], label)
