@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.sequence import with_dense_sequence
-from .operators import catalog_load
+from .operators import catalog_load, crawl_reports, entity_merge
 from .operators import graph as graph_ops
 from .operators import ingest
 from .operators import load as load_ops
@@ -24,7 +24,7 @@ from .plans import benchmark
 from .plans import relational as rel
 from .plans import views
 from .plans.agreement import relational_graph_agreement as _agreement
-from .session import checkpoint_root, scratch_path
+from .session import checkpoint_root, materialize, scratch_path
 from .sources.tables import read_catalog, scan_table
 from .streaming import ingest_stream as streams
 
@@ -463,3 +463,26 @@ def catalog_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_latency_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time the six demonstration queries on both stores, before and after clustering."""
     return benchmark.query_latency_benchmark(_cat(spark, data_dir), scratch_path(spark, "latency"))
+
+
+def volume_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which title, page count and price each crawled volume showed from when to when."""
+    return crawl_reports.volume_history(ingest.flatten_volumes(_items(spark, data_dir)))
+
+
+def crawl_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search term, how many volumes it was the first to find and how many the catalog lacks."""
+    pages = scan_table(spark, data_dir, "volume_pages")
+    items, unreadable = ingest.scan_volumes(pages)
+    return crawl_reports.crawl_yield(pages, items, unreadable, scan_table(spark, data_dir, "book"))
+
+
+def merge_duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the entities without duplicates and the links moved to them; return who merged into whom."""
+    survivors = materialize(
+        entity_merge.find_survivors(scan_table(spark, data_dir, "catalog_entity")), "entity-survivors")
+    moved = materialize(
+        entity_merge.move_links(scan_table(spark, data_dir, "book_link"), survivors), "merged-book_link")
+    kept = survivors.filter("entity_id = survivor_id").select("entity_id", "kind", "name")
+    kept.write.parquet(scratch_path(spark, "merged-catalog_entity"))
+    return entity_merge.count_books(survivors, moved)
