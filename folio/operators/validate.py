@@ -106,6 +106,13 @@ def with_rule_reasons(records: DataFrame) -> DataFrame:
     return records.withColumn("rule_reasons", _reasons(rules))
 
 
+def _keys_in_question(books: DataFrame, pending: DataFrame) -> DataFrame:
+    """The keys of those ``books`` that share one with a pending candidate."""
+    return reduce(DataFrame.unionByName, [
+        books.join(pending.select(key), key, "left_semi").select("_x", "_a", "_g")
+        for key in ("_x", "_a", "_g")]).distinct()
+
+
 def validate_unique(candidates: DataFrame, stored_books: DataFrame) -> DataFrame:
     """Decide in arrival order which candidates create, update or are rejected.
 
@@ -117,16 +124,17 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame) -> DataFrame
     unresolved candidates sharing any of its three keys, plus every later
     candidate of a group whose book now exists. Each round is a few keyed
     aggregations and joins; the first rounds settle nearly everything and
-    later rounds touch only the conflicting remainder.
+    later rounds touch only the conflicting remainder and the books it meets.
 
     ``candidates`` has ``seq, isbn_13, isbn_10, google_books_id``; returns
     ``(seq, isbn_13, outcome)``.
     """
-    news = stored_books.select(F.col("isbn13").alias("_x"), F.col("isbn10").alias("_a"),
-                               F.col("google_books_id").alias("_g"))
+    books = stored_books.select(F.col("isbn13").alias("_x"), F.col("isbn10").alias("_a"),
+                                F.col("google_books_id").alias("_g"))
     pending = candidates.select("seq", F.col("isbn_13").alias("_x"), F.col("isbn_10").alias("_a"),
                                 F.col("google_books_id").alias("_g"))
     pending = materialize(pending, "unique-pending")
+    news = materialize(_keys_in_question(books, pending), "unique-news")
     decided: list[DataFrame] = []
     while True:
         groups = news.select("_x").distinct()
@@ -154,16 +162,16 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame) -> DataFrame
                      .select("seq", F.lit("update").alias("outcome")))
         this_round = updates.unionByName(followers).unionByName(rejected).unionByName(
             created.select("seq", F.lit("new").alias("outcome")))
-        news = news.unionByName(created.select("_x", "_a", "_g"))
         # Each round's inputs are cut from the lineage of the earlier rounds;
         # without this the plan of round n would hold every earlier round.
         this_round = materialize(this_round, "unique-round")
-        news = materialize(news, "unique-news")
+        created = pending.join(this_round.filter("outcome = 'new'"), "seq", "left_semi")
         pending = materialize(pending.join(this_round.select("seq"), "seq", "left_anti"),
                               "unique-pending")
         decided.append(this_round)
         if pending.isEmpty():
             break
+        news = materialize(_keys_in_question(news.unionByName(created.drop("seq")), pending), "unique-news")
     outcomes = reduce(DataFrame.unionByName, decided)
     return candidates.select("seq", "isbn_13").join(outcomes, "seq")
 
