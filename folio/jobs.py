@@ -9,10 +9,14 @@ returns what it wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.sequence import with_dense_sequence
+from .operators import author_network as network
 from .operators import catalog_load, crawl_reports, entity_merge
 from .operators import graph as graph_ops
 from .operators import ingest
@@ -185,32 +189,32 @@ def graph_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_ops.graph_link_edges(_cat(spark, data_dir))
 
 
-def _book_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_book_nodes(_cat(spark, data_dir))
+def _book_nodes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return graph_ops.graph_book_nodes(_cat(spark, data_dir), columns=columns)
 
 
 def graph_books_after_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_books_after_year(_book_nodes(spark, data_dir))
+    return graph_ops.graph_books_after_year(_book_nodes(spark, data_dir, "id", "title", "publication_year"))
 
 
 def graph_count_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_count_by_format(_book_nodes(spark, data_dir))
+    return graph_ops.graph_count_by_format(_book_nodes(spark, data_dir, "format"))
 
 
 def graph_count_ebook_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_count_ebook_urls(_book_nodes(spark, data_dir))
+    return graph_ops.graph_count_ebook_urls(_book_nodes(spark, data_dir, "ebook_url"))
 
 
 def graph_count_ebooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_count_ebooks(_book_nodes(spark, data_dir))
+    return graph_ops.graph_count_ebooks(_book_nodes(spark, data_dir, "is_ebook"))
 
 
 def graph_top_long_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_top_long_books(_book_nodes(spark, data_dir))
+    return graph_ops.graph_top_long_books(_book_nodes(spark, data_dir, "id", "title", "publication_year", "language_code", "page_count"))
 
 
 def graph_books_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_ops.graph_books_per_year(_book_nodes(spark, data_dir))
+    return graph_ops.graph_books_per_year(_book_nodes(spark, data_dir, "publication_year"))
 
 
 def relational_graph_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,3 +490,44 @@ def merge_duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = survivors.filter("entity_id = survivor_id").select("entity_id", "kind", "name")
     kept.write.parquet(scratch_path(spark, "merged-catalog_entity"))
     return entity_merge.count_books(survivors, moved)
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how often a crawled volume and its edition agree."""
+    volumes = materialize(ingest.flatten_volumes(_items(spark, data_dir)), "volumes")
+    editions = ingest.flatten_editions(_editions(spark, data_dir))
+    return crawl_reports.compare_sources(volumes, ingest.enrich_records(volumes, editions))
+
+
+def title_word_stems(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search_ops.title_word_stems(_cat(spark, data_dir).book)
+
+
+def refresh_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the title index as it is after loading the landed pages; return what changed in it."""
+    index = build_postings(spark, data_dir)
+    c, _, records = _accepted_with_ids(spark, data_dir)
+    changes = materialize(search_ops.index_changes(index, load_ops.upsert_books(c.book, records), records),
+                          "index-changes")
+    search_ops.write_postings(search_ops.apply_changes(index, changes), scratch_path(spark, "postings"))
+    return changes
+
+
+def load_new_pages(spark: SparkSession, data_dir: str,
+                   until: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """Load the pages landed before ``until``, then all others; report both loads per table."""
+    root = scratch_path(spark, "growing-catalog")
+    pages, responses = scan_table(spark, data_dir, "volume_pages"), scan_table(spark, data_dir, "edition_responses")
+    reports = []
+    for load, landed in enumerate([pages.filter(F.col("fetched_at") < F.lit(until)), pages], 1):
+        before, after = catalog_load.load_new_pages(spark, landed, responses, _cat(spark, data_dir), root)
+        reports.append(catalog_load.count_changes(before, after).select(F.lit(load).alias("load"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def author_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaborators, groups and standing of authors, read from the stored graph."""
+    root = scratch_path(spark, "graph")
+    graph_ops.write_graph(_cat(spark, data_dir), root)
+    stored = graph_ops.read_graph(spark, root)
+    return network.author_network(stored["Author"], stored["edges"])

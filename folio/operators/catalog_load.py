@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,3 +114,44 @@ def load_catalog(spark: SparkSession, landing_dir: str, catalog_dir: str, snapsh
     new, judged = load_batch(c, pages, scan_table(spark, landing_dir, "edition_responses"))
     return write_catalog_snapshot(new, judged.rejected, snapshot_root, snapshot_id, extra={
         LOADED_PAGES: pages.select("page_id", "batch_id").distinct(), UNREADABLE_PAGES: judged.unreadable})
+
+
+def load_new_pages(spark: SparkSession, pages: DataFrame, responses: DataFrame, stored: Catalog,
+                   snapshot_root: str) -> tuple[Catalog, Catalog]:
+    """Merge the pages that no earlier load took into the last complete snapshot.
+
+    The first load starts from ``stored``. Every snapshot records all pages
+    loaded so far, and the records and pages that its own load rejected.
+    Returns the catalog before and after; without new pages both are the last one.
+    """
+    last = snapshots.latest_snapshot(spark, snapshot_root)
+    before, loaded = stored, pages.select("page_id", "batch_id").limit(0)
+    if last:
+        before = read_catalog_snapshot(spark, snapshot_root, last[0])
+        loaded = snapshots.read_snapshot_table(spark, snapshot_root, last[0], LOADED_PAGES, attempt=last[1])
+    new_pages = pages.join(loaded, ["page_id", "batch_id"], "left_anti").select(*pages.columns)
+    if new_pages.isEmpty():
+        return before, before
+    after, judged = load_batch(before, new_pages, responses)
+    snapshot_id = snapshots.new_snapshot_id()
+    write_catalog_snapshot(after, judged.rejected, snapshot_root, snapshot_id, extra={
+        LOADED_PAGES: loaded.unionByName(new_pages.select("page_id", "batch_id").distinct()),
+        UNREADABLE_PAGES: judged.unreadable})
+    return before, read_catalog_snapshot(spark, snapshot_root, snapshot_id)
+
+
+TABLE_KEYS = {"price": ["price_id"], "catalog_entity": ["entity_id"], "book_link": ["book_id", "kind", "entity_id"]}
+
+
+def count_changes(before: Catalog, after: Catalog) -> DataFrame:
+    """``(tbl, rows, added, changed)`` per table: its rows, those with a new key, and those with other values."""
+    reports = []
+    for name, new in after.tables().items():
+        key = TABLE_KEYS.get(name, ["book_id"])
+        values = F.struct(F.lit(True).alias("held"), *[c for c in new.columns if c not in key])
+        old = before.tables()[name].select(*key, values.alias("old"))
+        held = F.col("old").isNotNull()
+        reports.append(new.select(*key, values.alias("new")).join(old, key, "left").agg(
+            F.lit(name).alias("tbl"), F.count("*").alias("rows"), F.count_if(~held).alias("added"),
+            F.count_if(held & (F.col("old") != F.col("new"))).alias("changed")))
+    return reduce(DataFrame.unionByName, reports)

@@ -8,12 +8,12 @@ against the node keys and no read query needs to traverse an edge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.relational import _count_formats
 from ..functions.columns import pad3
-from ..sources.snapshots import new_snapshot_id, read_snapshot_table, write_snapshot
+from ..sources.snapshots import latest_snapshot, new_snapshot_id, read_snapshot_table, write_snapshot
 from ..sources.tables import Catalog
 
 # Entity kind, node label and edge type from a book to that entity.
@@ -30,6 +30,10 @@ EDGE_TYPES = (PRICE_EDGE,) + tuple(edge for _, _, edge in ENTITY_LABELS)
 BOOK_COLUMNS = ("isbn10", "isbn13", "title", "subtitle", "description", "language_code",
                 "publication_year", "page_count", "maturity_rating", "google_books_id",
                 "google_preview_link", "google_info_link", "google_canonical_link")
+# What a book node takes from the tables beside the book's own.
+JOINED_COLUMNS = {"ratings": ["avg_rating", "ratings_count"], "physical_book": ["format"], "ebook": ["ebook_url"]}
+NODE_COLUMNS = ("id", *BOOK_COLUMNS, "avg_rating", "ratings_count", "format", "ebook_url", "is_ebook")
+EDGE_SCHEMA = "src long, dst_label string, dst long, type string"
 
 
 def _mapping(pairs, col: str) -> F.Column:
@@ -52,21 +56,22 @@ def _nonzero_double(col: str, keep_zero: bool = False) -> F.Column:
     return as_double if keep_zero else F.when(F.col(col) != 0, as_double)
 
 
-def graph_book_nodes(c: Catalog, keep_zero: bool = False) -> DataFrame:
+def graph_book_nodes(c: Catalog, keep_zero: bool = False,
+                     columns: tuple[str, ...] = NODE_COLUMNS) -> DataFrame:
     """Books with rating and both subtypes folded in, and the ebook flag.
 
     A zero rating becomes NULL unless ``keep_zero``, and ``is_ebook`` holds
     when the book has an ebook URL or no physical format, so a book in
-    neither subtype is flagged.
+    neither subtype is flagged. Only tables that ``columns`` need are joined.
     """
-    return (c.book
-            .join(c.ratings.select("book_id", "avg_rating", "ratings_count"), "book_id", "left")
-            .join(c.physical_book.select("book_id", "format"), "book_id", "left")
-            .join(c.ebook.select("book_id", "ebook_url"), "book_id", "left")
-            .select(F.col("book_id").alias("id"), *BOOK_COLUMNS,
-                    _nonzero_double("avg_rating", keep_zero).alias("avg_rating"), "ratings_count",
-                    "format", "ebook_url",
-                    (F.col("ebook_url").isNotNull() | F.col("format").isNull()).alias("is_ebook")))
+    needed = {*columns, *(("format", "ebook_url") if "is_ebook" in columns else ())}
+    nodes = c.book
+    for table, taken in JOINED_COLUMNS.items():
+        if needed.intersection(taken):
+            nodes = nodes.join(c.tables()[table].select("book_id", *taken), "book_id", "left")
+    made = {"id": F.col("book_id"), "avg_rating": _nonzero_double("avg_rating", keep_zero),
+            "is_ebook": F.col("ebook_url").isNotNull() | F.col("format").isNull()}
+    return nodes.select(*[made.get(name, F.col(name)).alias(name) for name in columns])
 
 
 def graph_price_nodes(c: Catalog, keep_zero: bool = False) -> DataFrame:
@@ -147,6 +152,13 @@ def write_graph(c: Catalog, root: str, snapshot_id: str | None = None) -> tuple[
     return snapshot_id, report.unionByName(edge_report)
 
 
+def read_graph(spark: SparkSession, root: str, snapshot_id: str | None = None) -> dict[str, DataFrame]:
+    """The node tables by label and the ``edges`` of a stored graph, by default the newest one."""
+    snapshot_id = snapshot_id or latest_snapshot(spark, root)[0]
+    graph = {label: read_snapshot_table(spark, root, snapshot_id, f"nodes_{label}") for label in NODE_LABELS}
+    return graph | {"edges": read_snapshot_table(spark, root, snapshot_id, "edges", EDGE_SCHEMA)}
+
+
 def graph_books_after_year(nodes: DataFrame, year: int = 2023) -> DataFrame:
     """Label scan: books published after ``year``."""
     return nodes.filter(F.col("publication_year") > year).select("id", "title", "publication_year")

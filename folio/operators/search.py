@@ -6,16 +6,19 @@ groups of its query terms (the term filter is pushed into the Parquet scan).
 Ranking is BM25 (Robertson and Zaragoza, 2009) with ``k1 = 1.2`` and
 ``b = 0.75``; corpus statistics are global aggregates and the per-term
 document frequencies are one row per query term, so the only data that
-moves is the postings of the query terms.
+moves is the postings of the query terms. Without an index the titles are
+scored in place. The boolean search compares English stems.
 """
 
 from __future__ import annotations
 
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import title_terms
+from ..functions.stemming import english_stems
 
 K1 = 1.2
 B = 0.75
@@ -42,10 +45,10 @@ def build_postings(books: DataFrame, id_col: str = "book_id", text_col: str = "t
 
 
 def write_postings(postings: DataFrame, path: str) -> DataFrame:
-    """Store postings range-partitioned and sorted by term; return them read back."""
+    """Store postings in ranges of term and book, so a common word is spread; return them read back."""
     spark = postings.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (postings.repartitionByRange(parts, "term").sortWithinPartitions("term", "book_id")
+    (postings.repartitionByRange(parts, "term", "book_id").sortWithinPartitions("term", "book_id")
      .write.mode("errorifexists").parquet(path))
     return spark.read.parquet(path)
 
@@ -65,19 +68,42 @@ def corpus_stats(books: DataFrame, text_col: str = "title") -> DataFrame:
     return lengths.agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
+def score_titles(books: DataFrame, terms: list[str]) -> DataFrame:
+    """``(book_id, title, score)`` of every book by BM25, 0 where no term occurs.
+
+    One pass counts the titles, their mean length and the titles with each
+    term, which is one row; every title is then scored on its own.
+    """
+    docs = books.select("book_id", "title", title_terms("title").alias("terms"))
+    length = F.size("terms")
+    counts = docs.filter(length > 0).agg(
+        F.count("*").alias("n"), F.avg(length).alias("mean"),
+        *[F.count_if(F.array_contains("terms", t)).alias(f"with_{i}") for i, t in enumerate(terms)]).first()
+    score = F.lit(0.0)
+    for i, term in enumerate(terms):
+        found = counts[f"with_{i}"]
+        idf = math.log(1 + (counts["n"] - found + 0.5) / (found + 0.5))
+        tf = F.size("terms") - F.size(F.array_remove("terms", term))
+        score = score + idf * tf / (tf + K1 * (1 - B + B * length / (counts["mean"] or 1.0)))
+    return docs.select("book_id", "title", score.alias("score"))
+
+
 def search_ranked(postings: DataFrame | None, books: DataFrame, query: str, k: int = 5) -> DataFrame:
     """The ``k`` best books matching any query term, scored by BM25.
 
     ``postings`` is a stored index from ``build_postings``; without one the
-    postings of the query terms are built from ``books`` in the same plan.
+    titles of ``books`` are scored directly.
     Returns ``(rank, book_id, title, score)``, ties broken by book id.
     """
     spark = books.sparkSession
     terms = query_terms(spark, query)
+    order = Window.orderBy(F.desc("score"), F.asc("book_id"))
     if not terms:
         return spark.createDataFrame([], "rank int, book_id bigint, title string, score double")
     if postings is None:
-        postings = build_postings(books, only_terms=terms)
+        top = score_titles(books, terms).orderBy(F.desc("score"), F.asc("book_id")).limit(k)
+        return top.filter("score > 0").select(
+            F.row_number().over(order).cast("int").alias("rank"), "book_id", "title", "score")
     stats = corpus_stats(books)
     hits = postings.filter(F.col("term").isin(terms))
     df = hits.groupBy("term").agg(F.count("*").alias("df"))
@@ -89,7 +115,6 @@ def search_ranked(postings: DataFrame | None, books: DataFrame, query: str, k: i
               .groupBy("book_id").agg(F.sum(idf * norm).alias("score")))
     top = scores.orderBy(F.desc("score"), F.asc("book_id")).limit(k)
     ranked = top.join(books.select("book_id", "title"), "book_id")
-    order = Window.orderBy(F.desc("score"), F.asc("book_id"))
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
                          "book_id", "title", "score")
 
@@ -145,34 +170,19 @@ ENGLISH_STOP_WORDS = (
 ).split()
 
 
-def english_stem(terms: F.Column) -> F.Column:
-    """Drop stop words and strip common English inflections from each term.
-
-    Plural, past and gerund endings are removed in the manner of the first
-    step of Porter's stemmer, then a doubled final consonant is undoubled, so
-    'programming', 'programmed' and 'programs' all become 'program'.
-    """
-    kept = F.filter(terms, lambda t: ~t.isin(ENGLISH_STOP_WORDS))
-
-    def stem(t):
-        t = F.regexp_replace(t, r"(ss|i)es$", "$1")
-        t = F.regexp_replace(t, r"([^s])s$", "$1")
-        t = F.when(t.rlike(r"eed$"), F.regexp_replace(t, r"eed$", "ee")).otherwise(
-            F.regexp_replace(t, r"^(.*[aeiouy].*?)(ed|ing)$", "$1"))
-        t = F.regexp_replace(t, r"([^aeioulsz])\1$", "$1")
-        return F.regexp_replace(t, r"^(.*[aeiou].*)y$", "$1i")
-
-    return F.transform(kept, stem)
+def search_stems(terms: F.Column) -> F.Column:
+    """The stems of all terms that are not stop words."""
+    return english_stems(F.filter(terms, lambda t: ~t.isin(ENGLISH_STOP_WORDS)))
 
 
 def search_all_terms(books: DataFrame, query: str, id_col: str = "book_id",
                      text_col: str = "title") -> DataFrame:
     """Books whose normalized title holds every normalized query term."""
     spark = books.sparkSession
-    terms = query_terms(spark, query, normalize=english_stem)
+    terms = query_terms(spark, query, normalize=search_stems)
     if not terms:
         return spark.createDataFrame([], "book_id bigint, title string")
-    normalized = F.array_distinct(english_stem(title_terms(text_col)))
+    normalized = F.array_distinct(search_stems(title_terms(text_col)))
     docs = books.select(F.col(id_col).alias("book_id"), F.col(text_col).alias("title"),
                         normalized.alias("terms"))
     wanted = F.array(*[F.lit(t) for t in terms])
@@ -180,6 +190,43 @@ def search_all_terms(books: DataFrame, query: str, id_col: str = "book_id",
             .select("book_id", "title"))
 
 
+def title_word_stems(books: DataFrame) -> DataFrame:
+    """Every title word with its stem and the number of books whose title has a word of that stem.
+
+    Each title counts for a stem at the first of its words that has it, so
+    adding up the counts of a stem's words counts every book once.
+    """
+    titles = (books.select(F.array_distinct(title_terms("title")).alias("terms"))
+              .withColumn("stems", english_stems(F.col("terms"))))
+    words = (titles.select("stems", F.posexplode(F.arrays_zip("terms", "stems")))
+             .select("col.terms", "col.stems",
+                     (F.array_position("stems", F.col("col.stems")) == F.col("pos") + 1).alias("first")))
+    counted = words.groupBy(F.col("terms").alias("term"), F.col("stems").alias("stem")).agg(F.count_if("first").alias("n"))
+    return counted.select("term", "stem", F.sum("n").over(Window.partitionBy("stem")).alias("books"))
+
+
+POSTING = ["term", "book_id", "tf", "doc_len"]
+
+
+def index_changes(postings: DataFrame, books: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``(change, *posting)``: what a load removes from and adds to the stored index.
+
+    ``books`` is the table after the load and ``loaded`` holds the ids of the
+    books that the load named; only their titles and postings are read.
+    """
+    loaded = loaded.select("book_id").distinct()
+    old = postings.join(loaded, "book_id", "left_semi").select(*POSTING)
+    new = build_postings(books.join(loaded, "book_id", "left_semi"))
+    return (old.join(new, POSTING, "left_anti").select(F.lit("removed").alias("change"), *POSTING)
+            .unionByName(new.join(old, POSTING, "left_anti").select(F.lit("added").alias("change"), *POSTING)))
+
+
+def apply_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored index after ``changes``."""
+    return (postings.join(changes.filter("change = 'removed'"), POSTING, "left_anti").select(*POSTING)
+            .unionByName(changes.filter("change = 'added'").select(*POSTING)))
+
+
 BM25_SQL_TEMPLATE = """
 WITH postings AS ({postings_sql}),
 docs AS (SELECT count(DISTINCT book_id) AS n, avg(doc_len) AS avgdl
