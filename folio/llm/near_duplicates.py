@@ -9,7 +9,10 @@ other positions, so a passage that thousands of documents quote separates
 within a few levels, while true near copies keep meeting. Small nodes are
 compared exhaustively, and every document passes on its most similar partners
 and the links of a maximum spanning forest. All links are then confirmed on
-the whole shingle sets, and connected documents form a group.
+the whole shingle sets, and connected documents form a group. Signatures only
+estimate a similarity, so a node in which a passed-on pair stays in two groups
+is compared again, until every likely pair between its groups is confirmed or
+refused.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ SMALL_NODE = 2500
 ANCHORS = 64
 # Four standard deviations of a similarity estimated from the signature.
 MARGIN = 0.15
+# Partners in other groups that a document passes on when a node is first compared again.
+PARTNERS = 16
 
 _rng = np.random.default_rng(20240229)
 MULTIPLY = _rng.integers(1, 2**31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -58,9 +63,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int
     sets = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
     leaders = materialize(sets.groupBy("set_a", "set_b").agg(
         F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")), "set-leaders")
-    pairs = _candidate_pairs(leaders.select("id", "signature"), similarity)
-    links = _confirmed(pairs, base, similarity, width)
-    groups = connected_components(links)
+    groups = _linked(leaders.select("id", "signature"), base, similarity, width)
     found = (leaders.join(groups, leaders["id"] == groups["vertex"], "left")
              .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
     single = (F.col("n_shingles") == 0) | F.col("component_id").isNull()
@@ -137,8 +140,64 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, POSITIONS)
 
 
-def _candidate_pairs(leaders: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a < b, that the trees find likely to be similar."""
+def _linked(leaders: DataFrame, base: DataFrame, similarity: float, width: int) -> DataFrame:
+    """``(vertex, component)`` of all documents that have a link.
+
+    The first pairs of a node connect all that its estimates connect. If they
+    end up in one group each, no other pair of the node can join two groups.
+    """
+    nodes = _nodes(leaders, similarity)
+    rows = (nodes.join(leaders, "id").select("node", "id", "signature")
+            .repartition("node").sortWithinPartitions("node", "id"))
+    least = similarity - MARGIN
+    pairs = materialize(rows.mapInArrow(lambda batches: _compare_nodes(batches, least), "node long, a long, b long"),
+                        "candidate-pairs")
+    tried = pairs.select("a", "b").distinct()
+    links = _confirmed(tried, base, similarity, width)
+    groups = connected_components(links)
+    refused = pairs.join(links, ["a", "b"], "left_anti")
+    apart = _with_component(_with_component(refused, groups, "a"), groups, "b").filter("component_a != component_b")
+    nodes = materialize(nodes.join(apart.select("node").distinct(), "node", "left_semi"), "open-nodes")
+    partners = PARTNERS
+    while not nodes.isEmpty():
+        found = _pairs_between_groups(nodes, groups, leaders, least, partners)
+        fresh = materialize(found.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
+        tried = tried.unionByName(fresh)
+        links = links.unionByName(_confirmed(fresh, base, similarity, width))
+        groups = connected_components(links)
+        nodes = nodes.join(found.filter("more").select("node").distinct(), "node", "left_semi")
+        partners *= 16
+    return groups
+
+
+def _with_component(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """``rows`` with the component of the document in ``column``, itself if it has no link."""
+    named = groups.select(F.col("vertex").alias(column), F.col("component").alias("_component"))
+    return (rows.join(named, column, "left")
+            .withColumn(f"component_{column}", F.coalesce("_component", column)).drop("_component"))
+
+
+def _pairs_between_groups(nodes: DataFrame, groups: DataFrame, leaders: DataFrame, least: float,
+                          partners: int) -> DataFrame:
+    """``(node, a, b, more)``: likely pairs of each node whose documents are in different groups.
+
+    One of the two is always outside the node's largest group, so only those
+    documents look for partners. Each passes on its ``partners`` most similar
+    ones, and ``more`` tells that it has others.
+    """
+    placed = materialize(_with_component(nodes, groups, "id"), "node-groups")
+    counts = placed.groupBy("node", "component_id").agg(F.count("*").alias("size"))
+    main = counts.groupBy("node").agg(F.max(F.struct("size", "component_id")).alias("main"))
+    rows = placed.join(main, "node").select(
+        "node", "id", "component_id", (F.col("component_id") != F.col("main.component_id")).alias("asks"))
+    rows = (rows.join(leaders, "id").select("node", "id", "component_id", "asks", "signature")
+            .repartition("node").sortWithinPartitions("node", "id"))
+    return materialize(rows.mapInArrow(lambda batches: _compare_groups(batches, least, partners),
+                                       "node long, a long, b long, more boolean"), "candidate-pairs")
+
+
+def _nodes(leaders: DataFrame, similarity: float) -> DataFrame:
+    """Rows ``(node, id)`` of the nodes whose documents are compared with one another."""
     trees = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long")))
     waiting = leaders.select(trees.alias("node"), "id", "signature")
     small = []
@@ -160,11 +219,7 @@ def _candidate_pairs(leaders: DataFrame, similarity: float) -> DataFrame:
         members = members.unionByName(more)
     # Near copies meet in most trees: equal lists of members are compared once.
     nodes = members.groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids").distinct()
-    named = nodes.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id"))
-    rows = (named.join(leaders, "id").select("node", "id", "signature")
-            .repartition("node").sortWithinPartitions("node", "id"))
-    pairs = rows.mapInArrow(lambda batches: _compare_nodes(batches, similarity - MARGIN), "a long, b long")
-    return materialize(pairs.distinct(), "candidate-pairs")
+    return materialize(nodes.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id")), "nodes")
 
 
 def _blocks(large: DataFrame) -> DataFrame:
@@ -207,26 +262,53 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
         signatures = _matrix(group.column("signature").combine_chunks())
         left, right = _best_links(signatures, least)
         if len(left):
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[left], ids[right])),
-                                              pa.array(np.maximum(ids[left], ids[right]))], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(left), group.column("node")[0].as_py())), pa.array(np.minimum(ids[left], ids[right])),
+                 pa.array(np.maximum(ids[left], ids[right]))], names=["node", "a", "b"])
+
+
+def _compare_groups(batches: Iterator[pa.RecordBatch], least: float, partners: int) -> Iterator[pa.RecordBatch]:
+    wanted = int(np.ceil(least * POSITIONS))
+    for group in _groups(batches, "node"):
+        ids, own = group.column("id").to_numpy(), group.column("component_id").to_numpy()
+        tokens = _matrix(group.column("signature").combine_chunks()).astype(np.uint8)
+        left, right, more = [], [], []
+        for i in np.flatnonzero(group.column("asks").to_numpy()):
+            alike = _agreeing(tokens, tokens[i])
+            near = np.flatnonzero((alike >= wanted) & (own != own[i]))
+            more.append(np.full(min(len(near), partners), len(near) > partners))
+            if len(near) > partners:
+                near = near[np.argsort(alike[near])[-partners:]]
+            left.append(np.full(len(near), ids[i]))
+            right.append(ids[near])
+        if sum(map(len, left)):
+            left, right = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(left), group.column("node")[0].as_py())), pa.array(np.minimum(left, right)),
+                 pa.array(np.maximum(left, right)), pa.array(np.concatenate(more))], names=["node", "a", "b", "more"])
+
+
+def _agreeing(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """On how many positions each row of one-byte tokens agrees with ``row``, summed eight at a time."""
+    sums = (tokens == row).view(np.uint64).sum(axis=1, dtype=np.uint64)
+    return (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
 
 
 def _best_links(signatures: np.ndarray, least: float, partners: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs: each row's one or two most similar partners and a maximum spanning forest.
 
-    The forest connects whatever any threshold from ``least`` on connects, so
-    no pair beyond these is needed to find the groups.
+    The forest connects whatever the estimates connect at any threshold from
+    ``least`` on.
     """
     count, wanted = len(signatures), int(np.ceil(least * POSITIONS))
     if count == 2:
         found = np.array([0] if (signatures[0] == signatures[1]).sum() >= wanted else [], np.int64)
         return found, found + 1
-    # The last byte of each token is enough to compare; agreeing positions are summed eight at a time.
+    # The last byte of each token is enough to compare.
     tokens = np.ascontiguousarray(signatures.astype(np.uint8))
     alike = np.empty((count, count), np.uint8)
     for i in range(count):
-        sums = (tokens == tokens[i]).view(np.uint64).sum(axis=1, dtype=np.uint64)
-        alike[i] = (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
+        alike[i] = _agreeing(tokens, tokens[i])
     np.fill_diagonal(alike, 0)
     likely = np.flatnonzero(alike.max(axis=1) >= wanted)
     if not len(likely):
