@@ -12,7 +12,8 @@ and the links of a maximum spanning forest. All links are then confirmed on
 the whole shingle sets, and connected documents form a group. Signatures only
 estimate a similarity, so a node in which a passed-on pair stays in two groups
 is compared again, until every likely pair between its groups is confirmed or
-refused.
+refused. Nodes too large for one comparison are first cut into blocks; then
+every document outside the node's largest group is compared with all blocks.
 """
 
 from __future__ import annotations
@@ -146,8 +147,9 @@ def _linked(leaders: DataFrame, base: DataFrame, similarity: float, width: int)
     The first pairs of a node connect all that its estimates connect. If they
     end up in one group each, no other pair of the node can join two groups.
     """
-    nodes = _nodes(leaders, similarity)
-    rows = (nodes.join(leaders, "id").select("node", "id", "signature")
+    nodes, large = _nodes(leaders, similarity)
+    compared = nodes if large is None else nodes.unionByName(_blocks(large))
+    rows = (compared.join(leaders, "id").select("node", "id", "signature")
             .repartition("node").sortWithinPartitions("node", "id"))
     least = similarity - MARGIN
     pairs = materialize(rows.mapInArrow(lambda batches: _compare_nodes(batches, least), "node long, a long, b long"),
@@ -157,7 +159,10 @@ def _linked(leaders: DataFrame, base: DataFrame, similarity: float, width: int)
     groups = connected_components(links)
     refused = pairs.join(links, ["a", "b"], "left_anti")
     apart = _with_component(_with_component(refused, groups, "a"), groups, "b").filter("component_a != component_b")
-    nodes = materialize(nodes.join(apart.select("node").distinct(), "node", "left_semi"), "open-nodes")
+    nodes = nodes.join(apart.select("node").distinct(), "node", "left_semi")
+    if large is not None:
+        nodes = nodes.unionByName(large.select("node", "id"))
+    nodes = materialize(nodes, "open-nodes")
     partners = PARTNERS
     while not nodes.isEmpty():
         found = _pairs_between_groups(nodes, groups, leaders, least, partners)
@@ -183,24 +188,34 @@ def _pairs_between_groups(nodes: DataFrame, groups: DataFrame, leaders: DataFram
 
     One of the two is always outside the node's largest group, so only those
     documents look for partners. Each passes on its ``partners`` most similar
-    ones, and ``more`` tells that it has others.
+    ones, and ``more`` tells that it has others. In a large node both sides are
+    dealt into blocks, and every pair of blocks is a comparison of its own.
     """
     placed = materialize(_with_component(nodes, groups, "id"), "node-groups")
     counts = placed.groupBy("node", "component_id").agg(F.count("*").alias("size"))
-    main = counts.groupBy("node").agg(F.max(F.struct("size", "component_id")).alias("main"))
-    rows = placed.join(main, "node").select(
-        "node", "id", "component_id", (F.col("component_id") != F.col("main.component_id")).alias("asks"))
-    rows = (rows.join(leaders, "id").select("node", "id", "component_id", "asks", "signature")
-            .repartition("node").sortWithinPartitions("node", "id"))
+    main = counts.groupBy("node").agg(F.max(F.struct("size", "component_id")).alias("main"), F.sum("size").alias("all"))
+    blocks = lambda size: F.when(size <= SMALL_NODE, F.lit(1).cast("long")).otherwise(F.ceil(size / (SMALL_NODE // 2)))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+    main = main.filter(F.col("all") > F.col("main.size")).select(
+        "node", F.col("main.component_id").alias("largest"), blocks(F.col("all")).alias("blocks"),
+        blocks(F.col("all") - F.col("main.size")).alias("asking_blocks"))
+    placed, draw = placed.join(main, "node"), F.xxhash64("id", "node")
+    asking = placed.filter("component_id != largest").select(
+        "*", F.lit(True).alias("asks"), F.pmod(draw, "asking_blocks").alias("from"), each(F.col("blocks")).alias("to"))
+    asked = placed.select(
+        "*", F.lit(False).alias("asks"), each(F.col("asking_blocks")).alias("from"), F.pmod(draw, "blocks").alias("to"))
+    rows = asking.unionByName(asked).withColumn("part", F.xxhash64("node", "from", "to"))
+    rows = (rows.join(leaders, "id").select("part", "node", "id", "component_id", "asks", "signature")
+            .repartition("part").sortWithinPartitions("part", "id"))
     return materialize(rows.mapInArrow(lambda batches: _compare_groups(batches, least, partners),
                                        "node long, a long, b long, more boolean"), "candidate-pairs")
 
 
-def _nodes(leaders: DataFrame, similarity: float) -> DataFrame:
-    """Rows ``(node, id)`` of the nodes whose documents are compared with one another."""
+def _nodes(leaders: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
+    """Rows ``(node, id)`` of the nodes to compare, and ``(node, id, size)`` of those that stay large, if any."""
     trees = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long")))
     waiting = leaders.select(trees.alias("node"), "id", "signature")
-    small = []
+    small, rest = [], None
     for depth in range(1, MAX_DEPTH + 1):
         members = materialize(waiting.mapInArrow(lambda rows: _branch(rows, similarity), "node long, id long"),
                               "tree-level")
@@ -211,7 +226,7 @@ def _nodes(leaders: DataFrame, similarity: float) -> DataFrame:
         if large.isEmpty():
             break
         if depth == MAX_DEPTH:
-            small.append(_blocks(large))
+            rest = large
         else:
             waiting = large.join(leaders, "id").select("node", "id", "signature")
     members = small[0]
@@ -219,7 +234,7 @@ def _nodes(leaders: DataFrame, similarity: float) -> DataFrame:
         members = members.unionByName(more)
     # Near copies meet in most trees: equal lists of members are compared once.
     nodes = members.groupBy("node").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids").distinct()
-    return materialize(nodes.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id")), "nodes")
+    return materialize(nodes.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id")), "nodes"), rest
 
 
 def _blocks(large: DataFrame) -> DataFrame:
@@ -269,18 +284,20 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[
 
 def _compare_groups(batches: Iterator[pa.RecordBatch], least: float, partners: int) -> Iterator[pa.RecordBatch]:
     wanted = int(np.ceil(least * POSITIONS))
-    for group in _groups(batches, "node"):
+    for group in _groups(batches, "part"):
         ids, own = group.column("id").to_numpy(), group.column("component_id").to_numpy()
         tokens = _matrix(group.column("signature").combine_chunks()).astype(np.uint8)
+        asks = group.column("asks").to_numpy()
+        others, other_ids, other_own = tokens[~asks], ids[~asks], own[~asks]
         left, right, more = [], [], []
-        for i in np.flatnonzero(group.column("asks").to_numpy()):
-            alike = _agreeing(tokens, tokens[i])
-            near = np.flatnonzero((alike >= wanted) & (own != own[i]))
+        for i in np.flatnonzero(asks):
+            alike = _agreeing(others, tokens[i])
+            near = np.flatnonzero((alike >= wanted) & (other_own != own[i]))
             more.append(np.full(min(len(near), partners), len(near) > partners))
             if len(near) > partners:
                 near = near[np.argsort(alike[near])[-partners:]]
             left.append(np.full(len(near), ids[i]))
-            right.append(ids[near])
+            right.append(other_ids[near])
         if sum(map(len, left)):
             left, right = np.concatenate(left), np.concatenate(right)
             yield pa.RecordBatch.from_arrays(

@@ -22,3 +22,10 @@ def siblings(found):
 
 def test_near_misses_do_not_hide_a_link(family):
     assert siblings(near_duplicates.group_near_duplicates(family))
+
+
+def test_blocks_of_a_large_node_do_not_hide_a_link(family, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 20)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", 2)
+    monkeypatch.setattr(near_duplicates, "MAX_DEPTH", 1)
+    assert siblings(near_duplicates.group_near_duplicates(family))
