@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folio.llm import bpe, line_dedup, mixing, near_duplicates, queries
+from folio.llm import bpe, language_id, line_dedup, mixing, near_duplicates, queries
 from folio.session import materialize
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def identify_language(spark: SparkSession, docs: DataFrame, folder: str,
+                      model: language_id.LanguageModel | None = None) -> DataFrame:
     """Drop documents whose language cannot be told."""
-    return queries.drop_unidentified(docs)
+    return queries.drop_unidentified(docs, model=model)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +50,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents of ``folder``; returns the encoded corpus."""
+def run(spark: SparkSession, folder: str, language_model: language_id.LanguageModel | None = None) -> DataFrame:
+    """All stages over the documents of ``folder``; returns the encoded corpus.
+
+    Without ``language_model`` one is learned from the documents that name their language.
+    """
     docs = queries.table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        given = {"model": language_model} if stage is identify_language else {}
+        docs = materialize(stage(spark, docs, folder, **given), name.replace(" ", "-"))
     return docs

@@ -99,13 +99,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
-def drop_unidentified(docs: DataFrame, least_score: float = 0.0) -> DataFrame:
-    """``docs`` without those that have no language, by a model learned from ``docs``.
+def drop_unidentified(docs: DataFrame, least_score: float = 0.0,
+                      model: language_id.LanguageModel | None = None) -> DataFrame:
+    """``docs`` without those that have no language, by ``model`` or one learned from ``docs``.
 
     Short texts and texts in two languages score low though nothing is wrong
-    with them, so they stay unless ``least_score`` is raised.
+    with them, so they stay unless ``least_score`` is raised. If no model is
+    given and no document names its language, only texts that are NULL or have
+    no letter go.
     """
-    model = language_id.fit_language_model(docs)
+    model = model or language_id.fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, model)
     good = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_score))
     good = good.select("id", "text_hash").distinct()
