@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .texts import ROWS_AT_A_TIME, packed, text_bytes
-from .training import drawn
+from .training import drawn_of_each
 
 WINDOW = 48
 UNITS = 8
 SIDE_BY_SIDE = 2048
-# Training reads this many documents at most, and this many windows of each.
-SAMPLE_DOCUMENTS = 3000
+# Training reads this many documents of each language at most, and this many windows of each.
+SAMPLE_PER_LANGUAGE = 750
 SAMPLE_WINDOWS = 8
 STEPS = 500
 UNKNOWN = "und"
@@ -157,9 +157,10 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
                        order_col: str = "doc_id") -> LanguageModel | None:
     """Train on a bounded sample of labelled documents; None if there are none.
 
-    At most ``SAMPLE_DOCUMENTS`` documents are drawn, by a hash of
-    ``order_col``, and ``SAMPLE_WINDOWS`` evenly spaced windows of each reach
-    the training, whatever the size of the corpus.
+    At most ``SAMPLE_PER_LANGUAGE`` documents of each language are drawn, by a
+    hash of ``order_col``, so rare languages are learned too.
+    ``SAMPLE_WINDOWS`` evenly spaced windows of each reach the training,
+    whatever the size of the corpus.
     """
     text, size = F.col(f"`{text_col}`"), F.length(f"`{text_col}`")
     starts = [F.floor(size * (i / SAMPLE_WINDOWS)).cast("int") + 1 for i in range(SAMPLE_WINDOWS)]
@@ -167,7 +168,7 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     known = labelled.filter(F.col(f"`{lang_col}`").isNotNull()).select(
         F.col(f"`{order_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"),
         F.when(size > 0, parts).otherwise(F.array()).alias("parts"))
-    rows = sorted(drawn(known, SAMPLE_DOCUMENTS).collect(), key=lambda r: (r["id"] or 0, r["lang"], r["parts"]))
+    rows = sorted(drawn_of_each(known, "lang", SAMPLE_PER_LANGUAGE).collect(), key=lambda r: (r["id"] or 0, r["lang"], r["parts"]))
     languages = sorted({r["lang"] for r in rows})
     if not languages:
         return None

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -28,6 +28,19 @@ def drawn(rows: DataFrame, most: int, id_col: str = "id") -> DataFrame:
     return rows.filter(F.pmod(draw, F.lit(2**40)) <= int(share * 2**40)).orderBy(draw, id_col).limit(most)
 
 
+def drawn_of_each(rows: DataFrame, column: str, most: int, id_col: str = "id") -> DataFrame:
+    """At most ``most`` rows for each value of ``column``, drawn like those of :func:`drawn`."""
+    counts = rows.filter(F.col(column).isNotNull()).groupBy(column).count().collect()
+    if not counts:
+        return rows.limit(0)
+    ends = [(r[column], int(min(1.0, (most + 10 * most**0.5 + 20) / r["count"]) * 2**40)) for r in counts]
+    end = F.element_at(F.create_map(*[c for value, limit in ends for c in (F.lit(value), F.lit(limit).cast("long"))]), F.col(column))
+    draw = F.xxhash64(F.col(id_col))
+    place = F.row_number().over(Window.partitionBy(column).orderBy(draw, id_col))
+    return rows.filter(F.pmod(draw, F.lit(2**40)) <= end).withColumn("_place", place).filter(
+        F.col("_place") <= most).drop("_place")
+
+
 def sample_features(docs: DataFrame, labels: DataFrame, label: str, features: Callable[[bytes], np.ndarray],
                     per_label: int = SAMPLE_PER_LABEL, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, *labels, features)`` of at most ``per_label`` documents for each value 0 and 1 of ``label``.

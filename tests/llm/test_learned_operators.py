@@ -114,3 +114,11 @@ def test_documents_without_language_names_stay(odd_docs):
     assert sorted(str(r["doc_id"]) for r in queries.drop_unidentified(unnamed).collect()) == expected
     model = language_id.fit_language_model(odd_docs)
     assert sorted(str(r["doc_id"]) for r in queries.drop_unidentified(unnamed, model=model).collect()) == expected
+
+
+def test_rare_languages_are_learned(spark):
+    # Made-up texts: three documents of a rare language among 100,000.
+    docs = spark.range(100_000).selectExpr(
+        "id AS doc_id", "IF(id IN (10, 20, 30), 'þetta er texti', 'this is text') AS text",
+        "IF(id IN (10, 20, 30), 'is', 'en') AS lang")
+    assert language_id.fit_language_model(docs).languages == ["en", "is"]
