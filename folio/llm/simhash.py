@@ -3,8 +3,9 @@
 Every run of words votes with its hash on each bit of the fingerprint, as
 often as it occurs, and the sign of the sum is the bit. Similar texts get
 fingerprints that differ in few bits. For the search a fingerprint is cut into
-one block more than the radius: two fingerprints within the radius agree on
-a whole block, so a table per block finds them all by equality.
+blocks, half as many as the radius plus one: two fingerprints within the radius
+differ in at most one bit of some block, so a table per block finds them all by
+equality with the block or with one of its bits turned.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from ..session import materialize
 from .texts import mix, packed, shingle_hashes, text_bytes, word_hashes
 
 BITS = 256
-RADIUS = 7
+# One changed word in a text of 300 moves about 12 bits.
+RADIUS = 15
+BLOCKS = (RADIUS + 1) // 2
 TERM_WORDS = 3
 LANES = np.arange(1, BITS // 64 + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,24 +131,35 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _blocks(fingerprints: DataFrame) -> DataFrame:
     """A row per fingerprint and block table: ``(fingerprint, .., blocks, at, block)``."""
-    width = BITS // 4 // (RADIUS + 1)
-    blocks = F.array(*[F.substring("fingerprint", 1 + i * width, width) for i in range(RADIUS + 1)])
+    width = BITS // 4 // BLOCKS
+    blocks = F.array(*[F.conv(F.substring("fingerprint", 1 + i * width, width), 16, 10).cast("long")
+                       for i in range(BLOCKS)])
     return fingerprints.withColumn("blocks", blocks).select("*", F.posexplode("blocks").alias("at", "block"))
 
 
-def count_within_radius(queries: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """For each distinct ``fingerprint`` of ``queries`` the rows of ``fingerprints`` within ``RADIUS`` bits.
+def find_within_radius(queries: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """For each distinct ``fingerprint`` of ``queries`` those of ``fingerprints`` within ``RADIUS`` bits.
 
-    Returns ``(fingerprint, n_within)``. Equal fingerprints are counted first
-    and compared once, and a pair that agrees on several blocks counts in the
-    first of their tables only.
+    Returns ``(fingerprint, other, copies)``, where ``copies`` counts the rows
+    that have the fingerprint ``other``. Equal fingerprints are compared once,
+    and a pair that meets in several tables is found in the first one only.
     """
     copies = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
     table = _blocks(copies).select(F.col("fingerprint").alias("other"), "copies", F.col("blocks").alias("others"),
                                    "at", "block")
-    words = range(BITS // 64)
-    long = lambda column, i: F.conv(F.substring(column, 1 + 16 * i, 16), 16, -10).cast("long")
-    differ = sum((F.bit_count(long("fingerprint", i).bitwiseXOR(long("other", i))) for i in words), F.lit(0))
-    first = F.array_position(F.zip_with("blocks", "others", lambda a, b: a == b), True) == F.col("at") + 1
-    return (_blocks(queries.select("fingerprint").distinct()).join(table, ["at", "block"])
-            .filter(first & (differ <= RADIUS)).groupBy("fingerprint").agg(F.sum("copies").alias("n_within")))
+    turned = F.array(*[F.lit(bit).cast("long") for bit in (0, *(1 << i for i in range(BITS // BLOCKS)))])
+    asked = (_blocks(queries.select("fingerprint").distinct()).withColumn("turned", F.explode(turned))
+             .withColumn("block", F.col("block").bitwiseXOR(F.col("turned"))))
+    differ = F.zip_with("blocks", "others", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    first = F.array_position(F.transform(differ, lambda bits: bits <= 1), True) == F.col("at") + 1
+    near = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits) <= RADIUS
+    return asked.join(table, ["at", "block"]).filter(first & near).select("fingerprint", "other", "copies")
+
+
+def count_within_radius(queries: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """``(fingerprint, n_within, within)``: how many rows :func:`find_within_radius` finds, and their fingerprints.
+
+    ``within`` lists the distinct fingerprints in order, separated by commas.
+    """
+    return find_within_radius(queries, fingerprints).groupBy("fingerprint").agg(
+        F.sum("copies").alias("n_within"), F.array_join(F.sort_array(F.collect_list("other")), ",").alias("within"))
