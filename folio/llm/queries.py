@@ -1,8 +1,9 @@
 """The corpus operators applied to a folder of tables.
 
 Each function takes (spark, folder), where the folder holds ``documents.parquet``
-(doc_id, text, lang, source, n_chars) and ``labels.parquet`` (doc_id, quality,
-toxic), and works on every document and its whole text.
+(doc_id, text, lang, source, n_chars), ``labels.parquet`` (doc_id, quality,
+toxic) and ``pages.parquet`` (page_id, url, html), and works on every document or
+page and its whole text.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (bpe, credentials, language_id, line_dedup, mixing, near_duplicates, quality_classifier,
+from . import (bpe, credentials, language_id, line_dedup, mixing, near_duplicates, page_text, quality_classifier,
                quality_rules, simhash, toxicity)
 from .texts import packed, same_row
 
@@ -100,6 +101,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
             .withColumnRenamed("id", "doc_id"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what the site puts around it."""
+    found = page_text.extract_main_text(table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def drop_unidentified(docs: DataFrame, least_score: float = 0.0,
                       model: language_id.LanguageModel | None = None) -> DataFrame:
     """``docs`` without those that have no language, by ``model`` or one learned from ``docs``.
