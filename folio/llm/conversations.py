@@ -2,15 +2,22 @@
 
 Each turn becomes an id, and the ids stand side by side in columns, one per
 position. One ROLLUP over these columns aggregates all prefixes together.
-Conversations longer than the columns go on in a further block of columns, keyed
-by the node that the block before ended in. Sums over subtrees come from a second
-ROLLUP, over the nodes, from the last block back to the first.
+Conversations longer than the columns go on in further blocks of columns, each
+keyed by the node that the block before ended in. A node's id is a running hash
+of the turns up to it, so all blocks are rolled up in one job, however long the
+longest conversation is.
+
+A second ROLLUP sums over subtrees. For this, each node belongs to its smallest
+conversation. A word that a conversation repeats from a node of another one is
+saved, and a leaf counts for the conversation it belongs to, so sums over the
+members of a node are sums over its subtree.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,128 +29,118 @@ from .texts import WORD_PATTERN
 COLUMNS = 8
 # Conversations that end in one node are listed in ranges of so many ids.
 IDS_LISTED = 1 << 16
-ROOT = ""
 NAMES = [f"t{i}" for i in range(1, COLUMNS + 1)]
 
 
-def _turns(turns: DataFrame) -> DataFrame:
-    """``(conv_id, at, id, words)``: turns numbered from 0, equal ones with equal ids."""
+def _hashes(depth: Column, turn_id: Column) -> list[Column]:
+    """Two hashes of a turn at its place; a node's id joins those of all turns up to it by XOR."""
+    return [F.xxhash64(depth, turn_id), F.xxhash64(turn_id, depth)]
+
+
+def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """``(conv_id, depth, id, words, a, b, last)``: each conversation's way through the trie, from the root at depth 0."""
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("role", "text"))
-    given = turns.filter("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long").alias("conv_id"), "turn", F.md5(F.concat(F.md5(role), F.md5(text))).alias("id"),
+    conv_id = F.col("conv_id").cast("long").alias("conv_id")
+    told = turns.filter("conv_id IS NOT NULL").select(
+        conv_id, "turn", F.md5(F.concat(F.md5(role), F.md5(text))).alias("id"),
         F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("words"))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "id")
-    return given.select("conv_id", (F.row_number().over(order) - 1).alias("at"), "id", "words")
+    told = told.select("conv_id", F.row_number().over(order).alias("depth"), "id", "words")
+    ids = told.select("conv_id")
+    if conversations is not None:
+        ids = ids.unionByName(conversations.filter("conv_id IS NOT NULL").select(conv_id))
+    starts = ids.distinct().select("conv_id", F.lit(0).alias("depth"), F.lit("").alias("id"), F.lit(0).cast("long").alias("words"))
+    along = Window.partitionBy("conv_id").orderBy("depth")
+    a, b = (F.bit_xor(h).over(along.rowsBetween(Window.unboundedPreceding, 0)) for h in _hashes(F.col("depth"), F.col("id")))
+    return told.unionByName(starts).select("*", a.alias("a"), b.alias("b"), F.lead("depth").over(along).isNull().alias("last"))
+
+
+def _name(a: Column, b: Column) -> Column:
+    return F.concat_ws("_", a, b)
+
 
+def _in_columns(steps: DataFrame, *more: Column) -> DataFrame:
+    """A row per conversation and block of columns. ``i`` is a step's column; the root stands before the first one."""
+    block = F.greatest(F.floor((F.col("depth") - 1) / COLUMNS), F.lit(0)).cast("int")
+    placed = steps.withColumn("block", block).withColumn("i", F.col("depth") - F.col("block") * COLUMNS)
+    return placed.groupBy("conv_id", "block").agg(*more)
 
-def _node(key: Column, depth: Column) -> Column:
-    """The id of the node ``depth`` columns below the block's first node ``key``."""
-    return F.when(depth == 0, key).otherwise(
-        F.md5(F.concat(key, *[F.when(depth > i, F.col(name)).otherwise("") for i, name in enumerate(NAMES)])))
 
+def _at(i: int, value: Column | str) -> Column:
+    return F.max(F.when(F.col("i") == i, F.col(value) if isinstance(value, str) else value))
 
-def _kept_columns() -> Column:
-    """How many position columns the grouping of a rolled-up row keeps."""
-    return F.lit(COLUMNS) - sum(F.grouping(name).cast("int") for name in NAMES)
 
+def _rolled_up(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """``aggregates`` for every node: the prefixes of each block's columns, with their ``depth`` and ``node``."""
+    kept = F.lit(COLUMNS) - sum(F.grouping(name).cast("int") for name in NAMES)
+    grouped = rows.rollup("key", *NAMES).agg(F.grouping("key").alias("all"), kept.alias("i"), *aggregates)
+    # A block's first node is the last one of the block before, and a conversation that ends early has no further ones.
+    real = (F.col("i") == 0) & (F.col("key.block") == 0) | _pick(1, *NAMES).isNotNull()
+    first = F.col("key.block") * COLUMNS
 
-def _rolled_up(rows: DataFrame, *sums: Column) -> DataFrame:
-    """``sums`` for each block and each prefix of its columns that occurs, with its depth in the block."""
-    grouped = rows.rollup("key", *NAMES).agg(F.grouping("key").alias("all"), _kept_columns().alias("depth"), *sums)
-    last = F.coalesce(*[F.when(F.col("depth") == i + 1, F.col(name)) for i, name in enumerate(NAMES)])
-    return grouped.filter((F.col("all") == 0) & ((F.col("depth") == 0) | last.isNotNull())).drop("all")
+    def node(length: Column) -> Column:
+        turns = [[F.when(length > i, h).otherwise(0) for h in _hashes(first + i + 1, F.col(name))]
+                 for i, name in enumerate(NAMES)]
+        return _name(*[reduce(Column.bitwiseXOR, hashes, F.col(f"key.{side}")) for side, hashes in zip("ab", zip(*turns))])
+
+    return (grouped.filter((F.col("all") == 0) & real).drop("all")
+            .withColumns({"depth": (first + F.col("i")).cast("long"), "node": node(F.col("i")),
+                          "parent": F.when(F.col("i") > 0, node(F.col("i") - 1))}))
+
+
+def _pick(start: int, *names: str) -> Column:
+    """The value of the column that belongs to a grouping's last position."""
+    return F.coalesce(*[F.when(F.col("i") == i, F.col(name)) for i, name in enumerate(names, start)])
 
 
 def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """A row per distinct beginning of a conversation, from the empty one on.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; its other columns
-    are ignored. Turns are ordered by ``turn``, NULL first, equal ones by a hash of role and
-    text; a repeated row is a further turn. A NULL role or text is empty. Rows
-    without ``conv_id`` belong to no conversation. ``conversations`` may name
-    further ones by ``conv_id``, which have no turns. Without any conversation
-    the result is empty.
-
-    Returns ``node`` and ``parent`` (ids; the root's parent is NULL), ``depth``,
-    ``conv_id`` (the smallest that begins this way), ``parent_conv_id``,
+    are ignored. Turns are ordered by ``turn``, NULL first, equal ones by a hash
+    of role and text; a repeated row is a further turn. A NULL role or text is
+    empty. Rows without ``conv_id`` belong to no conversation. ``conversations``
+    may name further ones by ``conv_id``, which have no turns. Without any
+    conversation the result is empty.
+
+    Returns ``node`` and ``parent`` (ids; the root's parent is NULL), ``conv_id``
+    (the smallest that begins this way), ``depth``, ``parent_conv_id``,
     ``n_convs``, ``n_children``, ``n_leaves``, ``saved_tokens`` (words that are
     stored once instead of once per conversation, in the node's subtree) and
     ``ends_sha256`` (of the ids, in order and joined by commas, of the
     conversations that end here).
     """
-    numbered = materialize(_turns(turns), "turns")
-    ids = numbered.select("conv_id")
-    if conversations is not None:
-        further = conversations.filter("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"))
-        ids = ids.unionByName(further)
-    lengths = ids.distinct().join(numbered.groupBy("conv_id").agg(F.count("*").alias("length")), "conv_id", "left")
-    inside = lengths.select("conv_id", F.coalesce("length", F.lit(0)).alias("length"), F.lit(ROOT).alias("key"))
-    longest = numbered.agg(F.max("at")).first()[0] or 0
-    blocks, ends = [], []
-    for block in range(longest // COLUMNS + 1):
-        nodes, inside, ended = _block(numbered, inside, block)
-        blocks.append(nodes)
-        ends.append(ended)
-    trie = _with_subtrees(blocks)
-    above = trie.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    named = trie.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    every_end = ends[0]
-    for more in ends[1:]:
-        every_end = every_end.unionByName(more)
-    return (trie.join(above, "node", "left").join(named, "parent", "left").join(_digests(every_end), "node", "left")
-            .select("node", "parent", "conv_id", "depth", "parent_conv_id", "n_convs",
-                    F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves", "saved_tokens",
+    steps = materialize(_steps(turns, conversations), "turns")
+    before = [F.when(F.col("depth") == 0, F.col(side)).otherwise(F.col(side).bitwiseXOR(h))
+              for side, h in zip("ab", _hashes(F.col("depth"), F.col("id")))]
+    key = F.struct("block", *[F.max(F.when(F.col("i") <= 1, h)).alias(side) for side, h in zip("ab", before)]).alias("key")
+    wide = materialize(_in_columns(steps, key, *[_at(i, "id").alias(name) for i, name in enumerate(NAMES, 1)]), "turn-columns")
+    nodes = materialize(_rolled_up(wide, F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"))
+                        .select("node", "parent", "depth", "conv_id", "n_convs"), "trie-nodes")
+
+    below = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    above = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    nodes = materialize(nodes.join(below, "node", "left").join(above, "parent", "left")
+                        .withColumn("n_children", F.coalesce("n_children", F.lit(0))), "trie-edges")
+    return (nodes.join(_subtrees(steps, wide, nodes), "node")
+            .join(_digests(steps.filter("last").select(_name(F.col("a"), F.col("b")).alias("node"), "conv_id")), "node", "left")
+            .select("node", "parent", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
                     F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256")))
 
 
-def _block(numbered: DataFrame, inside: DataFrame, block: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The nodes of one block of columns, the conversations that go on after it, and those that end in it.
-
-    ``inside`` has the conversations that reach the block, with the node ``key`` in which the last one ended.
-    """
-    first = block * COLUMNS
-    cells = numbered.filter(F.col("at").between(first, first + COLUMNS - 1))
-    wide = cells.groupBy("conv_id").agg(
-        *[F.max(F.when(F.col("at") == first + i, F.col("id"))).alias(name) for i, name in enumerate(NAMES)],
-        *[F.max(F.when(F.col("at") == first + i, F.col("words"))).alias(f"w{i + 1}") for i in range(COLUMNS)])
-    wide = materialize(inside.join(wide, "conv_id", "left"), "turn-columns")
-    words = F.coalesce(*[F.when(F.col("depth") == i + 1, F.col(f"w{i + 1}")) for i in range(COLUMNS)], F.lit(0))
-    nodes = _rolled_up(wide, F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"),
-                       *[F.max(f"w{i + 1}").alias(f"w{i + 1}") for i in range(COLUMNS)])
-    # The block's first node is the last one of the block before.
-    nodes = nodes.filter((F.col("depth") > 0) | F.lit(block == 0))
-    nodes = nodes.select("key", *NAMES, F.col("depth").alias("at"), _node(F.col("key"), F.col("depth")).alias("node"),
-                         F.when(F.col("depth") > 0, _node(F.col("key"), F.col("depth") - 1)).alias("parent"),
-                         (F.col("depth") + first).cast("long").alias("depth"), "conv_id", "n_convs", words.alias("words"))
-    reached = F.least(F.col("length") - first, F.lit(COLUMNS))
-    placed = wide.select("conv_id", "length", _node(F.col("key"), reached).alias("key"))
-    onward = F.col("length") > first + COLUMNS
-    return (materialize(nodes, "trie-nodes"), materialize(placed.filter(onward), "longer-conversations"),
-            placed.filter(~onward).select("conv_id", F.col("key").alias("node")))
-
-
-def _with_subtrees(blocks: list[DataFrame]) -> DataFrame:
-    """All nodes with the leaves and the saved words of their subtrees."""
-    done, below = None, None
-    for nodes in reversed(blocks):
-        # What hangs below a node in the next block is added to the node before the roll-up.
-        if below is None:
-            nodes = nodes.withColumns({"more_leaves": F.lit(None).cast("long"), "more_saved": F.lit(0)})
-        else:
-            nodes = nodes.join(below, "node", "left")
-        inner = nodes.select(F.col("parent").alias("node")).distinct().withColumn("inner", F.lit(True))
-        own = nodes.join(inner, "node", "left").withColumns({
-            "leaves": F.coalesce("more_leaves", F.when(F.col("inner"), 0).otherwise(1)),
-            "saved": (F.col("n_convs") - 1) * F.col("words") + F.coalesce("more_saved", F.lit(0))})
-        sums = _rolled_up(own, F.sum("leaves").cast("long").alias("n_leaves"), F.sum("saved").cast("long").alias("saved_tokens"))
-        sums = materialize(sums.select(_node(F.col("key"), F.col("depth")).alias("node"), "depth", "n_leaves", "saved_tokens"),
-                           "subtrees")
-        whole = nodes.join(sums.drop("depth"), "node").select("node", "parent", "depth", "conv_id", "n_convs",
-                                                              "n_leaves", "saved_tokens")
-        done = whole if done is None else done.unionByName(whole)
-        below = sums.filter("depth = 0").select("node", F.col("n_leaves").alias("more_leaves"),
-                                                F.col("saved_tokens").alias("more_saved"))
-    return materialize(done, "trie")
+def _subtrees(steps: DataFrame, wide: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``(node, n_leaves, saved_tokens)`` of every node's subtree."""
+    owned = nodes.select("node", "conv_id", (F.col("n_children") == 0).alias("leaf"))
+    ways = (steps.select("conv_id", "depth", "words", _name(F.col("a"), F.col("b")).alias("node"))
+            .join(owned, ["node", "conv_id"], "left"))
+    onward = Window.partitionBy("conv_id").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, 0)
+    ways = ways.select("conv_id", "depth", F.max(F.coalesce("leaf", F.lit(False)).cast("long")).over(onward).alias("leaf"),
+                       F.sum(F.when(F.col("leaf").isNull(), F.col("words")).otherwise(0)).over(onward).alias("saved"))
+    names = [f"s{i}" for i in range(COLUMNS + 1)]
+    sums = _in_columns(ways, F.max("leaf").alias("leaf"), *[_at(i, "saved").alias(name) for i, name in enumerate(names)])
+    both = wide.join(sums, ["conv_id", "block"])
+    return (_rolled_up(both, F.sum("leaf").alias("n_leaves"), *[F.sum(name).alias(name) for name in names])
+            .select("node", "n_leaves", _pick(0, *names).alias("saved_tokens")))
 
 
 def _digests(ends: DataFrame) -> DataFrame:
