@@ -7,27 +7,29 @@ signature, one over the wanted similarity on average, and its documents
 part by the tokens they hold there. Nodes that stay large branch again on
 other positions, so a passage that thousands of documents quote separates
 within a few levels, while true near copies keep meeting. Small nodes are
-compared exhaustively, and every document passes on its most similar partners
-and the links of a maximum spanning forest. All links are then confirmed on
-the whole shingle sets, and connected documents form a group. Signatures only
-estimate a similarity, so a node in which a passed-on pair stays in two groups
-is compared again, until every likely pair between its groups is confirmed or
-refused. Nodes too large for one comparison are first cut into blocks; then
-every document outside the node's largest group is compared with all blocks.
+compared exhaustively on the signatures, and whatever these estimates connect,
+with a margin for their error, becomes a family.
+
+Each document then goes to its family once, and the family is compared on the
+whole shingle sets. Only links that join two groups leave a comparison, so what
+it passes on never exceeds its documents, however many pairs are alike or miss
+the similarity by little. Families too large for one comparison are cut into
+blocks; then every document outside the family's largest group is compared with
+all blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.components import connected_components
 from ..session import materialize
-from .texts import mix, packed, shingle_hashes, text_bytes, word_hashes
+from .texts import WORD_PATTERN, mix, packed, shingle_hashes, text_bytes, word_hashes
 
 POSITIONS = 128
 TREES = 10
@@ -36,14 +38,14 @@ SMALL_NODE = 2500
 ANCHORS = 64
 # Four standard deviations of a similarity estimated from the signature.
 MARGIN = 0.15
-# Partners in other groups that a document passes on when a node is first compared again.
-PARTNERS = 16
+# Shingles that are compared at a time.
+BLOCK_SHINGLES = 1 << 20
 
 _rng = np.random.default_rng(20240229)
 MULTIPLY = _rng.integers(1, 2**31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 ADD = _rng.integers(0, 2**32, POSITIONS, dtype=np.uint32)
 
-SKETCH = "id long, n_shingles long, set_a long, set_b long, signature binary"
+SKETCH = "id long, text_hash long, n_shingles long, set_a long, set_b long, signature binary"
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int = 5,
@@ -57,29 +59,52 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75, width: int
 
     A text that is NULL or has no word has an empty set, is linked with
     nothing and stays. So does a row with a NULL id, which gets a NULL
-    component. Rows that repeat an id and a text get equal results.
+    component. Rows that repeat an id and a text get equal results; different
+    texts of one id are documents of their own.
     """
-    base = packed(docs, id_col, text_col, []).select(F.col("id").cast("long").alias("id"), "text")
-    sketches = materialize(base.mapInArrow(lambda batches: _sketch(batches, width), SKETCH), "sketches")
-    sets = sketches.filter("n_shingles > 0 AND id IS NOT NULL")
-    leaders = materialize(sets.groupBy("set_a", "set_b").agg(
-        F.min("id").alias("id"), F.min_by("signature", "id").alias("signature")), "set-leaders")
-    groups = _linked(leaders.select("id", "signature"), base, similarity, width)
-    found = (leaders.join(groups, leaders["id"] == groups["vertex"], "left")
-             .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")))
-    single = (F.col("n_shingles") == 0) | F.col("component_id").isNull()
-    component = F.when(single, F.col("id")).otherwise(F.col("component_id"))
-    return (sketches.join(found, ["set_a", "set_b"], "left")
-            .select("id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
+    found = _grouped(packed(docs, id_col, text_col, []), similarity, width)
+    return found.select("id", "n_shingles", F.coalesce("first.id", "id").alias("component_id")).withColumn(
+        "kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)))
 
 
 def keep_one_of_each_group(docs: DataFrame, similarity: float = 0.75, width: int = 5,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`group_near_duplicates` does not keep."""
-    groups = group_near_duplicates(docs, similarity, width, id_col, text_col)
-    gone = groups.filter("NOT kept").select(F.col("id").alias("_gone")).distinct()
-    return docs.join(gone, F.col(f"`{id_col}`") == F.col("_gone"), "left_anti")
+    """``docs`` with one row of each group that :func:`group_near_duplicates` finds.
+
+    It is the one with the smallest id; of several texts of that id the one with
+    the lowest hash, and of equal rows any. Rows with a NULL id or text, or
+    without words, stay.
+    """
+    given = [F.col(f"`{c}`").isNotNull() for c in (id_col, text_col)]
+    base = packed(docs.filter(given[0] & given[1]), id_col, text_col, [])
+    gone = _grouped(base, similarity, width).filter("id != first.id OR text_hash != first.text_hash")
+    row = ["id", "text_hash"]
+    left = base.join(gone.select(*row).distinct(), row, "left_anti")
+    copy = F.row_number().over(Window.partitionBy(*row).orderBy(F.lit(1)))
+    left = left.withColumn("copy", copy).filter((F.col("copy") == 1) | ~F.col("text").rlike(WORD_PATTERN))
+    return left.select(*[F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns]).unionByName(
+        docs.filter(~(given[0] & given[1])))
+
+
+def _grouped(base: DataFrame, similarity: float, width: int) -> DataFrame:
+    """``(id, text_hash, n_shingles, first)`` for every row; ``first`` is the group's first ``(id, text_hash)``.
+
+    ``first`` is NULL for a row with a NULL id or an empty set.
+    """
+    given = base.select(F.col("id").cast("long").alias("id"), "text_hash", "text")
+    sketches = materialize(given.mapInArrow(lambda batches: _sketch(batches, width), SKETCH), "sketches")
+    sets = sketches.filter("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b").agg(
+        F.min(F.struct("id", "text_hash")).alias("first"), F.min("signature").alias("signature"),
+        F.max("n_shingles").alias("n_shingles"))
+    # The numbers are written, so they stay the same in every later read.
+    sets = materialize(sets.withColumn("vertex", F.monotonically_increasing_id()), "shingle-sets")
+    groups = _linked(sets, given, similarity, width)
+    placed = sets.join(groups, "vertex", "left").select(
+        "set_a", "set_b", "first", F.coalesce("component", "vertex").alias("component"))
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    named = placed.drop("first").join(firsts, "component").select("set_a", "set_b", "first")
+    in_group = F.when(F.col("id").isNotNull() & (F.col("n_shingles") > 0), F.col("first"))
+    return sketches.join(named, ["set_a", "set_b"], "left").select("id", "text_hash", "n_shingles", in_group.alias("first"))
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -92,9 +117,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
             high.append(mix(shingles ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64))
             signatures.append(_signature(shingles).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(np.array(low, np.uint64).view(np.int64)),
+            [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(np.array(low, np.uint64).view(np.int64)),
              pa.array(np.array(high, np.uint64).view(np.int64)), pa.array(signatures, pa.binary())],
-            names=["id", "n_shingles", "set_a", "set_b", "signature"])
+            names=["id", "text_hash", "n_shingles", "set_a", "set_b", "signature"])
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -141,74 +166,74 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, POSITIONS)
 
 
-def _linked(leaders: DataFrame, base: DataFrame, similarity: float, width: int) -> DataFrame:
-    """``(vertex, component)`` of all documents that have a link.
+def _linked(sets: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
+    """``(vertex, component)`` of all sets that have a link."""
+    families = connected_components(_likely_links(sets.select(F.col("vertex").alias("id"), "signature"), similarity))
+    members = (families.select("vertex", F.col("component").alias("family"))
+               .join(sets.select("vertex", "first", "n_shingles"), "vertex"))
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"),
+                                          F.count("*").alias("size"))
+    members = materialize(members.join(sizes, "family"), "families")
+
+    def compared(rows: DataFrame) -> DataFrame:
+        rows = (rows.join(texts, (F.col("first.id") == texts["id"]) & (F.col("first.text_hash") == texts["text_hash"]))
+                .select("part", "vertex", "label", "text").repartition("part").sortWithinPartitions("part", "vertex"))
+        return materialize(rows.mapInArrow(lambda batches: _compare_sets(batches, similarity, width), "a long, b long"),
+                           "links")
+
+    links = compared(_blocks(members))
+    groups = connected_components(links)
+    large = members.filter("blocks > 1")
+    if large.isEmpty():
+        return groups
+    return connected_components(links.unionByName(compared(_block_pairs(large, groups))))
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Families as parts of bounded size: ``part``, ``vertex`` and its ``label``, and what else ``members`` has.
 
-    The first pairs of a node connect all that its estimates connect. If they
-    end up in one group each, no other pair of the node can join two groups.
+    Each block of a large family also holds the family's anchors, the same few
+    documents in all blocks, which tie the blocks together.
     """
+    draw = F.xxhash64("vertex", "family")
+    own = members.withColumn("block", F.pmod(draw, "blocks"))
+    drawn = F.pmod(F.xxhash64("family", "vertex"), F.ceil(F.col("size") / ANCHORS)) == 0
+    anchors = members.filter((F.col("blocks") > 1) & drawn).withColumn("block", _each("blocks"))
+    return own.unionByName(anchors).withColumns({"part": F.xxhash64("family", "block"), "label": F.col("vertex")})
+
+
+def _each(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+
+def _block_pairs(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every document outside its family's largest group with all of the family's blocks, as :func:`_blocks` gives them."""
+    placed = (members.join(groups, "vertex", "left").withColumn("label", F.coalesce("component", "vertex"))
+              .drop("component"))
+    counts = placed.groupBy("family", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    main = counts.groupBy("family").agg(F.max(F.struct("n", "label", "shingles")).alias("main"),
+                                        F.sum("shingles").alias("all"))
+    rest = F.col("all") - F.col("main.shingles")
+    main = main.filter(rest > 0).select("family", F.col("main.label").alias("largest"),
+                                        F.ceil(rest / BLOCK_SHINGLES).alias("asking_blocks"))
+    placed = materialize(placed.join(main, "family"), "family-groups")
+    draw = F.xxhash64("vertex", "family")
+    asking = placed.filter("label != largest").withColumns({"from": F.pmod(draw, "asking_blocks"), "to": _each("blocks")})
+    asked = placed.withColumn("to", F.pmod(draw, "blocks")).withColumn("from", _each("asking_blocks"))
+    return asking.unionByName(asked).withColumn("part", F.xxhash64("family", "from", "to"))
+
+
+def _likely_links(leaders: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)`` that connect all whose estimated similarity is within the margin, in any node."""
     nodes, large = _nodes(leaders, similarity)
-    compared = nodes if large is None else nodes.unionByName(_blocks(large))
-    rows = (compared.join(leaders, "id").select("node", "id", "signature")
+    rows = (nodes.join(leaders, "id").select("node", "id", "signature")
             .repartition("node").sortWithinPartitions("node", "id"))
-    least = similarity - MARGIN
-    pairs = materialize(rows.mapInArrow(lambda batches: _compare_nodes(batches, least), "node long, a long, b long"),
-                        "candidate-pairs")
-    tried = pairs.select("a", "b").distinct()
-    links = _confirmed(tried, base, similarity, width)
-    groups = connected_components(links)
-    refused = pairs.join(links, ["a", "b"], "left_anti")
-    apart = _with_component(_with_component(refused, groups, "a"), groups, "b").filter("component_a != component_b")
-    nodes = nodes.join(apart.select("node").distinct(), "node", "left_semi")
+    links = rows.mapInArrow(lambda batches: _compare_signatures(batches, similarity - MARGIN), "a long, b long")
     if large is not None:
-        nodes = nodes.unionByName(large.select("node", "id"))
-    nodes = materialize(nodes, "open-nodes")
-    partners = PARTNERS
-    while not nodes.isEmpty():
-        found = _pairs_between_groups(nodes, groups, leaders, least, partners)
-        fresh = materialize(found.select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
-        tried = tried.unionByName(fresh)
-        links = links.unionByName(_confirmed(fresh, base, similarity, width))
-        groups = connected_components(links)
-        nodes = nodes.join(found.filter("more").select("node").distinct(), "node", "left_semi")
-        partners *= 16
-    return groups
-
-
-def _with_component(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
-    """``rows`` with the component of the document in ``column``, itself if it has no link."""
-    named = groups.select(F.col("vertex").alias(column), F.col("component").alias("_component"))
-    return (rows.join(named, column, "left")
-            .withColumn(f"component_{column}", F.coalesce("_component", column)).drop("_component"))
-
-
-def _pairs_between_groups(nodes: DataFrame, groups: DataFrame, leaders: DataFrame, least: float,
-                          partners: int) -> DataFrame:
-    """``(node, a, b, more)``: likely pairs of each node whose documents are in different groups.
-
-    One of the two is always outside the node's largest group, so only those
-    documents look for partners. Each passes on its ``partners`` most similar
-    ones, and ``more`` tells that it has others. In a large node both sides are
-    dealt into blocks, and every pair of blocks is a comparison of its own.
-    """
-    placed = materialize(_with_component(nodes, groups, "id"), "node-groups")
-    counts = placed.groupBy("node", "component_id").agg(F.count("*").alias("size"))
-    main = counts.groupBy("node").agg(F.max(F.struct("size", "component_id")).alias("main"), F.sum("size").alias("all"))
-    blocks = lambda size: F.when(size <= SMALL_NODE, F.lit(1).cast("long")).otherwise(F.ceil(size / (SMALL_NODE // 2)))
-    each = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
-    main = main.filter(F.col("all") > F.col("main.size")).select(
-        "node", F.col("main.component_id").alias("largest"), blocks(F.col("all")).alias("blocks"),
-        blocks(F.col("all") - F.col("main.size")).alias("asking_blocks"))
-    placed, draw = placed.join(main, "node"), F.xxhash64("id", "node")
-    asking = placed.filter("component_id != largest").select(
-        "*", F.lit(True).alias("asks"), F.pmod(draw, "asking_blocks").alias("from"), each(F.col("blocks")).alias("to"))
-    asked = placed.select(
-        "*", F.lit(False).alias("asks"), each(F.col("asking_blocks")).alias("from"), F.pmod(draw, "blocks").alias("to"))
-    rows = asking.unionByName(asked).withColumn("part", F.xxhash64("node", "from", "to"))
-    rows = (rows.join(leaders, "id").select("part", "node", "id", "component_id", "asks", "signature")
-            .repartition("part").sortWithinPartitions("part", "id"))
-    return materialize(rows.mapInArrow(lambda batches: _compare_groups(batches, least, partners),
-                                       "node long, a long, b long, more boolean"), "candidate-pairs")
+        # Documents that six shared tokens did not part are alike throughout.
+        lowest = large.groupBy("node").agg(F.min("id").alias("a"))
+        links = links.unionByName(large.join(lowest, "node").select("a", F.col("id").alias("b")))
+    return materialize(links, "likely-links")
 
 
 def _nodes(leaders: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame | None]:
@@ -237,20 +262,6 @@ def _nodes(leaders: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame
     return materialize(nodes.select(F.xxhash64("ids").alias("node"), F.explode("ids").alias("id")), "nodes"), rest
 
 
-def _blocks(large: DataFrame) -> DataFrame:
-    """Split nodes that six shared tokens did not part into blocks of bounded size.
-
-    Such documents are alike throughout. Each block also holds the node's
-    anchors, the same few documents in all blocks, which tie the blocks together.
-    """
-    blocks = F.ceil(F.col("size") / (SMALL_NODE // 2))
-    draw = F.xxhash64("node", "id")
-    own = large.select("node", "id", F.pmod(draw, blocks).alias("block"))
-    anchors = (large.filter(F.pmod(F.xxhash64("id", "node"), F.ceil(F.col("size") / ANCHORS)) == 0)
-               .select("node", "id", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block")))
-    return own.unionByName(anchors).select(F.xxhash64("node", "block").alias("node"), "id")
-
-
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """The rows of each key, from batches sorted by it; only one key's rows are held over."""
     held: list[pa.RecordBatch] = []
@@ -271,114 +282,73 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _compare_signatures(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    wanted = int(np.ceil(least * POSITIONS))
     for group in _groups(batches, "node"):
+        # The last byte of each token is enough to compare.
+        tokens = np.ascontiguousarray(_matrix(group.column("signature").combine_chunks()).astype(np.uint8))
         ids = group.column("id").to_numpy()
-        signatures = _matrix(group.column("signature").combine_chunks())
-        left, right = _best_links(signatures, least)
-        if len(left):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(left), group.column("node")[0].as_py())), pa.array(np.minimum(ids[left], ids[right])),
-                 pa.array(np.maximum(ids[left], ids[right]))], names=["node", "a", "b"])
+        yield _links(ids, _joining(np.arange(len(ids)), lambda i: _agreeing(tokens, tokens[i]) >= wanted))
 
 
-def _compare_groups(batches: Iterator[pa.RecordBatch], least: float, partners: int) -> Iterator[pa.RecordBatch]:
-    wanted = int(np.ceil(least * POSITIONS))
+def _compare_sets(batches: Iterator[pa.RecordBatch], similarity: float, width: int) -> Iterator[pa.RecordBatch]:
     for group in _groups(batches, "part"):
-        ids, own = group.column("id").to_numpy(), group.column("component_id").to_numpy()
-        tokens = _matrix(group.column("signature").combine_chunks()).astype(np.uint8)
-        asks = group.column("asks").to_numpy()
-        others, other_ids, other_own = tokens[~asks], ids[~asks], own[~asks]
-        left, right, more = [], [], []
-        for i in np.flatnonzero(asks):
-            alike = _agreeing(others, tokens[i])
-            near = np.flatnonzero((alike >= wanted) & (other_own != own[i]))
-            more.append(np.full(min(len(near), partners), len(near) > partners))
-            if len(near) > partners:
-                near = near[np.argsort(alike[near])[-partners:]]
-            left.append(np.full(len(near), ids[i]))
-            right.append(other_ids[near])
-        if sum(map(len, left)):
-            left, right = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(left), group.column("node")[0].as_py())), pa.array(np.minimum(left, right)),
-                 pa.array(np.maximum(left, right)), pa.array(np.concatenate(more))], names=["node", "a", "b", "more"])
+        # A document that stands in the input twice, or as an anchor too, is compared once.
+        ids, rows = np.unique(group.column("vertex").to_numpy(), return_index=True)
+        labels = np.unique(group.column("label").to_numpy()[rows], return_inverse=True)[1]
+        if len(ids) > 1 and labels.any():
+            texts = text_bytes(group.column("text").take(pa.array(rows)).combine_chunks())
+            sets = [np.unique(shingle_hashes(word_hashes(data), width)) for data in texts]
+            yield _links(ids, _joining(labels, _sharing(sets, round(100 * similarity))))
 
 
-def _agreeing(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """On how many positions each row of one-byte tokens agrees with ``row``, summed eight at a time."""
-    sums = (tokens == row).view(np.uint64).sum(axis=1, dtype=np.uint64)
-    return (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
+def _links(ids: np.ndarray, pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    left, right = np.array(pairs, np.int64).reshape(-1, 2).T
+    return pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], names=["a", "b"])
 
 
-def _best_links(signatures: np.ndarray, least: float, partners: int = 2) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs: each row's one or two most similar partners and a maximum spanning forest.
+def _joining(labels: np.ndarray, near: Callable[[int], np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs that join groups until no two near rows are in different ones.
 
-    The forest connects whatever the estimates connect at any threshold from
-    ``least`` on.
+    ``labels`` numbers the group of each row, and ``near`` tells which rows a row
+    is near to. Of two rows in different groups one is outside the largest group,
+    so only those need to look.
     """
-    count, wanted = len(signatures), int(np.ceil(least * POSITIONS))
-    if count == 2:
-        found = np.array([0] if (signatures[0] == signatures[1]).sum() >= wanted else [], np.int64)
-        return found, found + 1
-    # The last byte of each token is enough to compare.
-    tokens = np.ascontiguousarray(signatures.astype(np.uint8))
-    alike = np.empty((count, count), np.uint8)
-    for i in range(count):
-        alike[i] = _agreeing(tokens, tokens[i])
-    np.fill_diagonal(alike, 0)
-    likely = np.flatnonzero(alike.max(axis=1) >= wanted)
-    if not len(likely):
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    if len(likely) < count:
-        left, right = _best_links(signatures[likely], least, partners)
-        return likely[left], likely[right]
-    first = alike.argmax(axis=1)
-    left, right = [np.arange(count)], [first]
-    if partners > 1:
-        rest = alike.copy()
-        rest[np.arange(count), first] = 0
-        left.append(np.arange(count))
-        right.append(rest.argmax(axis=1))
-    # Prim's algorithm: the outside row most similar to the tree joins it next.
-    reach, via, outside = alike[0].astype(np.int16), np.zeros(count, np.int64), np.ones(count, bool)
-    outside[0] = False
-    for _ in range(count - 1):
-        new = int(np.argmax(np.where(outside, reach, -1)))
-        left.append(np.array([new]))
-        right.append(via[new:new + 1].copy())
-        outside[new] = False
-        closer = alike[new] > reach
-        reach[closer], via[closer] = alike[new][closer], new
-    left, right = np.concatenate(left), np.concatenate(right)
-    strong = alike[left, right] >= wanted
-    return left[strong], right[strong]
-
-
-def _confirmed(pairs: DataFrame, base: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The pairs whose whole shingle sets reach the similarity."""
-    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
-    texts = (ends.join(base, "id")
-             .select("a", "b", "id", "text").repartition("a", "b").sortWithinPartitions("a", "b", "id"))
-    return materialize(texts.mapInArrow(lambda batches: _confirm(batches, similarity, width), "a long, b long"),
-                       "confirmed-links")
-
-
-def _confirm(batches: Iterator[pa.RecordBatch], similarity: float, width: int) -> Iterator[pa.RecordBatch]:
-    # Pairs come sorted, so the set of the document they share is computed once.
-    last: dict[int, np.ndarray] = {}
-    pair, hundredths = None, round(100 * similarity)
-    for batch in batches:
-        left, right = [], []
-        for a, b, i, data in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(),
-                                 batch.column("id").to_pylist(), text_bytes(batch.column("text"))):
-            if i not in last:
-                last = {k: v for k, v in last.items() if k == a}
-                last[i] = np.unique(shingle_hashes(word_hashes(data), width))
-            if i == b and pair != (a, b) and a in last:
-                pair = (a, b)
-                common = len(np.intersect1d(last[a], last[b], assume_unique=True))
-                if 100 * common >= hundredths * (len(last[a]) + len(last[b]) - common):
-                    left.append(a)
-                    right.append(b)
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], names=["a", "b"])
+    labels, asked, pairs = labels.copy(), np.zeros(len(labels), bool), []
+    waiting = labels != np.bincount(labels).argmax()
+    while waiting.any():
+        i = int(waiting.argmax())
+        asked[i] = True
+        others = np.flatnonzero(near(i) & (labels != labels[i]))
+        if len(others):
+            joined, first = np.unique(labels[others], return_index=True)
+            pairs += [(i, int(j)) for j in others[first]]
+            labels[np.isin(labels, joined)] = labels[i]
+            waiting = ~asked & (labels != np.bincount(labels).argmax())
+        else:
+            waiting[i] = False
+    return pairs
+
+
+def _sharing(sets: list[np.ndarray], hundredths: int) -> Callable[[int], np.ndarray]:
+    """A function that tells which sets reach the similarity to the i-th one, from lists of the sets that hold each member."""
+    sizes = np.array([len(s) for s in sets])
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    members = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(members, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(members))])
+
+    def near(i: int) -> np.ndarray:
+        own = members[ends[i]:ends[i + 1]]
+        counts = starts[own + 1] - starts[own]
+        at = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(holders[at], minlength=len(sets))
+        return 100 * shared >= hundredths * (sizes + sizes[i] - shared)
+
+    return near
+
+
+def _agreeing(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """On how many positions each row of one-byte tokens agrees with ``row``, summed eight at a time."""
+    sums = (tokens == row).view(np.uint64).sum(axis=1, dtype=np.uint64)
+    return (sums * np.uint64(0x0101010101010101)) >> np.uint64(56)
