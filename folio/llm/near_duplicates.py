@@ -40,6 +40,8 @@ ANCHORS = 64
 MARGIN = 0.15
 # Shingles that are compared at a time.
 BLOCK_SHINGLES = 1 << 20
+# Up to so many rows, of 40 bytes each, the members of families are sent to the texts; beyond, both are shuffled.
+SENT_ROWS = 500_000
 
 _rng = np.random.default_rng(20240229)
 MULTIPLY = _rng.integers(1, 2**31, POSITIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -176,6 +178,9 @@ def _linked(sets: DataFrame, texts: DataFrame, similarity: float, width: int) ->
     members = materialize(members.join(sizes, "family"), "families")
 
     def compared(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows.select("part", "vertex", "label", "first"), "family-parts")
+        if rows.count() <= SENT_ROWS:
+            rows = F.broadcast(rows)
         rows = (rows.join(texts, (F.col("first.id") == texts["id"]) & (F.col("first.text_hash") == texts["text_hash"]))
                 .select("part", "vertex", "label", "text").repartition("part").sortWithinPartitions("part", "vertex"))
         return materialize(rows.mapInArrow(lambda batches: _compare_sets(batches, similarity, width), "a long, b long"),

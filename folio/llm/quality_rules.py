@@ -48,8 +48,8 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Repeated windows are neighbours once the window hashes are sorted. Each
     hash gives up its last bits to the window's position, so the sorted
-    numbers say where the repeats are, in time that hardly grows faster
-    than the text.
+    numbers say where repeats may be, in time that hardly grows faster than
+    the text. The whole hashes of these windows then tell which are repeats.
     """
     words = F.filter(F.split(F.translate("text", BLANKS, " " * len(BLANKS)), " "), lambda w: w != "")
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
@@ -69,10 +69,17 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Two numbers with equal upper bits differ by no more than the lower bits can hold.
     near = lambda a, b: F.coalesce(a.bitwiseXOR(b) <= F.col("low_bits"), F.lit(False)) & F.coalesce(
         a.bitwiseXOR(b) >= 0, F.lit(False))
-    repeated = placed.select("id", *[c for c in COUNTS if c != "n_repeat_words"], F.sort_array(F.transform(
+    others = [c for c in COUNTS if c != "n_repeat_words"]
+    likely = placed.select("id", *others, "windows", F.transform(
         F.filter("sorted", lambda x, i: near(x, F.get("sorted", i + 1)) | (
             (i > 0) & near(x, F.get("sorted", F.greatest(i - 1, F.lit(0)))))),
-        lambda x: x.bitwiseAND(F.col("low_bits")))).alias("at"))
+        lambda x: x.bitwiseAND(F.col("low_bits")).cast("int")).alias("likely"))
+    hashed = likely.select("id", *others, F.sort_array(F.transform(
+        "likely", lambda i: F.struct(F.get("windows", i).alias("h"), i.cast("long").alias("i")))).alias("hashed"))
+    same = lambda x, i: F.coalesce(x["h"] == F.get("hashed", i)["h"], F.lit(False))
+    repeated = hashed.select("id", *others, F.sort_array(F.transform(
+        F.filter("hashed", lambda x, i: same(x, i + 1) | ((i > 0) & same(x, F.greatest(i - 1, F.lit(0))))),
+        lambda x: x["i"])).alias("at"))
     fresh = F.transform("at", lambda x, i: F.when(i == 0, F.lit(WINDOW).cast("long")).otherwise(
         F.least(F.lit(WINDOW).cast("long"), x - F.get("at", F.greatest(i - 1, F.lit(0))))))
     covered = F.coalesce(F.aggregate(fresh, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0).cast("long"))

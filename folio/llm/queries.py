@@ -29,15 +29,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of their edited forms.
 
     For every document whose id is divisible by 100, ``n_within`` counts the
-    documents, itself included, within the search radius of its fingerprint,
-    and ``within`` lists their fingerprints.
+    documents, itself included, within the search radius of its fingerprint.
     """
     found = simhash.materialize(
         simhash.fingerprint_documents(table(spark, folder, "documents")), "document-fingerprints")
-    asked = found.filter("id % 100 = 0").select("id", "fingerprint")
-    counts = simhash.count_within_radius(asked, found)
-    near = asked.join(counts, "fingerprint").select("id", "n_within", "within").distinct()
-    return found.join(near, "id", "left").withColumnRenamed("id", "doc_id")
+    is_asked = F.col("id") % 100 == 0
+    counts = simhash.count_within_radius(found.filter(is_asked), found)
+    return (found.join(counts, "fingerprint", "left")
+            .select(F.col("id").alias("doc_id"), *found.columns[1:], F.when(is_asked, F.col("n_within")).alias("n_within")))
 
 
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -129,37 +129,38 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .unionByName(pairs.mapInArrow(link, COLUMNS + EDGES).select(*columns)))
 
 
-def _blocks(fingerprints: DataFrame) -> DataFrame:
-    """A row per fingerprint and block table: ``(fingerprint, .., blocks, at, block)``."""
+def _blocks(fingerprint: str) -> Column:
+    """The blocks of a fingerprint as numbers."""
     width = BITS // 4 // BLOCKS
-    blocks = F.array(*[F.conv(F.substring("fingerprint", 1 + i * width, width), 16, 10).cast("long")
-                       for i in range(BLOCKS)])
-    return fingerprints.withColumn("blocks", blocks).select("*", F.posexplode("blocks").alias("at", "block"))
+    return F.array(*[F.conv(F.substring(fingerprint, 1 + i * width, width), 16, 10).cast("long") for i in range(BLOCKS)])
 
 
 def find_within_radius(queries: DataFrame, fingerprints: DataFrame) -> DataFrame:
     """For each distinct ``fingerprint`` of ``queries`` those of ``fingerprints`` within ``RADIUS`` bits.
 
     Returns ``(fingerprint, other, copies)``, where ``copies`` counts the rows
-    that have the fingerprint ``other``. Equal fingerprints are compared once,
-    and a pair that meets in several tables is found in the first one only.
+    that have the fingerprint ``other``. Equal fingerprints are compared once.
+    The block tables hold only a block and the fingerprint's number; the bits
+    are compared for the pairs that meet.
     """
-    copies = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    table = _blocks(copies).select(F.col("fingerprint").alias("other"), "copies", F.col("blocks").alias("others"),
-                                   "at", "block")
+    # The numbers are written, so they stay the same in every later read.
+    others = materialize(fingerprints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+                         .withColumn("other_no", F.monotonically_increasing_id()), "distinct-fingerprints")
+    asked = materialize(queries.select("fingerprint").distinct().withColumn("no", F.monotonically_increasing_id()),
+                        "asked-fingerprints")
+    table = others.select("other_no", F.posexplode(_blocks("fingerprint")).alias("at", "block"))
     turned = F.array(*[F.lit(bit).cast("long") for bit in (0, *(1 << i for i in range(BITS // BLOCKS)))])
-    asked = (_blocks(queries.select("fingerprint").distinct()).withColumn("turned", F.explode(turned))
-             .withColumn("block", F.col("block").bitwiseXOR(F.col("turned"))))
-    differ = F.zip_with("blocks", "others", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    first = F.array_position(F.transform(differ, lambda bits: bits <= 1), True) == F.col("at") + 1
+    keys = (asked.select("no", F.posexplode(_blocks("fingerprint")).alias("at", "block"))
+            .select("no", "at", "block", F.explode(turned).alias("turned"))
+            .select("no", "at", F.col("block").bitwiseXOR(F.col("turned")).alias("block")))
+    # Each asked fingerprint has hundreds of rows here; written, their size is known to the join.
+    met = materialize(keys, "asked-blocks").join(table, ["at", "block"]).select("no", "other_no").distinct()
+    pairs = (met.join(asked, "no").join(others.withColumnRenamed("fingerprint", "other"), "other_no"))
+    differ = F.zip_with(_blocks("fingerprint"), _blocks("other"), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     near = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits) <= RADIUS
-    return asked.join(table, ["at", "block"]).filter(first & near).select("fingerprint", "other", "copies")
+    return pairs.filter(near).select("fingerprint", "other", "copies")
 
 
 def count_within_radius(queries: DataFrame, fingerprints: DataFrame) -> DataFrame:
-    """``(fingerprint, n_within, within)``: how many rows :func:`find_within_radius` finds, and their fingerprints.
-
-    ``within`` lists the distinct fingerprints in order, separated by commas.
-    """
-    return find_within_radius(queries, fingerprints).groupBy("fingerprint").agg(
-        F.sum("copies").alias("n_within"), F.array_join(F.sort_array(F.collect_list("other")), ",").alias("within"))
+    """``(fingerprint, n_within)``: how many rows :func:`find_within_radius` finds."""
+    return find_within_radius(queries, fingerprints).groupBy("fingerprint").agg(F.sum("copies").alias("n_within"))
