@@ -22,6 +22,7 @@ from .operators import graph as graph_ops
 from .operators import ingest
 from .operators import load as load_ops
 from .operators import maintenance
+from .operators import related_books as related
 from .operators import search as search_ops
 from .operators import validate as validate_ops
 from .plans import benchmark
@@ -531,3 +532,11 @@ def author_network(spark: SparkSession, data_dir: str) -> DataFrame:
     graph_ops.write_graph(_cat(spark, data_dir), root)
     stored = graph_ops.read_graph(spark, root)
     return network.author_network(stored["Author"], stored["edges"])
+
+
+def related_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five books most related to each one by shared authors and subjects, read from the stored graph."""
+    root = scratch_path(spark, "graph")
+    graph_ops.write_graph(_cat(spark, data_dir), root)
+    stored = graph_ops.read_graph(spark, root)
+    return related.related_books(stored["Book"], stored["edges"])
