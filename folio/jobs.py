@@ -19,7 +19,7 @@ from .functions.sequence import with_dense_sequence
 from .operators import author_network as network
 from .operators import catalog_load, crawl_reports, entity_merge
 from .operators import graph as graph_ops
-from .operators import ingest
+from .operators import ingest, linkage
 from .operators import load as load_ops
 from .operators import maintenance
 from .operators import related_books as related
@@ -540,3 +540,28 @@ def related_books(spark: SparkSession, data_dir: str) -> DataFrame:
     graph_ops.write_graph(_cat(spark, data_dir), root)
     stored = graph_ops.read_graph(spark, root)
     return related.related_books(stored["Book"], stored["edges"])
+
+
+def match_without_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The library edition that every crawled volume most probably is, told by what describes the book.
+
+    Volumes without ISBN-13 are written enriched from their edition, and a
+    table beside them counts how many links of the others were right.
+    """
+    latest = F.max_by(F.struct("*"), "seq").alias("latest")
+    records = ingest.flatten_volumes(_items(spark, data_dir)).groupBy("google_books_id").agg(latest).select("latest.*")
+    records = materialize(records.withColumn("no", F.monotonically_increasing_id()), "latest-volumes")
+    latest = F.max_by(F.struct("*"), F.struct("fetched_at", "request_isbn")).alias("latest")
+    editions = materialize(ingest.flatten_editions(_editions(spark, data_dir)).groupBy("isbn").agg(latest)
+                           .select("latest.*"), "latest-editions")
+    year = F.regexp_extract("published_year", r"\d{4}", 0).try_cast("int")
+    found = linkage.link_records(
+        records.withColumnsRenamed({"published_year": "year", "page_count": "pages"}),
+        editions.withColumns({"authors": F.col("authors.name"), "year": year, "pages": F.col("page_count")}))
+    linked = materialize(records.join(found.withColumnRenamed("isbn", "linked_isbn"), "no", "left"), "linked-volumes")
+
+    offered = editions.select(F.col("isbn").alias("linked_isbn"), F.struct(*ingest.EDITION_FIELDS).alias("_edition"))
+    without = linked.filter("isbn_13 IS NULL").join(offered, "linked_isbn", "left")
+    ingest.overlay_edition(without).write.parquet(scratch_path(spark, "volumes-enriched-by-link"))
+    linkage.link_quality(linked, editions).write.parquet(scratch_path(spark, "link-quality"))
+    return linked.select("google_books_id", "isbn_13", "linked_isbn", "probability")

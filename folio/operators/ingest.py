@@ -278,13 +278,18 @@ def enrich_records(records: DataFrame, flat_editions: DataFrame, bucket_seconds:
     Without a usable edition the record is unchanged, with no subjects and
     no ebook URL.
     """
-    if mode not in ("overwrite", "coalesce"):
-        raise ValueError(f"unknown enrichment mode {mode!r}")
     editions = flat_editions.select(
         "isbn", "fetched_at", "request_isbn",
         F.struct(*EDITION_FIELDS).alias("_edition")).withColumnRenamed("isbn", "isbn_13")
     joined = next_at_or_after(records, editions, "isbn_13", "fetched_at", "fetched_at",
                               "request_isbn", "_edition", bucket_seconds)
+    return overlay_edition(joined, mode)
+
+
+def overlay_edition(joined: DataFrame, mode: str = "overwrite") -> DataFrame:
+    """Volume records with the edition in their column ``_edition`` laid over them, as in :func:`enrich_records`."""
+    if mode not in ("overwrite", "coalesce"):
+        raise ValueError(f"unknown enrichment mode {mode!r}")
     use = F.coalesce(F.col("_edition.parse_ok"), F.lit(False))
     ed = lambda name: F.col(f"_edition.{name}")
     out = joined.withColumn("enriched", use)
