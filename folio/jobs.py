@@ -9,6 +9,7 @@ returns what it wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import reduce
 
@@ -24,13 +25,14 @@ from .operators import load as load_ops
 from .operators import maintenance
 from .operators import related_books as related
 from .operators import search as search_ops
+from .operators import stored_views
 from .operators import validate as validate_ops
 from .plans import benchmark
 from .plans import relational as rel
 from .plans import views
 from .plans.agreement import relational_graph_agreement as _agreement
 from .session import checkpoint_root, materialize, scratch_path
-from .sources.tables import read_catalog, scan_table
+from .sources.tables import Catalog, read_catalog, scan_table
 from .streaming import ingest_stream as streams
 
 
@@ -517,13 +519,27 @@ def refresh_title_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_new_pages(spark: SparkSession, data_dir: str,
                    until: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
     """Load the pages landed before ``until``, then all others; report both loads per table."""
-    root = scratch_path(spark, "growing-catalog")
+    loads = _two_loads(spark, data_dir, scratch_path(spark, "growing-catalog"), until)
+    return reduce(DataFrame.unionByName, [
+        catalog_load.count_changes(before, after).select(F.lit(load).alias("load"), "*") for load, before, after in loads])
+
+
+def _two_loads(spark: SparkSession, data_dir: str, root: str,
+               until: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> Iterator[tuple[int, Catalog, Catalog]]:
+    """Load the pages landed before ``until``, then all others; the catalog before and after each load."""
     pages, responses = scan_table(spark, data_dir, "volume_pages"), scan_table(spark, data_dir, "edition_responses")
-    reports = []
     for load, landed in enumerate([pages.filter(F.col("fetched_at") < F.lit(until)), pages], 1):
-        before, after = catalog_load.load_new_pages(spark, landed, responses, _cat(spark, data_dir), root)
-        reports.append(catalog_load.count_changes(before, after).select(F.lit(load).alias("load"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+        yield load, *catalog_load.load_new_pages(spark, landed, responses, _cat(spark, data_dir), root)
+
+
+def refresh_book_views(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the book views under ``root``, refresh them after each of two loads, and return what changed in them."""
+    root = root or scratch_path(spark, "book-views")
+    stored_views.store_views(_cat(spark, data_dir), root)
+    loads = _two_loads(spark, data_dir, f"{root}/catalog")
+    return reduce(DataFrame.unionByName, [
+        stored_views.refresh_views(before, after, root).select(F.lit(load).alias("load"), "*")
+        for load, before, after in loads])
 
 
 def author_network(spark: SparkSession, data_dir: str) -> DataFrame:
