@@ -25,7 +25,7 @@ from .operators import load as load_ops
 from .operators import maintenance
 from .operators import related_books as related
 from .operators import search as search_ops
-from .operators import stored_views
+from .operators import stored_views, text_index
 from .operators import validate as validate_ops
 from .plans import benchmark
 from .plans import relational as rel
@@ -581,3 +581,21 @@ def match_without_isbn(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.overlay_edition(without).write.parquet(scratch_path(spark, "volumes-enriched-by-link"))
     linkage.link_quality(linked, editions).write.parquet(scratch_path(spark, "link-quality"))
     return linked.select("google_books_id", "isbn_13", "linked_isbn", "probability")
+
+
+def search_phrases(spark: SparkSession, data_dir: str,
+                   phrases: tuple[str, ...] = ("python programming", "the amber lantern", "and the and"),
+                   near: tuple[tuple[str, int], ...] = (("data clerk", 5),)) -> DataFrame:
+    """Store where every term of titles, subtitles and descriptions stands, and find phrases and close words."""
+    index = search_ops.write_postings(text_index.build_positions(_cat(spark, data_dir).book), scratch_path(spark, "positions"))
+    return text_index.search_phrases(index, phrases, near)
+
+
+def search_misspelled(spark: SparkSession, data_dir: str, queries: tuple[str, ...] = (
+        "pyhton programing", "clrek", "amber lantrn", "histroy")) -> DataFrame:
+    """Store the title index with an index of spellings, and find books by misspelled queries."""
+    postings = build_postings(spark, data_dir)
+    spellings = text_index.build_spellings(postings)
+    path = scratch_path(spark, "spellings")
+    spellings.repartitionByRange("part").sortWithinPartitions("part").write.parquet(path)
+    return text_index.search_misspelled(spark.read.parquet(path), postings, _cat(spark, data_dir).book, queries)
