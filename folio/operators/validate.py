@@ -119,12 +119,15 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame) -> DataFrame
     A candidate whose ISBN-13 belongs to a stored or earlier created book is
     an update; otherwise it is rejected when its ISBN-10 or volume id belongs
     to such a book, and creates a book if not. Rejections chain (B losing to A
-    frees B's other keys for C), so the decision runs in rounds: each round
-    settles every candidate that is the earliest unresolved one among all
-    unresolved candidates sharing any of its three keys, plus every later
-    candidate of a group whose book now exists. Each round is a few keyed
-    aggregations and joins; the first rounds settle nearly everything and
-    later rounds touch only the conflicting remainder and the books it meets.
+    frees B's other keys for C), so the decision runs in rounds. A round rejects,
+    in every group of one ISBN-13 without a book, all candidates before the
+    first one whose keys are free, since none of them can create the group's
+    book. That first one creates it if it is the earliest unresolved candidate
+    with any of its keys, and the later ones of its group are then updates. So
+    repeats of one record never take a round each, only a chain of records that
+    free each other's keys does. Each round is a few keyed aggregations and
+    joins; the first rounds settle nearly everything and later rounds touch
+    only the conflicting remainder and the books it meets.
 
     ``candidates`` has ``seq, isbn_13, isbn_10, google_books_id``; returns
     ``(seq, isbn_13, outcome)``.
@@ -140,18 +143,20 @@ def validate_unique(candidates: DataFrame, stored_books: DataFrame) -> DataFrame
         groups = news.select("_x").distinct()
         updates = pending.join(groups, "_x", "left_semi").select("seq", F.lit("update").alias("outcome"))
         open_ = pending.join(groups, "_x", "left_anti")
-        first_in_group = open_.groupBy("_x").agg(F.min("seq").alias("_first"))
+        taken_a = news.filter(F.col("_a").isNotNull()).select("_a").distinct().withColumn("_ta", F.lit(True))
+        taken_g = news.filter(F.col("_g").isNotNull()).select("_g").distinct().withColumn("_tg", F.lit(True))
+        open_ = (open_.join(taken_a, "_a", "left").join(taken_g, "_g", "left")
+                 .withColumn("_clash", F.coalesce("_ta", "_tg", F.lit(False))).drop("_ta", "_tg"))
+        first_free = open_.groupBy("_x").agg(F.min(F.when(~F.col("_clash"), F.col("seq"))).alias("_free"))
+        open_ = materialize(open_.join(first_free, "_x"), "unique-open")
+        lost = F.col("_clash") & (F.col("_free").isNull() | (F.col("seq") < F.col("_free")))
+        rejected = open_.filter(lost).select("seq", F.lit("rejected").alias("outcome"))
+        open_ = open_.filter(~lost)
         first_on_a = (open_.filter(F.col("_a").isNotNull()).groupBy("_a")
                       .agg(F.min("seq").alias("_first_a")))
         first_on_g = (open_.filter(F.col("_g").isNotNull()).groupBy("_g")
                       .agg(F.min("seq").alias("_first_g")))
-        taken_a = news.filter(F.col("_a").isNotNull()).select("_a").distinct().withColumn("_ta", F.lit(True))
-        taken_g = news.filter(F.col("_g").isNotNull()).select("_g").distinct().withColumn("_tg", F.lit(True))
-        heads = (open_.join(first_in_group, "_x").filter(F.col("seq") == F.col("_first"))
-                 .join(taken_a, "_a", "left").join(taken_g, "_g", "left"))
-        clash = F.coalesce(F.col("_ta"), F.lit(False)) | F.coalesce(F.col("_tg"), F.lit(False))
-        rejected = heads.filter(clash).select("seq", F.lit("rejected").alias("outcome"))
-        created = (heads.filter(~clash)
+        created = (open_.filter(F.col("seq") == F.col("_free"))
                    .join(first_on_a, "_a", "left").join(first_on_g, "_g", "left")
                    .filter((F.col("_a").isNull() | (F.col("seq") == F.col("_first_a")))
                            & (F.col("_g").isNull() | (F.col("seq") == F.col("_first_g"))))

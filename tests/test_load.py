@@ -64,6 +64,26 @@ def test_rejections_chain(spark):
     assert {r.seq: r.outcome for r in got.collect()} == {1: "new", 2: "rejected", 3: "new", 4: "update"}
 
 
+def test_repeats_of_a_clashing_record_are_settled_together(spark, monkeypatch):
+    rounds = []
+    write = validate.materialize
+    monkeypatch.setattr(validate, "materialize", lambda df, name: rounds.append(name) or write(df, name))
+    # The second record clashes with the first and is crawled a thousand times; one repeat has a free volume id and ISBN-10.
+    rows = [(1, "x1", "a1", "g1")] + [(i, "x2", "a1", "g2") for i in range(2, 1002)]
+    rows += [(1002, "x2", "a2", "g2")] + [(i, "x2", "a1", "g2") for i in range(1003, 1010)] + [(2000, "x3", "a3", "g1")]
+    got = validate.validate_unique(spark.createDataFrame(rows, CANDIDATES), spark.createDataFrame([], STORED_KEYS))
+    assert {r.seq: r.outcome for r in got.collect()} == serial_unique([], rows)
+    assert rounds.count("unique-round") <= 3
+
+
+def test_long_chain_of_rejections(spark):
+    # Each record shares its volume id with the one before and its ISBN-10 with the one after.
+    rows = [(i, f"x{i}", f"a{i // 2}", f"g{(i + 1) // 2}") for i in range(1, 13)]
+    got = validate.validate_unique(spark.createDataFrame(rows, CANDIDATES), spark.createDataFrame([], STORED_KEYS))
+    outcomes = {r.seq: r.outcome for r in got.collect()}
+    assert outcomes == serial_unique([], rows) and set(outcomes.values()) == {"new", "rejected"}
+
+
 RECORDS = ("book_id long, seq long, isbn_10 string, isbn_13 string, language_code string, "
            "published_year int, page_count int, maturity_rating string, google_books_id string, "
            "google_preview_link string, google_info_link string, google_canonical_link string, "
