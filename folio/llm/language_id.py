@@ -28,6 +28,9 @@ SAMPLE_PER_LANGUAGE = 750
 SAMPLE_WINDOWS = 8
 STEPS = 500
 UNKNOWN = "und"
+# Clean texts are at least this clear, short ones less so: by up to SPREAD over the root of their letters.
+CLARITY = 0.78
+SPREAD = 3.0
 
 LETTER_BYTES = np.zeros(256, bool)
 LETTER_BYTES[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -78,8 +81,13 @@ class LanguageModel:
         scores /= scores.sum(axis=1, keepdims=True)
         return scores.transpose(1, 0, 2)
 
-    def documents(self, texts: list[bytes]) -> np.ndarray:
-        """Mean probabilities over the letters of each text (document, language)."""
+    def documents(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mean probabilities over the letters of each text (document, language), how clear they are, and the letters.
+
+        Clarity is the mean, over the letters, of the likeliest language's
+        probability in their own window. It is high for a text in several
+        languages too, but not for one in none.
+        """
         padded = [data + b" " * (-len(data) % WINDOW or (0 if data else WINDOW)) for data in texts]
         windows = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, WINDOW)
         sums = np.empty((len(windows), len(self.languages)))
@@ -89,7 +97,8 @@ class LanguageModel:
             sums[start:start + SIDE_BY_SIDE] = np.einsum("ltn,tn->nl", self.positions(part), weight)
         first = np.cumsum([0] + [len(p) // WINDOW for p in padded[:-1]])
         total = np.add.reduceat(sums, first, axis=0)
-        return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-9)
+        letters = np.maximum(total.sum(axis=1), 1e-9)
+        return total / letters[:, None], np.add.reduceat(sums.max(axis=1), first) / letters, letters
 
 
 def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], steps: int = STEPS,
@@ -197,7 +206,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
                 texts = list(text_bytes(part.column("text")))
                 names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 if model:
-                    shares = model.documents(texts)
+                    shares = model.documents(texts)[0]
                     for i, best in enumerate(shares.argmax(axis=1).tolist()):
                         if _has_letter(texts[i]):
                             names[i], scores[i] = model.languages[best], min(float(shares[i, best]), 1.0)
@@ -207,3 +216,28 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
 
     base = packed(docs, id_col, text_col, []).select(F.col("id").cast("long").alias("id"), "text_hash", "text")
     return base.mapInArrow(identify, "id long, text_hash long, lang_pred string, score double")
+
+
+def drop_unidentified(docs: DataFrame, model: LanguageModel | None = None, text_col: str = "text") -> DataFrame:
+    """``docs`` without the texts that are in no language, by ``model`` or one learned from ``docs``.
+
+    A text goes if it is NULL or has no letter, or if the model is unsure of
+    what language its letters are in, window by window. The fewer letters, the
+    less doubt counts, so short texts stay, and so do those in several
+    languages. If no model is given and no document names its language, only
+    texts without letters go. Repeated rows are judged alike.
+    """
+    model = model or fit_language_model(docs)
+    if model is None:
+        return docs.filter(F.col(f"`{text_col}`").rlike(r"\p{L}"))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                part = batch.slice(start, ROWS_AT_A_TIME)
+                texts = list(text_bytes(part.column(text_col)))
+                _, clarity, letters = model.documents(texts)
+                clear = clarity + SPREAD / np.sqrt(np.maximum(letters, 1)) >= CLARITY
+                yield part.filter(pa.array([bool(c) and _has_letter(t) for c, t in zip(clear, texts)]))
+
+    return docs.mapInArrow(kept, docs.schema)

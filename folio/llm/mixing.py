@@ -2,7 +2,8 @@
 
 The words of each source are laid end to end and cut into blocks of fixed
 length. The mix is a sequence of slots, grouped into output shards. Every
-shard draws how many of its slots each source gets; the slots of a source are
+shard draws how many of its slots each source gets, from the slots that the
+sources still have to give, so totals stay on target; the slots of a source are
 numbered through all shards, and a pseudorandom permutation per source and
 pass turns those numbers into block indexes. So each block is used before any
 is used again, and slots and blocks meet in a join on the index.
@@ -25,6 +26,8 @@ from .texts import WORD_PATTERN, mix, packed, same_row
 
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 65_536
+# Shards that draw from the same slots, one after the other.
+POOL_SHARDS = 1000
 # Documents of a source are numbered in this many independent runs.
 RUNS = 4096
 
@@ -126,28 +129,26 @@ def _placed(sized: DataFrame) -> DataFrame:
 def _slots(spark, slots: list[int], seed: int) -> DataFrame:
     """``(source_no, slot)``: the slots of each source, numbered through all shards.
 
-    A shard gives each source the whole part of its expected count and draws
-    the rest from a multinomial over the fractions, so counts vary between
-    shards while the totals stay near their targets.
+    Each shard draws its source counts from a multinomial without replacement:
+    what one shard takes of a source, later ones can't take again. Long mixes
+    are first cut into pools that have their even share of every source.
     """
-    total = sum(slots)
-    shards = -(-total // SHARD_BLOCKS) if total else 0
+    pools = -(-sum(slots) // (SHARD_BLOCKS * POOL_SHARDS))
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.array(slots, np.float64) / max(total, 1)
         for batch in batches:
-            for shard in batch.column("id").to_pylist():
-                here = min(SHARD_BLOCKS, total - shard * SHARD_BLOCKS)
-                expected = here * share
-                counts = np.floor(expected + 1e-9).astype(np.int64)
-                rest = np.clip(expected - counts, 0, None)
-                if here > counts.sum() and rest.sum() > 0:
-                    counts += np.random.default_rng([seed, shard]).multinomial(here - counts.sum(), rest / rest.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(counts), shard)), pa.array(np.arange(len(counts), dtype=np.int32)),
-                     pa.array(counts)], names=["shard", "source_no", "slots"])
-
-    drawn = spark.range(shards).mapInArrow(draw, "shard long, source_no int, slots long")
+            for pool in batch.column("id").to_pylist():
+                rng = np.random.default_rng([seed, pool])
+                left = np.array([n * (pool + 1) // pools - n * pool // pools for n in slots], np.int64)
+                shard = 2 * POOL_SHARDS * pool
+                while left.any():
+                    counts = rng.multivariate_hypergeometric(left, min(SHARD_BLOCKS, left.sum()), method="marginals")
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(counts), shard)), pa.array(np.arange(len(counts), dtype=np.int32)),
+                         pa.array(counts)], names=["shard", "source_no", "slots"])
+                    left, shard = left - counts, shard + 1
+
+    drawn = spark.range(pools).mapInArrow(draw, "shard long, source_no int, slots long")
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = drawn.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0))).filter("slots > 0")
     # Dealt out anew first: otherwise all slots of a source would be made in the task that numbered them.
@@ -197,7 +198,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_rep
     column ``n_chars`` is brought up to date. See :func:`plan_mix`.
     """
     plan = plan_mix(docs, weights, max_repeats, block_words, seed, id_col, text_col, source_col)
-    plan = plan.filter("taken > 0").select("id", "text_hash", "size", "parts").dropDuplicates(["id", "text_hash"])
+    # Rows that repeat an id and a text all take the parts of the same one of them.
+    plan = plan.filter("taken > 0").groupBy("id", "text_hash").agg(F.min("size").alias("size"), F.min("parts").alias("parts"))
     base = packed(docs, id_col, text_col, [])
     copies = F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.col("parts.times")))).alias("copy")
     met = (base.join(plan, same_row(base, plan)).select("row", "text", "size", "parts", copies)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from . import (bpe, credentials, language_id, line_dedup, mixing, near_duplicates, page_text, quality_classifier,
                quality_rules, simhash, toxicity)
-from .texts import packed, same_row
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,23 +103,3 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, without what the site puts around it."""
     found = page_text.extract_main_text(table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
-
-
-def drop_unidentified(docs: DataFrame, least_score: float = 0.0,
-                      model: language_id.LanguageModel | None = None) -> DataFrame:
-    """``docs`` without those that have no language, by ``model`` or one learned from ``docs``.
-
-    Short texts and texts in two languages score low though nothing is wrong
-    with them, so they stay unless ``least_score`` is raised. If no model is
-    given and no document names its language, only texts that are NULL or have
-    no letter go.
-    """
-    model = model or language_id.fit_language_model(docs)
-    if model is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_languages(docs, model)
-    good = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= least_score))
-    good = good.select("id", "text_hash").distinct()
-    base = packed(docs, "doc_id", "text", [])
-    return base.join(good, same_row(base, good), "left_semi").select(
-        *[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

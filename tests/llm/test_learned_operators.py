@@ -108,12 +108,12 @@ def test_odd_rows_and_few_labels(odd_docs, odd_rows, no_docs, few_labels):
 
 def test_documents_without_language_names_stay(odd_docs):
     unnamed = odd_docs.withColumn("lang", quality_rules.F.lit(None).cast("string"))
-    named = queries.drop_unidentified(odd_docs)
+    named = language_id.drop_unidentified(odd_docs)
     expected = sorted(str(r["doc_id"]) for r in named.collect())
     assert len(expected) > 10
-    assert sorted(str(r["doc_id"]) for r in queries.drop_unidentified(unnamed).collect()) == expected
+    assert sorted(str(r["doc_id"]) for r in language_id.drop_unidentified(unnamed).collect()) == expected
     model = language_id.fit_language_model(odd_docs)
-    assert sorted(str(r["doc_id"]) for r in queries.drop_unidentified(unnamed, model=model).collect()) == expected
+    assert sorted(str(r["doc_id"]) for r in language_id.drop_unidentified(unnamed, model=model).collect()) == expected
 
 
 def test_rare_languages_are_learned(spark):

@@ -22,6 +22,16 @@ def test_permuted_index_is_a_permutation():
             assert first.tolist() != mixing.permuted_index(at, n, np.full(count, 6, np.uint64)).tolist()
 
 
+@pytest.mark.parametrize("pool_shards", [1000, 3])
+def test_shards_draw_all_slots_at_random(spark, monkeypatch, pool_shards):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", 50)
+    monkeypatch.setattr(mixing, "POOL_SHARDS", pool_shards)
+    slots = [400, 0, 90, 307]
+    rows = [tuple(r) for r in mixing._slots(spark, slots, seed=4).collect()]
+    assert sorted(rows) == [(source, slot) for source, n in enumerate(slots) for slot in range(n)]
+    assert sorted(rows) == sorted(tuple(r) for r in mixing._slots(spark, slots, seed=4).collect())
+
+
 def test_sources_come_near_their_targets(corpus):
     rows = mixing.plan_mix(corpus).collect()
     again = mixing.plan_mix(corpus.repartition(5)).collect()
