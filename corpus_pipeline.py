@@ -16,8 +16,8 @@ from folio.session import materialize
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str,
                       model: language_id.LanguageModel | None = None) -> DataFrame:
-    """Drop documents whose language cannot be told."""
-    return queries.drop_unidentified(docs, model=model)
+    """Drop documents that are in no language."""
+    return language_id.drop_unidentified(docs, model)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
