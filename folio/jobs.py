@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .functions.sequence import with_dense_sequence
 from .operators import author_network as network
-from .operators import catalog_load, crawl_reports, entity_merge
+from .operators import catalog_load, crawl_reports, distinct_counts, entity_merge
 from .operators import graph as graph_ops
 from .operators import ingest, linkage
 from .operators import load as load_ops
@@ -550,6 +550,20 @@ def author_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.author_network(stored["Author"], stored["edges"])
 
 
+def author_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps from the best-connected authors to all others, read from the stored graph."""
+    root = scratch_path(spark, "graph")
+    graph_ops.write_graph(_cat(spark, data_dir), root)
+    return network.author_distances(graph_ops.read_graph(spark, root)["edges"])
+
+
+def distinct_counts_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store sketches of the distinct books, authors and publishers of each group; return the counts at every level."""
+    root = scratch_path(spark, "distinct-counts")
+    distinct_counts.store_counts(_cat(spark, data_dir), root)
+    return distinct_counts.read_counts(spark, root)
+
+
 def related_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books most related to each one by shared authors and subjects, read from the stored graph."""
     root = scratch_path(spark, "graph")

@@ -27,8 +27,8 @@ def read_view(c: Catalog, root: str, name: str) -> DataFrame:
     return read_parts(c.book.sparkSession, f"{root}/{name}", BOOK_VIEWS[name](c).schema)
 
 
-def changed_books(before: Catalog, after: Catalog) -> DataFrame:
-    """``book_id`` of the books with another row, rating or link, or a link to an entity with another name."""
+def changed_books(before: Catalog, after: Catalog, tables: tuple[str, ...] = ("book", "ratings", "book_link")) -> DataFrame:
+    """``book_id`` of the books with other rows in one of ``tables``, or a link to an entity with another name."""
     def differing(name: str, key: str = "book_id") -> DataFrame:
         old, new = before.tables()[name], after.tables()[name]
         rows = old.withColumn("_side", F.lit(1)).unionByName(new.withColumn("_side", F.lit(2)))
@@ -36,7 +36,7 @@ def changed_books(before: Catalog, after: Catalog) -> DataFrame:
 
     links = before.book_link.unionByName(after.book_link)
     renamed = links.join(differing("catalog_entity", "entity_id").distinct(), "entity_id", "left_semi").select("book_id")
-    found = [differing("book"), differing("ratings"), differing("book_link"), renamed]
+    found = [*map(differing, tables), renamed]
     return materialize(reduce(DataFrame.unionByName, found).distinct(), "changed-books")
 
 
