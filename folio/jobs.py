@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.sequence import with_dense_sequence
+from .operators import author_identity
 from .operators import author_network as network
 from .operators import catalog_load, crawl_reports, distinct_counts, entity_merge
 from .operators import graph as graph_ops
@@ -495,6 +496,25 @@ def merge_duplicate_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entity_merge.count_books(survivors, moved)
 
 
+def identify_authors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Find out which person each stored author is.
+
+    The entities with one author per person and the links moved to them are
+    written under ``root``.
+    """
+    root = root or scratch_path(spark, "identified-authors")
+    c = _cat(spark, data_dir)
+    found = materialize(author_identity.identify_authors(
+        c.catalog_entity, graph_ops.graph_link_edges(c), c.book, ingest.flatten_editions(_editions(spark, data_dir)),
+        author_details(spark, data_dir)), "author-identities")
+    merged = found.filter("entity_id != person_id").select(
+        "entity_id", F.lit("author").alias("kind"), F.col("person_id").alias("survivor_id"))
+    c.catalog_entity.join(merged, ["entity_id", "kind"], "left_anti").select(*c.catalog_entity.columns).write.parquet(
+        f"{root}/catalog_entity")
+    entity_merge.move_links(c.book_link, merged).write.parquet(f"{root}/book_link")
+    return found
+
+
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how often a crawled volume and its edition agree."""
     volumes = materialize(ingest.flatten_volumes(_items(spark, data_dir)), "volumes")
