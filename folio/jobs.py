@@ -28,6 +28,7 @@ from .operators import related_books as related
 from .operators import search as search_ops
 from .operators import stored_views, text_index
 from .operators import validate as validate_ops
+from .operators import works
 from .plans import benchmark
 from .plans import relational as rel
 from .plans import views
@@ -515,6 +516,12 @@ def identify_authors(spark: SparkSession, data_dir: str, root: str | None = None
     return found
 
 
+def group_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work that each stored book is an edition of."""
+    c = _cat(spark, data_dir)
+    return works.group_editions(c.book, graph_ops.graph_link_edges(c))
+
+
 def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how often a crawled volume and its edition agree."""
     volumes = materialize(ingest.flatten_volumes(_items(spark, data_dir)), "volumes")
