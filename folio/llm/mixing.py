@@ -85,11 +85,9 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
         [(i, name, totals[name], targets[name], blocks[name]) for i, name in enumerate(names)],
         "source_no int, source string, source_size long, target double, n_blocks long")
     placed = _placed(sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source"))
-    # Written first: the planner takes generated rows for few and would broadcast them.
-    used = materialize(_slots(spark, [slots[name] for name in names], seed)
-                       .join(sources, "source_no").filter(F.col("slot") < max_repeats * F.col("n_blocks"))
-                       .select("source_no", _permuted("slot", "n_blocks", "source_no", seed).alias("block"))
-                       .groupBy("source_no", "block").agg(F.count("*").alias("times")), "used-blocks")
+    # Written first, so that the join with the documents goes by the real number of blocks.
+    used = materialize(_used_blocks(_slots(spark, [slots[name] for name in names], seed), sources, max_repeats, seed),
+                       "used-blocks")
 
     first_block, last_block = (F.floor(x / block_words) for x in (F.col("start"), F.col("start") + F.col("size") - 1))
     pieces = placed.filter("size > 0").select(
@@ -156,6 +154,15 @@ def _slots(spark, slots: list[int], seed: int) -> DataFrame:
             .select("source_no", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("slot")))
 
 
+def _used_blocks(slots: DataFrame, sources: DataFrame, max_repeats: int, seed: int) -> DataFrame:
+    """``(source_no, block, times)``: how often the slots use each block."""
+    # The planner takes generated rows for few and would gather and broadcast the slots, which grow
+    # with the corpus. The sources are one row each.
+    return (slots.join(F.broadcast(sources), "source_no").filter(F.col("slot") < max_repeats * F.col("n_blocks"))
+            .select("source_no", _permuted("slot", "n_blocks", "source_no", seed).alias("block"))
+            .groupBy("source_no", "block").agg(F.count("*").alias("times")))
+
+
 def _permuted(slot: str, n_blocks: str, source_no: str, seed: int):
     """Block index of a slot: a permutation of the source's blocks, another one in each pass."""
     @F.pandas_udf("long")

@@ -32,6 +32,16 @@ def test_shards_draw_all_slots_at_random(spark, monkeypatch, pool_shards):
     assert sorted(rows) == sorted(tuple(r) for r in mixing._slots(spark, slots, seed=4).collect())
 
 
+def test_slots_stay_on_the_executors(spark):
+    sources = spark.createDataFrame([(i, 200) for i in range(50)], "source_no int, n_blocks long")
+    used = mixing._used_blocks(mixing._slots(spark, [300] * 50, seed=4), sources, 3, seed=4)
+    plan = used._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
+    rows = used.collect()
+    assert sum(r["times"] for r in rows) == 300 * 50
+    assert {r["times"] for r in rows} == {1, 2}
+
+
 def test_sources_come_near_their_targets(corpus):
     rows = mixing.plan_mix(corpus).collect()
     again = mixing.plan_mix(corpus.repartition(5)).collect()
