@@ -11,36 +11,48 @@ Each snapshot records the pages it loaded with their item counts. A later
 micro-batch drops pages already loaded (a redelivered page counts once) and
 numbers its items after all earlier ones, so landing in crawl order gives the
 same ``seq`` as one batch scan over everything.
+
+A micro-batch takes pages by size, not by file: each one merges into the whole
+current catalog, so one per file would cost as many merges as files landed. The
+lookups are parsed once per run of the stream, not once per micro-batch.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog_load, ingest
 from ..operators import load as load_ops
+from ..session import materialize
 from ..sources import snapshots
 from ..sources.schemas import BOOK, CATALOG_SCHEMAS, VOLUME_PAGES
 from ..sources.tables import Catalog, read_catalog, scan_table
 
 LOADED_PAGES = "loaded_pages"
+# Landed files that one micro-batch takes, together; a larger file is taken alone.
+BATCH_BYTES = 1 << 30
 
 
 def page_stream(spark: SparkSession, source: str, base_path: str | None = None,
-                max_files_per_trigger: int = 1) -> DataFrame:
-    """Landed pages as a stream; ``source`` is a folder or a glob of Parquet files."""
-    reader = (spark.readStream.schema(VOLUME_PAGES)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed pages as a stream; ``source`` is a folder or a glob of Parquet files.
+
+    A micro-batch takes files of ``BATCH_BYTES`` together, or ``max_files_per_trigger`` files if given.
+    """
+    reader = spark.readStream.schema(VOLUME_PAGES)
+    reader = (reader.option("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None
+              else reader.option("maxFilesPerTrigger", max_files_per_trigger))
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(source)
 
 
 def landed_table_stream(spark: SparkSession, root: str, name: str = "volume_pages",
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream over the landed table ``name`` under ``root``, a file or a folder."""
     return page_stream(spark, f"{root.rstrip('/')}/{name}.parque[t]", base_path=root,
                        max_files_per_trigger=max_files_per_trigger)
@@ -76,6 +88,11 @@ def _loaded_pages(pages: DataFrame, items: DataFrame) -> DataFrame:
             .select("page_id", F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items")))
 
 
+def _parsed_once(responses: DataFrame) -> Callable[[], DataFrame]:
+    """The flat editions of ``responses``, parsed and written when first asked for."""
+    return cache(lambda: materialize(catalog_load.flat_editions(responses), "stream-editions"))
+
+
 def _run(stream: DataFrame, handler, checkpoint_location: str, available_now: bool,
          processing_time: str | None):
     writer = (stream.writeStream.foreachBatch(handler)
@@ -124,6 +141,7 @@ def stream_upsert_books(stream: DataFrame, responses: DataFrame, stored_book: Da
     is the current table.
     """
     spark = stream.sparkSession
+    editions = _parsed_once(responses)
 
     def current_book() -> DataFrame:
         latest = snapshots.latest_snapshot(spark, out_root)
@@ -139,7 +157,7 @@ def stream_upsert_books(stream: DataFrame, responses: DataFrame, stored_book: Da
         seen, offset = _progress(spark, out_root)
         pages = _new_pages(batch, seen)
         book = current_book()
-        judged = catalog_load.judge_batch(pages, responses, book, seq_offset=offset)
+        judged = catalog_load.judge_batch(pages, editions(), book, seq_offset=offset)
         accepted = judged.accepted
         records = load_ops.with_book_ids(accepted, load_ops.assign_book_ids(accepted, book))
         snapshots.write_snapshot({
@@ -162,6 +180,7 @@ def ingest_stream(stream: DataFrame, responses: DataFrame, stored: Catalog, out_
                   processing_time: str | None = None):
     """Run the whole catalog load per micro-batch, one catalog snapshot each."""
     spark = stream.sparkSession
+    editions = _parsed_once(responses)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         sid = snapshots.batch_snapshot_id(epoch_id)
@@ -173,7 +192,7 @@ def ingest_stream(stream: DataFrame, responses: DataFrame, stored: Catalog, out_
             # Only pages loaded before: the catalog is unchanged, so no copy is written.
             return
         current = latest_catalog(spark, out_root, stored)
-        new, judged = catalog_load.load_batch(current, pages, responses, seq_offset=offset)
+        new, judged = catalog_load.merge_pages(current, pages, editions(), seq_offset=offset)
         catalog_load.write_catalog_snapshot(
             new, judged.rejected, out_root, sid,
             extra={LOADED_PAGES: _loaded_pages(pages, judged.items),
@@ -202,7 +221,7 @@ def stream_report(spark: SparkSession, out_root: str, stored: Catalog) -> DataFr
 
 
 def run_ingest_stream(spark: SparkSession, landing_dir: str, catalog_dir: str, out_root: str,
-                      checkpoint_location: str, max_files_per_trigger: int = 1) -> DataFrame:
+                      checkpoint_location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bounded run over what has landed; returns rows per table."""
     stream = landed_table_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     stored = read_catalog(spark, catalog_dir)

@@ -33,7 +33,7 @@ def test_restarted_stream_equals_one_batch_load(spark, data_root, scratch):
     # The job stops here; more pages land, and it resumes from its checkpoint.
     _land(pages, landing, cuts[1], cuts[2])
     _land(pages, landing, cuts[2], cuts[3])
-    streams.ingest_stream(streams.landed_table_stream(spark, landing), responses, stored, out, ckpt)
+    streams.ingest_stream(streams.landed_table_stream(spark, landing, max_files_per_trigger=1), responses, stored, out, ckpt)
 
     streamed = streams.latest_catalog(spark, out, stored)
     once, _ = catalog_load.load_batch(stored, pages, responses)
@@ -59,3 +59,14 @@ def test_a_micro_batch_of_pages_loaded_before_writes_nothing(spark, data_root, s
     _land(pages, landing, first_batch, first_batch + 1)
     streams.ingest_stream(streams.landed_table_stream(spark, landing), responses, stored, out, ckpt)
     assert len(snapshots.complete_snapshots(spark, out)) == 1
+
+
+def test_a_micro_batch_takes_many_small_files(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    pages = scan_table(spark, root, "volume_pages")
+    landing, out = f"{scratch}/small-files-landing", f"{scratch}/small-files-out"
+    pages.repartition(4).write.parquet(f"{landing}/volume_pages.parquet")
+    streams.stream_scan_volumes(streams.landed_table_stream(spark, landing), out, f"{scratch}/small-files-ckpt")
+    assert len(snapshots.complete_snapshots(spark, out)) == 1
+    loaded = streams.committed_table(spark, out, streams.LOADED_PAGES)
+    assert loaded.count() == pages.select("page_id").distinct().count()
