@@ -27,12 +27,23 @@ def read_view(c: Catalog, root: str, name: str) -> DataFrame:
     return read_parts(c.book.sparkSession, f"{root}/{name}", BOOK_VIEWS[name](c).schema)
 
 
+def differing_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of every row that only one of two tables with the same columns has.
+
+    Rows of one key are told apart by a hash, so that texts aren't shuffled. A
+    NULL leaves the hash as it is, so which values are NULL is hashed too.
+    """
+    content = F.xxhash64(*old.columns, *[F.isnull(c) for c in old.columns]).alias("_row")
+    rows = (old.select(key, content, F.lit(1).alias("_side"))
+            .unionByName(new.select(key, content, F.lit(2).alias("_side"))))
+    sides = rows.groupBy(key, "_row").agg(F.min("_side").alias("_first"), F.max("_side").alias("_last"))
+    return sides.filter("_first = _last").select(key)
+
+
 def changed_books(before: Catalog, after: Catalog, tables: tuple[str, ...] = ("book", "ratings", "book_link")) -> DataFrame:
     """``book_id`` of the books with other rows in one of ``tables``, or a link to an entity with another name."""
     def differing(name: str, key: str = "book_id") -> DataFrame:
-        old, new = before.tables()[name], after.tables()[name]
-        rows = old.withColumn("_side", F.lit(1)).unionByName(new.withColumn("_side", F.lit(2)))
-        return rows.groupBy(*old.columns).agg(F.count_distinct("_side").alias("_sides")).filter("_sides = 1").select(key)
+        return differing_keys(before.tables()[name], after.tables()[name], key)
 
     links = before.book_link.unionByName(after.book_link)
     renamed = links.join(differing("catalog_entity", "entity_id").distinct(), "entity_id", "left_semi").select("book_id")

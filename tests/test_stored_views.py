@@ -59,3 +59,14 @@ def test_only_replaced_parts_are_written(spark, tmp_path):
     assert set(parts.manifest(spark, root)) == first - part
     parts.write_parts(rows.limit(0), root, "id")
     assert parts.read_parts(spark, root, rows.schema).collect() == []
+
+
+def test_changed_rows_are_found_without_shuffling_their_texts(spark):
+    schema = "book_id long, title string, subtitle string"
+    old = spark.createDataFrame([(1, "a", None), (2, "b", "c"), (3, "d", "e"), (4, None, None)], schema)
+    new = spark.createDataFrame([(1, None, "a"), (2, "b", "c"), (4, None, None), (5, "f", None)], schema)
+    found = stored_views.differing_keys(old, new, "book_id")
+    assert {r[0] for r in found.collect()} == {1, 3, 5}
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    grouped = [line for line in plan if "HashAggregate(keys=" in line]
+    assert grouped and not any("title" in line for line in grouped)
