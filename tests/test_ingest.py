@@ -202,3 +202,12 @@ def test_item_numbers_equal_a_global_row_number(spark, data_root):
         got = items.join(expected.select("page_id", "item_pos", "expected"), ["page_id", "item_pos"])
         assert got.count() == items.count() == expected.count()
         assert got.filter(F.col("seq") != F.col("expected")).count() == 0
+
+
+def test_pages_are_shuffled_once_and_parsed_after_it(spark):
+    pages = spark.range(3).selectExpr("id AS page_id", "id AS batch_id", "0 AS page_no", "current_timestamp() AS fetched_at",
+                                      """'{"items": [{"id": "v"}]}' || repeat(' ', int(id)) AS body""")
+    items = ingest._items_in_order(pages.unionByName(pages))
+    plan = items._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "from_json" not in plan[plan.index("Exchange "):]
+    assert sorted((r["page_id"], r["item_pos"]) for r in items.collect()) == [(0, 0), (1, 0), (2, 0)]
