@@ -84,10 +84,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
     sources = spark.createDataFrame(
         [(i, name, totals[name], targets[name], blocks[name]) for i, name in enumerate(names)],
         "source_no int, source string, source_size long, target double, n_blocks long")
-    placed = _placed(sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source"))
-    # Written first, so that the join with the documents goes by the real number of blocks.
+    placed = _placed(sized.join(F.broadcast(sources), sized["source"].eqNullSafe(sources["source"])).drop("source"))
+    # The blocks grow with the corpus but take little room on disk, by which the planner would broadcast millions of them.
     used = materialize(_used_blocks(_slots(spark, [slots[name] for name in names], seed), sources, max_repeats, seed),
-                       "used-blocks")
+                       "used-blocks").hint("merge")
 
     first_block, last_block = (F.floor(x / block_words) for x in (F.col("start"), F.col("start") + F.col("size") - 1))
     pieces = placed.filter("size > 0").select(

@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -42,6 +43,12 @@ def test_slots_stay_on_the_executors(spark):
     assert {r["times"] for r in rows} == {1, 2}
 
 
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(corpus):
+    plan = mixing.plan_mix(corpus)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[source_no#\d+, block#", plan)
+    assert set(re.findall(r"BroadcastHashJoin \[coalesce\(source.*(Build\w+)", plan)) == {"BuildRight"}
+
+
 def test_sources_come_near_their_targets(corpus):
     rows = mixing.plan_mix(corpus).collect()
     again = mixing.plan_mix(corpus.repartition(5)).collect()
