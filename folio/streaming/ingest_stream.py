@@ -122,7 +122,7 @@ def stream_scan_volumes(stream: DataFrame, out_root: str, checkpoint_location: s
             return
         seen, offset = _progress(spark, out_root)
         pages = _new_pages(batch, seen)
-        items, unreadable = ingest.scan_volumes(pages, seq_offset=offset)
+        items, unreadable = ingest.scan_volumes(pages, seq_offset=offset, keep=ingest.item_places)
         snapshots.write_snapshot({
             "items": items.select(*ingest.SCAN_VOLUMES_COLUMNS),
             "unreadable": unreadable,

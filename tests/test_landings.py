@@ -10,6 +10,8 @@ from folio.sources import tables
 from folio.streaming import ingest_stream as streams
 from pyspark.sql import functions as F
 
+from .conftest import rows_of
+
 
 @pytest.fixture(scope="module")
 def source(spark, data_root):
@@ -41,6 +43,16 @@ def test_broken_pages_are_set_aside_and_odd_fields_are_not(spark):
     assert {r["page_id"] for r in unreadable.collect()} == {1, 2, 3, 4, 5}
 
 
+def test_a_scan_writes_only_the_fields_it_is_asked_for(spark, source):
+    pages = tables.scan_table(spark, source, "volume_pages")
+    whole = ingest.scan_volumes(pages)[0]
+    places = ingest.scan_volumes(pages, keep=ingest.item_places)[0]
+    assert set(places.columns) == set(ingest.SCAN_VOLUMES_COLUMNS)
+    flat = ingest.scan_volumes(pages, keep=ingest.flatten_volumes)[0]
+    for narrow, same in ((places, whole), (flat, ingest.flatten_volumes(whole))):
+        assert rows_of(narrow) == rows_of(same.select(*narrow.columns))
+
+
 def test_a_load_takes_every_page_that_landed_since(spark, source, tmp_path):
     ids = [r[0] for r in tables.scan_table(spark, source, "volume_pages").select("page_id").distinct().collect()]
     # The last batch is among the first pages, so the others are late ones.
