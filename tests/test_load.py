@@ -255,3 +255,16 @@ def test_replaying_a_batch_changes_nothing(spark, data_root):
     for name in CATALOG_SCHEMAS:
         cols = CATALOG_SCHEMAS[name].fieldNames()
         assert rows_of(getattr(once, name).select(*cols)) == rows_of(getattr(again, name).select(*cols)), name
+
+
+def test_records_follow_their_book_id_by_seq(spark):
+    # Made up: one ISBN on most records, as a book that every crawl finds again.
+    rows = [(i, "9780000000001" if i else None, f"title {i}") for i in range(20)] + [(20, "9780000000002", "other")]
+    records = spark.createDataFrame(rows, "seq long, isbn_13 string, title string")
+    ids = spark.createDataFrame([("book", "9780000000001", 7), ("book", "9780000000002", 8), ("author", "x", 9)],
+                                "kind string, natural_key string, id long")
+    found = load.with_book_ids(records, ids)
+    assert {(r.seq, r.title, r.book_id) for r in found.collect()} == {
+        (seq, title, 8 if seq == 20 else 7) for seq, _, title in rows if seq}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "(seq#" in plan.split("Join")[1]
