@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import title_terms
 from ..functions.stemming import english_stems
+from ..session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -216,7 +217,8 @@ def index_changes(postings: DataFrame, books: DataFrame, loaded: DataFrame) -> D
     """
     loaded = loaded.select("book_id").distinct()
     old = postings.join(loaded, "book_id", "left_semi").select(*POSTING)
-    new = build_postings(books.join(loaded, "book_id", "left_semi"))
+    # Read for both kinds of change, so the merge behind the books runs once.
+    new = materialize(build_postings(books.join(loaded, "book_id", "left_semi")), "new-postings")
     return (old.join(new, POSTING, "left_anti").select(F.lit("removed").alias("change"), *POSTING)
             .unionByName(new.join(old, POSTING, "left_anti").select(F.lit("added").alias("change"), *POSTING)))
 
