@@ -45,7 +45,7 @@ def related_books(books: DataFrame, edges: DataFrame, partners: int = PARTNERS,
     # Every book's frequent features, an empty list if it has none.
     common = F.sort_array(F.collect_list(F.when(F.col("frequent"), F.struct("feature", "weight")))).alias("common")
     classes = materialize(links.groupBy("src").agg(common), "book-classes")
-    found = _one_by_one(links, classes).unionByName(_by_class(classes, partners))
+    found = _one_by_one(links, classes, partners).unionByName(_by_class(classes, partners))
     best = found.groupBy("book_id", "related_id").agg(F.max(F.struct("score", "shared")).alias("best"))
     ranked = _best(best.select("book_id", "related_id", "best.*").filter("score > 0"), "book_id", partners)
     return (ranked.join(books.select(F.col("id").alias("related_id"), "title"), "related_id")
@@ -61,17 +61,26 @@ def _sum(features: Column) -> Column:
     return F.aggregate(features, F.lit(0.0), lambda total, f: total + f["weight"])
 
 
-def _one_by_one(links: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(book_id, related_id, score, shared)`` of books that share a feature that isn't frequent."""
-    rare = links.filter("NOT frequent")
-    pairs = (rare.select("feature", "weight", F.col("src").alias("book_id"))
-             .join(rare.select("feature", F.col("src").alias("related_id")), "feature").filter("book_id != related_id")
-             .groupBy("book_id", "related_id").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")))
+def _one_by_one(links: DataFrame, classes: DataFrame, partners: int) -> DataFrame:
+    """``(book_id, related_id, score, shared)``: each book's best partners among those that share a feature that isn't frequent.
+
+    The books of a feature go to each of them as lists, one per class, whose
+    frequent features in common are added once for the whole list. Lists are
+    opened only where all those of a book have met, so pairs are never moved.
+    """
+    rare = links.filter("NOT frequent").select("feature", "weight", "src").join(classes, "src")
+    others = (rare.groupBy("feature", F.col("common").alias("related_common"))
+              .agg(F.collect_list("src").alias("related")))
     both = F.array_intersect("common", "related_common")
-    return (pairs.join(classes.withColumnRenamed("src", "book_id"), "book_id")
-            .join(classes.select(F.col("src").alias("related_id"), F.col("common").alias("related_common")), "related_id")
-            .select("book_id", "related_id", F.round(F.col("weight") + _sum(both), 6).alias("score"),
-                    (F.col("n") + F.size(both)).cast("int").alias("shared")))
+    lists = (rare.join(others, "feature")
+             .select(F.col("src").alias("book_id"), "weight", _sum(both).alias("more"), F.size(both).alias("n_more"), "related")
+             .repartition("book_id"))
+    pairs = (lists.select("book_id", "weight", "more", "n_more", F.explode("related").alias("related_id"))
+             .filter("book_id != related_id").groupBy("book_id", "related_id")
+             .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"), F.max("more").alias("more"), F.max("n_more").alias("n_more")))
+    scored = pairs.select("book_id", "related_id", F.round(F.col("weight") + F.col("more"), 6).alias("score"),
+                          (F.col("n") + F.col("n_more")).cast("int").alias("shared"))
+    return _best(scored, "book_id", partners).drop("rank")
 
 
 def _by_class(classes: DataFrame, partners: int) -> DataFrame:

@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from folio import jobs
 from folio.operators import graph
-from folio.operators.related_books import RELATED_BOOKS_SQL, related_books
+from folio.operators.related_books import RELATED_BOOKS_SQL, _one_by_one, related_books
 from folio.sources.tables import read_catalog
 
 from .conftest import duck, rows_of, sql_rows
@@ -36,3 +37,13 @@ def test_a_feature_of_all_books_relates_nothing(spark):
     found = rows_of(related_books(books, edges, frequent=1))
     assert found == [(1, 1, 2, "Book 2", 0.693147, 2), (2, 1, 1, "Book 1", 0.693147, 2)]
     assert rows_of(related_books(books, edges.limit(0))) == []
+
+
+def test_pairs_of_books_are_not_shuffled(spark):
+    links = spark.createDataFrame([(b, ("HAS_SUBJECT", b % 3), False, 1.0) for b in range(9)],
+                                  "src long, feature struct<type:string,dst:long>, frequent boolean, weight double")
+    common = F.array().cast("array<struct<feature:struct<type:string,dst:long>,weight:double>>")
+    found = _one_by_one(links, links.select("src", common.alias("common")), 2)
+    after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "Window" in after_pairing and "Exchange" not in after_pairing
+    assert {(r.book_id, r.related_id) for r in found.collect()} == {(a, b) for a in range(9) for b in range(9) if a != b and a % 3 == b % 3}
