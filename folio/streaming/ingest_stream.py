@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog_load, ingest
 from ..operators import load as load_ops
-from ..session import materialize
 from ..sources import snapshots
 from ..sources.schemas import BOOK, CATALOG_SCHEMAS, VOLUME_PAGES
 from ..sources.tables import Catalog, read_catalog, scan_table
@@ -90,7 +89,7 @@ def _loaded_pages(pages: DataFrame, items: DataFrame) -> DataFrame:
 
 def _parsed_once(responses: DataFrame) -> Callable[[], DataFrame]:
     """The flat editions of ``responses``, parsed and written when first asked for."""
-    return cache(lambda: materialize(catalog_load.flat_editions(responses), "stream-editions"))
+    return cache(lambda: catalog_load.flat_editions(responses))
 
 
 def _run(stream: DataFrame, handler, checkpoint_location: str, available_now: bool,
@@ -188,7 +187,7 @@ def ingest_stream(stream: DataFrame, responses: DataFrame, stored: Catalog, out_
             return
         seen, offset = _progress(spark, out_root)
         pages = _new_pages(batch, seen)
-        if pages.isEmpty():
+        if pages.select("page_id").isEmpty():
             # Only pages loaded before: the catalog is unchanged, so no copy is written.
             return
         current = latest_catalog(spark, out_root, stored)

@@ -150,6 +150,17 @@ def test_enrichment_takes_the_first_lookup_at_or_after_the_page(spark):
     assert out["d"].enriched is False
 
 
+def test_enrichment_never_takes_a_lookup_from_before_the_page(spark):
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    isbn = "9780000000001"
+    body = lambda title: json.dumps({f"ISBN:{isbn}": {"title": title, "publish_date": "2001", "publishers": [{"name": "P"}]}})
+    lookups = spark.createDataFrame([(isbn, at(5), body("before")), (isbn, at(120), body("after"))], EDITION_RESPONSES)
+    items, _ = ingest.scan_volumes(pages_df(spark, [page(1, 1, 0, [volume("a")], ts=at(10)),
+                                                    page(2, 2, 0, [volume("b")], ts=at(130))]))
+    found = ingest.enrich_records(ingest.flatten_volumes(items), ingest.flatten_editions(ingest.scan_editions(lookups)))
+    assert [(r.google_books_id, r.title) for r in found.orderBy("seq").collect()] == [("a", "after"), ("b", "T")]
+
+
 def test_author_details_biography_forms(spark):
     rows = [("OL1A", T0, json.dumps({"name": "x1", "bio": "plain"})),
             ("OL2A", T0, json.dumps({"name": "x2", "bio": {"type": "/type/text", "value": "inner"}})),
