@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import title_terms
+from ..functions.sequence import with_dense_sequence
 from ..session import materialize
 
 RARE_WORDS = 3
@@ -38,24 +39,32 @@ def link_records(records: DataFrame, editions: DataFrame) -> DataFrame:
     Of equally probable editions the one with the lowest ISBN is taken.
     """
     left = materialize(_comparable(records, "no"), "records-to-link")
-    right = materialize(_comparable(editions, "isbn"), "editions-to-link")
+    # Numbered in the order of their ISBNs, so that the lowest number stands for the lowest ISBN.
+    right = materialize(with_dense_sequence(_comparable(editions, "isbn"), ["isbn"], "edition"), "editions-to-link")
     words = right.select(F.explode("title").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    asked, known = _keys(left, words, "no"), materialize(_keys(right, words, "isbn"), "edition-keys")
+    asked, known = _keys(left, words, "no"), materialize(_keys(right, words, "edition"), "edition-keys")
     common = (known.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > COMMON_KEY)
               .select("key", F.lit(True).alias("common")))
-    met = _split(asked, common).join(_split(known, common), "key").select("no", "isbn").distinct()
-    pairs = met.join(left, "no").join(right.withColumnsRenamed({f: f"other_{f}" for f in FIELDS}), "isbn")
-    pairs = materialize(pairs.select("no", "isbn", *[level.alias(f) for f, level in _levels().items()]), "compared-records")
+    # The fields go along with the keys, so pairs are compared where they meet. Only how many editions agree
+    # in each way with a record, and the first of them, is moved and written.
+    offered = _at_keys(right.drop("isbn"), _split(known, common), "edition")
+    offered = offered.withColumnsRenamed({f: f"other_{f}" for f in (*FIELDS, "lower")})
+    first_key = ~F.arrays_overlap("lower", "other_lower")
+    met = _at_keys(left, _split(asked, common), "no").join(offered, "key").filter(first_key)
+    pairs = met.select("no", "edition", *[level.alias(f) for f, level in _levels().items()])
+    pairs = materialize(pairs.groupBy("no", *FIELDS).agg(F.min("edition").alias("edition"), F.count("*").alias("n")), "compared-records")
 
     # There are at most 4 levels a field, so the patterns fit the driver however many pairs there are.
-    patterns = pairs.groupBy(*FIELDS).count().toPandas()
+    patterns = pairs.groupBy(*FIELDS).agg(F.sum("n").alias("count")).toPandas()
     if patterns.empty:
-        return pairs.select("no", "isbn", F.lit(None).cast("double").alias("probability"))
+        return left.limit(0).select("no", F.lit(None).cast("string").alias("isbn"), F.lit(None).cast("double").alias("probability"))
     patterns["odds"] = match_odds(patterns[list(FIELDS)].to_numpy(), patterns["count"].to_numpy())
     scored = pairs.join(F.broadcast(pairs.sparkSession.createDataFrame(patterns.drop(columns="count"))), list(FIELDS))
-    best = scored.groupBy("no").agg(F.sum("odds").alias("all"), F.min(F.struct(-F.col("odds"), "isbn")).alias("best"))
+    best = scored.groupBy("no").agg(F.sum(F.col("odds") * F.col("n")).alias("all"),
+                                    F.min(F.struct(-F.col("odds"), "edition")).alias("best"))
     probability = -F.col("best.col1") / (1 + F.col("all"))
-    return best.select("no", "best.isbn", probability.alias("probability")).filter(F.col("probability") >= LEAST_PROBABILITY)
+    likely = best.select("no", "best.edition", probability.alias("probability")).filter(F.col("probability") >= LEAST_PROBABILITY)
+    return likely.join(right.select("edition", "isbn"), "edition").select("no", "isbn", "probability")
 
 
 def _comparable(rows: DataFrame, key: str) -> DataFrame:
@@ -90,6 +99,13 @@ def _split(keys: DataFrame, common: DataFrame) -> DataFrame:
         "key", F.explode(F.when(F.col("common"), finer).otherwise(F.array("key"))))
 
 
+def _at_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Each row once per ``key``, with its ``lower`` keys: a pair that shares several is compared at the lowest one."""
+    found = keys.groupBy(name).agg(F.collect_set("key").alias("keys"))
+    at_each = rows.join(found, name).withColumn("key", F.explode("keys"))
+    return at_each.withColumn("lower", F.filter("keys", lambda k: k < F.col("key"))).drop("keys")
+
+
 def _levels() -> dict[str, Column]:
     """How each field of a pair agrees."""
     def level(field: str, near: Column | None = None) -> Column:

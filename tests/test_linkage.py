@@ -61,3 +61,14 @@ def test_common_titles_are_told_apart_by_their_other_fields(spark, monkeypatch):
     found = {r.no: r.isbn for r in linkage.link_records(records, editions).collect()}
     assert found == {i: f"978{i}" for i in range(90)}
     assert linkage.link_records(records, editions.limit(0)).collect() == []
+
+
+def test_editions_that_agree_alike_are_written_once_a_record(spark):
+    rows = [(i, f"978{i:02}", "Collected Poems", None, [f"Poet {i}"], None, None, None) for i in range(40)]
+    editions = spark.createDataFrame(rows, SCHEMA).drop("no")
+    records = spark.createDataFrame([(1, None, "Collected Poems", None, ["Nobody"], None, None, None)], SCHEMA).drop("isbn")
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(glob.glob(f"{root}/**/folio-compared-records-*", recursive=True))
+    linkage.link_records(records, editions)
+    written, = set(glob.glob(f"{root}/**/folio-compared-records-*", recursive=True)) - before
+    assert spark.read.parquet(written).count() == 1
