@@ -18,8 +18,9 @@ BOOK_VIEWS = {"admin_book_info": views.admin_book_info, "public_book_info": view
 
 def store_views(c: Catalog, root: str) -> None:
     """Write every book view of the catalog as a table under ``root``."""
+    names = materialize(views.rolled_up_names(c), "book-names")
     for name, view in BOOK_VIEWS.items():
-        write_parts(view(c), f"{root}/{name}", "book_id")
+        write_parts(view(c, names=names), f"{root}/{name}", "book_id")
 
 
 def read_view(c: Catalog, root: str, name: str) -> DataFrame:
@@ -45,8 +46,8 @@ def changed_books(before: Catalog, after: Catalog, tables: tuple[str, ...] = ("b
     def differing(name: str, key: str = "book_id") -> DataFrame:
         return differing_keys(before.tables()[name], after.tables()[name], key)
 
-    links = before.book_link.unionByName(after.book_link)
-    renamed = links.join(differing("catalog_entity", "entity_id").distinct(), "entity_id", "left_semi").select("book_id")
+    # Links that only one catalog has are found as such, so those of the new one are enough here.
+    renamed = after.book_link.join(differing("catalog_entity", "entity_id"), "entity_id", "left_semi").select("book_id")
     found = [*map(differing, tables), renamed]
     return materialize(reduce(DataFrame.unionByName, found).distinct(), "changed-books")
 
@@ -61,11 +62,13 @@ def refresh_views(before: Catalog, after: Catalog, root: str) -> DataFrame:
     """
     changed = changed_books(before, after)
     parts = {r[0] for r in changed.select(part_of("book_id")).distinct().collect()}
-    some = after.replace(**{name: after.tables()[name].join(changed, "book_id", "left_semi")
+    # Every view reads the rows of the changed books, so they are taken out of the catalog once.
+    some = after.replace(**{name: materialize(after.tables()[name].join(changed, "book_id", "left_semi"), f"changed-{name}")
                             for name in ("book", "ratings", "book_link")})
+    names = materialize(views.rolled_up_names(some), "book-names")
     reports = []
     for name, view in BOOK_VIEWS.items():
-        fresh = materialize(view(some), "fresh-view-rows")
+        fresh = materialize(view(some, names=names), "fresh-view-rows")
         held = read_parts(fresh.sparkSession, f"{root}/{name}", fresh.schema, only=parts)
         changes = materialize(_differences(held.join(changed, "book_id", "left_semi"), fresh), "view-changes")
         touched = {r[0] for r in changes.select(part_of("book_id")).distinct().collect()}

@@ -18,18 +18,33 @@ BOOK_HEAD = ("book_id", "isbn10", "isbn13", "title", "subtitle", "description",
              "language_code", "publication_year", "page_count", "maturity_rating")
 
 
-def rolled_up_names(c: Catalog, kind: str, separator: str, alias: str) -> DataFrame:
-    """Per book, the distinct names of its linked entities of ``kind``."""
-    return (c.links(kind).join(c.entities(kind), "entity_id")
-            .groupBy("book_id").agg(name_list("name", separator).alias(alias)))
+# The kind of entity that each list of names holds, and what separates the names.
+NAME_LISTS = {"authors": ("author", "; "), "categories": ("category", ", "), "subjects": ("subject", ", ")}
 
 
-def public_book_info(c: Catalog) -> DataFrame:
-    """Books not rated mature, with their rating and their authors."""
+def rolled_up_names(c: Catalog, *lists: str) -> DataFrame:
+    """``(book_id, *lists)``: per book, the distinct names of its linked entities, for some or all ``NAME_LISTS``.
+
+    All lists come from one pass over the links. A list without names is NULL.
+    """
+    wanted = {name: NAME_LISTS[name] for name in lists or NAME_LISTS}
+    of_kind = F.col("kind").isin(*[kind for kind, _ in wanted.values()])
+    named = c.book_link.filter(of_kind).join(c.catalog_entity.filter(of_kind), ["entity_id", "kind"])
+    return named.groupBy("book_id").agg(*[
+        name_list(F.when(F.col("kind") == kind, F.col("name")), separator).alias(name)
+        for name, (kind, separator) in wanted.items()])
+
+
+def public_book_info(c: Catalog, names: DataFrame | None = None) -> DataFrame:
+    """Books not rated mature, with their rating and their authors.
+
+    ``names`` is the catalog's :func:`rolled_up_names`, for a caller that computes several views.
+    """
+    names = rolled_up_names(c, "authors") if names is None else names.select("book_id", "authors")
     books = c.book.filter(F.col("maturity_rating") == "NOT_MATURE")
     return (books.select("book_id", "title", "subtitle", "publication_year")
             .join(c.ratings.select("book_id", "avg_rating", "ratings_count"), "book_id", "left")
-            .join(rolled_up_names(c, "author", "; ", "authors"), "book_id", "left")
+            .join(names, "book_id", "left")
             .select("book_id", "title", "subtitle", "publication_year",
                     "avg_rating", "ratings_count", "authors"))
 
@@ -49,12 +64,14 @@ WHERE b.maturity_rating = 'NOT_MATURE'
 """
 
 
-def admin_book_info(c: Catalog) -> DataFrame:
+def admin_book_info(c: Catalog, names: DataFrame | None = None) -> DataFrame:
     """One row per book and publisher, with rating and rolled-up names.
 
     A publisher link whose entity is gone gives NULL publisher columns; a
     book without publisher links gives one row with NULL publisher columns.
+    ``names`` is as in :func:`public_book_info`.
     """
+    names = rolled_up_names(c) if names is None else names
     publishers = (c.links("publisher")
                   .join(c.entities("publisher").withColumnRenamed("entity_id", "publisher_id")
                         .withColumnRenamed("name", "publisher_name"),
@@ -64,9 +81,7 @@ def admin_book_info(c: Catalog) -> DataFrame:
     return (c.book.select(*BOOK_HEAD)
             .join(c.ratings.select("book_id", "avg_rating", "ratings_count"), "book_id", "left")
             .join(publishers, "book_id", "left")
-            .join(rolled_up_names(c, "author", "; ", "authors"), "book_id", "left")
-            .join(rolled_up_names(c, "category", ", ", "categories"), "book_id", "left")
-            .join(rolled_up_names(c, "subject", ", ", "subjects"), "book_id", "left")
+            .join(names, "book_id", "left")
             .select(*BOOK_HEAD, "avg_rating", "ratings_count", "publisher_id",
                     "publisher_name", "authors", "categories", "subjects"))
 
@@ -87,11 +102,12 @@ LEFT JOIN {_names_sql('subject', ', ', 'subjects')} s ON s.book_id = b.book_id
 """
 
 
-def recent_books_with_authors(c: Catalog, year: int = 2020) -> DataFrame:
-    """Books published after ``year`` with their authors."""
+def recent_books_with_authors(c: Catalog, year: int = 2020, names: DataFrame | None = None) -> DataFrame:
+    """Books published after ``year`` with their authors; ``names`` is as in :func:`public_book_info`."""
+    names = rolled_up_names(c, "authors") if names is None else names.select("book_id", "authors")
     books = c.book.filter(F.col("publication_year") > year)
     return (books.select("book_id", "title", "publication_year")
-            .join(rolled_up_names(c, "author", "; ", "authors"), "book_id", "left"))
+            .join(names, "book_id", "left"))
 
 
 RECENT_BOOKS_WITH_AUTHORS_SQL = f"""

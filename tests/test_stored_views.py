@@ -6,6 +6,7 @@ import pytest
 from folio import jobs
 from folio.operators import stored_views
 from folio.operators.catalog_load import read_catalog_snapshot
+from folio.plans import views
 from folio.sources import parts, snapshots
 from folio.sources.tables import read_catalog
 
@@ -70,3 +71,31 @@ def test_changed_rows_are_found_without_shuffling_their_texts(spark):
     plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
     grouped = [line for line in plan if "HashAggregate(keys=" in line]
     assert grouped and not any("title" in line for line in grouped)
+
+
+def test_names_of_all_kinds_come_from_one_pass_over_the_links(spark, data_root):
+    c = read_catalog(spark, os.path.join(data_root, "sf0.001"))
+    plan = views.admin_book_info(c)._jdf.queryExecution().executedPlan().toString().splitlines()
+    links = [line for line in plan if "FileScan parquet" in line and "book_id#" in line and "entity_id#" in line]
+    assert len(links) == 2  # one for the names, one for the publishers
+    held = c.replace(
+        catalog_entity=spark.createDataFrame([
+            (1, "author", "B"), (1, "subject", "S"), (2, "author", "A"), (2, "author", "A"), (3, "author", None),
+            (4, "category", "C"), (4, None, "D")], "entity_id long, kind string, name string"),
+        book_link=spark.createDataFrame([
+            (1, "author", 1), (1, "author", 1), (1, "author", 2), (1, "author", 3), (1, "subject", 1), (1, "category", 9),
+            (2, "author", 3), (2, None, 4), (3, "subject", 4), (4, "category", 4)], "book_id long, kind string, entity_id long"))
+    assert rows_of(views.rolled_up_names(held)) == [(1, "A; B", None, "S"), (2, None, None, None), (4, None, "C", None)]
+    assert rows_of(views.rolled_up_names(held, "authors")) == [(1, "A; B"), (2, None)]
+
+
+def test_changed_books_follow_links_and_names(spark, data_root):
+    old = read_catalog(spark, os.path.join(data_root, "sf0.001"))
+    link = "book_id long, kind string, entity_id long"
+    entity = "entity_id long, kind string, name string"
+    old = old.replace(book_link=spark.createDataFrame([(1, "author", 1), (2, "author", 2), (3, "author", 3), (3, "author", 3)], link),
+                      catalog_entity=spark.createDataFrame([(1, "author", "A"), (2, "author", "B"), (3, "author", None)], entity))
+    new = old.replace(book_link=spark.createDataFrame([(2, "author", 2), (3, "author", 3), (4, "author", 2), (5, "author", 4)], link),
+                      catalog_entity=spark.createDataFrame([(1, "author", "A"), (2, "author", "B"), (3, "author", "C")], entity))
+    # Book 1 lost a link, 4 and 5 have a new one, and the author of 3 has another name.
+    assert {r[0] for r in stored_views.changed_books(old, new).collect()} == {1, 3, 4, 5}
