related_books: spread the pairing of books by the number of pairs

Symptom: Tasks that pair books spilled to disk when memory was short.
Evidence: Books were dealt to tasks by the size of their partner lists, which are far smaller than the pairs opened from them. One task held up to 858 MB, and a 2 GB process over the larger tables spilled 321 MB to disk.
Fix: The number of pairs is counted first, and books are dealt over as many tasks as it takes to keep each at about 500,000 pairs.
Effect: at 1 GB of input CPU 1165 -> 928 s, shuffle 1.40 -> 1.45 GB, spill 3.13 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 47 -> 5 s, peak JVM execution memory of a task 2561 -> 346 MB; at 6 GB of input CPU 4541 -> 3508 s, shuffle 11.46 -> 12.32 GB, spill 14.57 -> 5.24 GB, read 2.56 -> 2.59 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 2513 -> 1325 MB; with hot keys, at 1 GB of input CPU 1028 -> 920 s, shuffle 1.33 -> 1.35 GB, spill 1.84 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 2450 -> 503 MB.

@@ -23,6 +23,8 @@ from ..session import materialize
 PARTNERS = 5
 # Each link is paired with at most so many others one by one.
 FREQUENT = 500
+# Pairs that one task adds up and ranks.
+TASK_PAIRS = 500_000
 EDGES = ("AUTHORED_BY", "HAS_SUBJECT")
 
 
@@ -66,7 +68,9 @@ def _one_by_one(links: DataFrame, classes: DataFrame, partners: int) -> DataFram
 
     The books of a feature go to each of them as lists, one per class, whose
     frequent features in common are added once for the whole list. Lists are
-    opened only where all those of a book have met, so pairs are never moved.
+    opened only where all those of a book have met, so pairs are never moved. The
+    lists are far smaller than the pairs in them, so the number of pairs, not the
+    size of the lists, decides over how many tasks the books are spread.
     """
     rare = links.filter("NOT frequent").select("feature", "weight", "src").join(classes, "src")
     others = (rare.groupBy("feature", F.col("common").alias("related_common"))
@@ -74,7 +78,7 @@ def _one_by_one(links: DataFrame, classes: DataFrame, partners: int) -> DataFram
     both = F.array_intersect("common", "related_common")
     lists = (rare.join(others, "feature")
              .select(F.col("src").alias("book_id"), "weight", _sum(both).alias("more"), F.size(both).alias("n_more"), "related")
-             .repartition("book_id"))
+             .repartition(_tasks(links), "book_id"))
     pairs = (lists.select("book_id", "weight", "more", "n_more", F.explode("related").alias("related_id"))
              .filter("book_id != related_id").groupBy("book_id", "related_id")
              .agg(F.sum("weight").alias("weight"), F.count("*").alias("n"), F.max("more").alias("more"), F.max("n_more").alias("n_more")))
@@ -83,6 +87,13 @@ def _one_by_one(links: DataFrame, classes: DataFrame, partners: int) -> DataFram
     return _best(scored, "book_id", partners).drop("rank")
 
 
+def _tasks(links: DataFrame) -> int:
+    """How many tasks it takes to pair the books of all features that aren't frequent."""
+    books = links.filter("NOT frequent").groupBy("feature").agg(F.count("*").alias("n"))
+    pairs = books.agg(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    return pairs // TASK_PAIRS + 1
+
+
 def _by_class(classes: DataFrame, partners: int) -> DataFrame:
     """The same for the best partners of each book by frequent features alone."""
     classes = classes.filter(F.size("common") > 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from folio import jobs
 from folio.operators import graph
+from folio.operators import related_books as related
 from folio.operators.related_books import RELATED_BOOKS_SQL, _one_by_one, related_books
 from folio.sources.tables import read_catalog
 
@@ -47,3 +48,16 @@ def test_pairs_of_books_are_not_shuffled(spark):
     after_pairing = found._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
     assert "Window" in after_pairing and "Exchange" not in after_pairing
     assert {(r.book_id, r.related_id) for r in found.collect()} == {(a, b) for a in range(9) for b in range(9) if a != b and a % 3 == b % 3}
+
+
+def test_tasks_grow_with_the_pairs_of_books(spark, monkeypatch):
+    links = spark.createDataFrame([(b, ("HAS_SUBJECT", b % 3), b % 3 == 2, 1.0) for b in range(90)],
+                                  "src long, feature struct<type:string,dst:long>, frequent boolean, weight double")
+    common = F.array().cast("array<struct<feature:struct<type:string,dst:long>,weight:double>>")
+    classes = links.select("src", common.alias("common"))
+    monkeypatch.setattr(related, "TASK_PAIRS", 100)
+    # Two subjects of 30 books each have 1,800 pairs; the third is frequent.
+    found = _one_by_one(links, classes, 2)
+    assert found.rdd.getNumPartitions() == 19
+    assert found.count() == 2 * 60
+    assert _one_by_one(links.limit(0), classes, 2).count() == 0
