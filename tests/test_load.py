@@ -268,3 +268,14 @@ def test_records_follow_their_book_id_by_seq(spark):
         (seq, title, 8 if seq == 20 else 7) for seq, _, title in rows if seq}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "(seq#" in plan.split("Join")[1]
+
+
+def test_entity_names_of_all_kinds_come_from_one_pass_over_the_records(spark, tmp_path):
+    schema = "seq long, publisher string, authors array<string>, categories array<string>, subjects array<string>"
+    spark.createDataFrame([
+        (1, "P", ["A", "A", None], [], ["S", ""]), (2, None, None, ["C"], None), (3, "", [], [], [])], schema).write.parquet(
+        f"{tmp_path}/records")
+    found = load.entity_names(spark.read.parquet(f"{tmp_path}/records"), "seq")
+    assert found._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert rows_of(found) == [
+        (1, "author", "A"), (1, "author", "A"), (1, "publisher", "P"), (1, "subject", "S"), (2, "category", "C")]
